@@ -53,7 +53,7 @@ def balance_invalid(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """The first accepted format that matches and names a real date wins."""
     t = F.trim(_col(c))
-    tries = [F.when(t.rlike(rx), F.try_to_date(t, F.lit(fmt))) for fmt, rx in DATE_FORMATS]
+    tries = [F.when(t.rlike(rx), F.try_to_date(t, fmt)) for fmt, rx in DATE_FORMATS]
     return F.when(~is_missing(c), F.coalesce(*tries))
 
 
