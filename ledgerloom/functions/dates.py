@@ -24,3 +24,19 @@ def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
     """Whole months from one month start to another."""
     a, b = _col(later), _col(earlier)
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
+
+
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` read as UTC, as a ``timestamp`` (event-time watermarks need one).
+
+    Pure microsecond arithmetic, so the session time zone plays no part.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts)))
+
+
+def instant_to_ntz(ts: str | Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_NTZ_EPOCH))

@@ -43,14 +43,13 @@ def fail_on_ties(latest: DataFrame, key: str = "order_id") -> DataFrame:
     return latest.withColumn("op", F.coalesce(guard.cast("string"), F.col("op"))).drop("tied")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert the change feed into the order snapshot.
+def apply_latest(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply winning changes (``order_id, seq, op, status, total_amount``) to a snapshot.
 
     A winning delete removes the order; an insert or update sets status and
     total (nulls included) and keeps the order's account, store and time when
     the order exists. Unchanged orders are copied with a null ``last_seq``.
     """
-    latest = fail_on_ties(latest_changes(changes))
     base = snapshot.select("order_id", "account_ref", "store_id", "status", "total_amount", "order_ts")
     w = latest.select(
         "order_id", F.col("seq").alias("last_seq"), "op",
@@ -65,6 +64,11 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert the change feed into the order snapshot; tied conflicting changes fail the job."""
+    return apply_latest(snapshot, fail_on_ties(latest_changes(changes)))
+
+
 def state_as_of(changes: DataFrame, as_of) -> DataFrame:
     """State of every changed order from the changes made before ``as_of``."""
     latest = latest_changes(changes.where(F.col("changed_at") < F.lit(as_of))).drop("tied")
