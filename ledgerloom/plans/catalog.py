@@ -46,12 +46,15 @@ def price_stats(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.stddev_samp("unit_price").alias("sd_price"),
         F.var_samp("unit_price").alias("var_price"),
         F.var_samp(F.col("qty").cast("double")).alias("_var_qty"),
-        F.corr("unit_price", F.col("qty").cast("double")).alias("_corr"),
+        F.covar_samp("unit_price", F.col("qty").cast("double")).alias("_cov"),
     )
+    # Pearson correlation as covariance over both deviations; a zero variance
+    # leaves it undefined (null) instead of dividing by zero.
     defined = (F.col("n") >= 2) & (F.col("var_price") > 0) & (F.col("_var_qty") > 0)
+    corr = F.try_divide(F.col("_cov"), F.sqrt(F.col("var_price") * F.col("_var_qty")))
     return g.select(
         "category_id", "n", "mean_price", "sd_price", "var_price",
-        F.when(defined, F.col("_corr")).alias("corr_price_qty"),
+        F.when(defined, corr).alias("corr_price_qty"),
     )
 
 

@@ -215,24 +215,25 @@ def start_hourly_watermarked(spark: SparkSession, landing: str, checkpoint: str,
 
 # --- replayed change records dropped ---------------------------------------------------------------
 
-INGEST_WATERMARK = "2 hours"
+ARRIVAL_WATERMARK = "2 hours"
 
 
 def start_change_dedup(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                       delay: str = INGEST_WATERMARK, files_per_batch: int = 1) -> None:
+                       delay: str = ARRIVAL_WATERMARK, files_per_batch: int = 1) -> None:
     """Drop replayed change records so each change id reaches the sink once.
 
-    Replays carry the original ``ingested_at`` and trail it by well under the
-    watermark delay, so a change id is remembered exactly as long as a replay
-    of it can still arrive; the state stays bounded.
+    The watermark runs on arrival time, the landing time of each file, which
+    only moves forward: no original change is ever late, and a change id is
+    remembered for ``delay`` of arrivals, longer than a replay can trail its
+    original, so the de-duplication state stays bounded.
     """
     use_rocksdb_state(spark)
     changes = file_stream(spark, landing, "order_changes", files_per_batch)
     unique = (
-        changes.withColumn("_event", ntz_to_instant("ingested_at"))
-        .withWatermark("_event", delay)
+        changes.withColumn("_arrived", F.col("_metadata.file_modification_time"))
+        .withWatermark("_arrived", delay)
         .dropDuplicatesWithinWatermark(["change_id"])
-        .drop("_event")
+        .drop("_arrived")
     )
     writer = (
         unique.writeStream.outputMode("append").format("parquet")
