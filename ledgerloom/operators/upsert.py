@@ -16,12 +16,13 @@ CHANGE_FIELDS = ("op", "status", "total_amount", "changed_at")
 def latest_changes(changes: DataFrame, key: str = "order_id", seq: str = "seq") -> DataFrame:
     """The winning (highest ``seq``) change per key, replays counted once.
 
-    Two *different* changes sharing a key's highest ``seq`` are a conflict; the
-    returned ``tied`` column flags them so callers decide whether to fail.
+    Changes sharing a key's highest ``seq`` but leading to different results
+    (operation, status or total) are a conflict; the returned ``tied`` column
+    flags them so callers decide whether to fail.
     """
     distinct = changes.repartition(key).distinct()
     per_seq = distinct.groupBy(key, seq).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count_distinct(F.struct("op", "status", "total_amount")).alias("_n"),
         F.max(F.struct(*[F.col(c) for c in CHANGE_FIELDS])).alias("_c"),
     )
     win = per_seq.groupBy(key).agg(F.max(F.struct(F.col(seq), F.col("_n"), F.col("_c"))).alias("_w"))
