@@ -239,7 +239,9 @@ def bucketed_order_totals(lines: DataFrame, orders: DataFrame, out_dir: str) ->
     o = save_bucketed(orders, f"orders_bucketed_{tag}", f"{out_dir}/orders", "order_id")
     ln = save_bucketed(lines.select(*LINE_COLUMNS), f"lines_bucketed_{tag}", f"{out_dir}/lines", "order_id")
     kept = ln.where((F.col("line_status") != "void") & F.col("unit_price").isNotNull()).distinct()
-    joined = kept.join(o.select("order_id", "store_id"), "order_id")
+    # A merge join reads both sides bucket by bucket; it is asked for
+    # explicitly so a small test table is not broadcast instead.
+    joined = kept.join(o.select("order_id", "store_id").hint("merge"), "order_id")
     net = F.col("qty") * F.col("unit_price") * (F.lit(1.0) - F.coalesce(F.col("discount_pct"), F.lit(0.0)))
     return joined.groupBy("order_id", "store_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(net).alias("net_amount"))
