@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import safe_ratio
 from ledgerloom.functions.text import code_points
-from ledgerloom.operators.hierarchy import ancestor_closure, tree_paths
+from ledgerloom.operators.hierarchy import ancestor_pairs, tree_paths, tree_walk
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, LINE_COLUMNS, counted_lines, distinct_lines
 from ledgerloom.session import bounded_broadcast, new_run_dir, table
 
@@ -355,7 +355,8 @@ def category_subtree_revenue(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame,
 ) -> DataFrame:
     """Own and subtree net revenue of every reachable category."""
-    reachable = category_tree(categories).select("category_id")
+    walk = tree_walk(categories, "category_id", "parent_id", "category_name")
+    reachable = walk.select("category_id")
     own = (
         counted_lines(lines, orders).groupBy("sku").agg(F.sum("line_net").alias("_net"))
         .join(sku_products(products), "sku")
@@ -363,7 +364,7 @@ def category_subtree_revenue(
     )
     own_all = reachable.join(own, "category_id", "left").select(
         "category_id", F.coalesce("_own", F.lit(0.0)).alias("own_revenue"))
-    closure = ancestor_closure(categories, reachable, "category_id", "parent_id")
+    closure = ancestor_pairs(walk, "category_id")
     subtree = (
         closure.join(own_all.withColumnRenamed("category_id", "node_id"), "node_id")
         .groupBy(F.col("ancestor_id").alias("category_id")).agg(F.sum("own_revenue").alias("subtree_revenue"))

@@ -23,7 +23,7 @@ from ledgerloom.sources.landing import (
     parse_records,
 )
 from ledgerloom.sources.tables import extract_typed
-from ledgerloom.session import bounded_broadcast, new_run_dir
+from ledgerloom.session import bounded_broadcast, cut_lineage, new_run_dir
 
 # Source order used to break ties between records (lower wins).
 SOURCE_RANK = {"crm": 1, "web": 2, "partner": 3}
@@ -160,13 +160,19 @@ def account_master(crm: DataFrame, signups: DataFrame, landing: DataFrame, out_d
     duplicates for any source.
     """
     spark = crm.sparkSession
-    partner = _retried_duplicates(valid_partner_records(landing), landing)
+    # Stage 1: parsed partner records (with their retry flag) and the
+    # first-pass records are written once and read back, so later steps
+    # neither re-parse nor recompute them.
+    _retried_duplicates(valid_partner_records(landing), landing) \
+        .write.mode("overwrite").parquet(f"{out_dir}/partner_records")
+    partner = spark.read.parquet(f"{out_dir}/partner_records")
     first_pass = integrate_sources(
         crm.dropDuplicates(["crm_row_id"]), signups, partner.where(~F.col("_dup")))
-    recs = first_pass.withColumn("email_key", email_key("email"))
     valid_email = F.col("email_key").isNotNull() & F.col("email_key").rlike(ONE_AT_PATTERN)
     reason = F.when(F.col("email_key").isNull(), "no_email").when(~valid_email, "bad_email")
-    recs = recs.withColumn("reason", reason)
+    first_pass.withColumn("email_key", email_key("email")).withColumn("reason", reason) \
+        .write.mode("overwrite").parquet(f"{out_dir}/records")
+    recs = spark.read.parquet(f"{out_dir}/records")
 
     accepted = recs.where(F.col("reason").isNull())
     order = F.struct(
@@ -237,11 +243,12 @@ def account_entities(crm: DataFrame, signups: DataFrame, landing: DataFrame) ->
     partner = valid_partner_records(landing).where(F.col("partner_id").isNotNull())
     recs = integrate_sources(crm.dropDuplicates(["crm_row_id"]), signups, partner)
     node = F.struct(_rank(F.col("source")).alias("rank"), F.col("source_id").alias("id"))
-    keyed = recs.select(
+    # The records are parsed and keyed once; nodes and edges both read the copy.
+    keyed = cut_lineage(recs.select(
         node.alias("node"),
         email_key("email").alias("_e"),
         account_key_or_null("account_ref").alias("_a"),
-    )
+    ))
     edges = keyed.select("node", F.concat(F.lit("e:"), "_e").alias("key")).where("key IS NOT NULL") \
         .unionByName(keyed.select("node", F.concat(F.lit("a:"), "_a").alias("key")).where("key IS NOT NULL"))
     nodes = keyed.select("node").distinct()

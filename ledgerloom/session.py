@@ -67,3 +67,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame with fewer partitions than task slots over all of them.
+
+    For CPU-heavy per-row work (parsing raw lines) on an input stored as a
+    few large row groups. An input that already has enough partitions, as any
+    large table does, is returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import spread
+
 # Header of partner CSV files; it also fixes the field order.
 CSV_HEADER = "partner_id,account_ref,full_name,email,country,balance,signup_date"
 CSV_FIELDS = tuple(CSV_HEADER.split(","))
@@ -59,23 +61,16 @@ def _iso_date(s: Column) -> Column:
     return F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def _csv_fields(text: Column) -> dict[str, Column]:
-    schema = ", ".join(f"{f} STRING" for f in CSV_FIELDS)
-    rec = F.from_csv(text, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    out = {f: rec[f] for f in CSV_FIELDS}
+def _csv_record(rec: Column, shape_ok: Column) -> tuple[dict[str, Column], Column]:
     # An empty field is null; text is otherwise kept exactly as written.
-    return {k: F.when(v != "", v) for k, v in out.items()}
-
-
-def _csv_record(text: Column) -> tuple[dict[str, Column], Column]:
-    f = _csv_fields(text)
+    f = {k: F.when(rec[k] != "", rec[k]) for k in CSV_FIELDS}
     pid_ok = f["partner_id"].isNull() | (
         f["partner_id"].rlike(r"^[+-]?\d+$") & f["partner_id"].try_cast("bigint").isNotNull())
     bal = f["balance"].try_cast("double")
     bal_ok = f["balance"].isNull() | bal.isNotNull()
     date = _iso_date(f["signup_date"])
     date_ok = f["signup_date"].isNull() | date.isNotNull()
-    ok = text.rlike(CSV_RECORD_PATTERN) & pid_ok & bal_ok & date_ok
+    ok = shape_ok & pid_ok & bal_ok & date_ok
     values = {
         "partner_id": f["partner_id"].try_cast("bigint"),
         "account_ref": f["account_ref"],
@@ -88,11 +83,7 @@ def _csv_record(text: Column) -> tuple[dict[str, Column], Column]:
     return values, ok
 
 
-def _json_record(text: Column) -> tuple[dict[str, Column], Column]:
-    rec = F.from_json(text, JSON_RECORD_SCHEMA)
-    is_object = F.expr("json_object_keys(_text)").isNotNull()
-    raw_pid = F.get_json_object(text, "$.partner_id")
-    raw_bal = F.get_json_object(text, "$.balance")
+def _json_record(rec: Column, is_object: Column, raw_pid: Column, raw_bal: Column) -> tuple[dict[str, Column], Column]:
     date = _iso_date(rec["signup"])
     ok = (
         is_object
@@ -112,22 +103,38 @@ def _json_record(text: Column) -> tuple[dict[str, Column], Column]:
     return values, ok
 
 
+CSV_RECORD_SCHEMA = ", ".join(f"{f} STRING" for f in CSV_FIELDS)
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """Typed partner records for every non-empty, non-header line.
 
     Columns: ``file_name, line_no, format``, the record columns, and
     ``corrupt_record`` (the raw payload when the line does not parse, else null).
+
+    Each line is parsed once, by the reader of its format, into a struct
+    column; field checks and values then read that struct.
     """
-    kinds = line_kind(lines).where(F.col("kind") == "record")
+    kinds = line_kind(spread(lines)).where(F.col("kind") == "record")
     text = F.col("_text")
-    csv_vals, csv_ok = _csv_record(text)
-    json_vals, json_ok = _json_record(text)
     is_csv = F.col("format") == "csv"
     is_json = F.col("format") == "json"
-    ok = F.coalesce(F.when(is_csv, csv_ok).when(is_json, json_ok), F.lit(False))
-    typed = kinds.select(
+    parsed = kinds.select(
+        "file_name", "line_no", "format", "payload",
+        F.when(is_csv, F.from_csv(text, CSV_RECORD_SCHEMA, {"quote": '"', "escape": '"'})).alias("_c"),
+        F.when(is_csv, text.rlike(CSV_RECORD_PATTERN)).alias("_shape"),
+        F.when(is_json, F.from_json(text, JSON_RECORD_SCHEMA)).alias("_j"),
+        F.when(is_json, F.expr("json_object_keys(_text)").isNotNull()).alias("_obj"),
+        F.when(is_json, F.get_json_object(text, "$.partner_id")).alias("_raw_pid"),
+        F.when(is_json, F.get_json_object(text, "$.balance")).alias("_raw_bal"),
+    )
+    csv_vals, csv_ok = _csv_record(F.col("_c"), F.col("_shape"))
+    json_vals, json_ok = _json_record(F.col("_j"), F.col("_obj"), F.col("_raw_pid"), F.col("_raw_bal"))
+    fmt = F.col("format")
+    ok = F.coalesce(F.when(fmt == "csv", csv_ok).when(fmt == "json", json_ok), F.lit(False))
+    typed = parsed.select(
         "file_name", "line_no", "format", "payload", ok.alias("_ok"),
-        *[F.when(is_csv, csv_vals[c]).when(is_json, json_vals[c]).alias(c) for c in RECORD_COLUMNS],
+        *[F.when(fmt == "csv", csv_vals[c]).when(fmt == "json", json_vals[c]).alias(c) for c in RECORD_COLUMNS],
     )
     return typed.select(
         "file_name", "line_no", "format",
