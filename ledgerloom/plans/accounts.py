@@ -26,6 +26,7 @@ from ledgerloom.operators.cleanse import (
     standardized,
 )
 from ledgerloom.operators.quality import profile_columns, rule_counts
+from ledgerloom.operators.sequence import keyed_positions, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import order_net
 from ledgerloom.session import bounded_broadcast, new_run_dir, table
 
@@ -279,19 +280,25 @@ SELECT * FROM (
 # --- versioned dimension ---------------------------------------------------------------------
 
 def history_scd2(crm: DataFrame) -> DataFrame:
-    """Versioned account dimension with validity intervals and a current flag."""
+    """Versioned account dimension with validity intervals and a current flag.
+
+    Versions are positioned in (account, revision, time, id) order by a range
+    split, so an account with very many revisions spans several tasks.
+    """
     d = crm_unique(crm).withColumn("account_key", account_key())
-    w = Window.partitionBy("account_key").orderBy(
-        F.col("revision"), F.col("updated_at").asc_nulls_first(), F.col("crm_row_id"))
-    return d.select(
+    positioned = keyed_positions(
+        d, "account_key", [F.col("revision"), F.col("updated_at").asc_nulls_first(), F.col("crm_row_id")])
+    numbered = keyed_running_sums(positioned, "account_key", {"_version": F.lit(1)})
+    n = with_neighbours(numbered, "account_key", ["updated_at"], prev=False)
+    return n.select(
         "account_key",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        F.col("_version").cast("int").alias("version_no"),
         "crm_row_id", "revision",
         clean_text("full_name").alias("full_name"),
         email_key("email").alias("email_key"),
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        F.lead("crm_row_id").over(w).isNull().alias("is_current"),
+        F.col("next_updated_at").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
     )
 
 
@@ -393,14 +400,20 @@ BURST_GAP_SECONDS = 30 * 60
 
 
 def signup_burst_groups(signups: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Collapse sign-ups of one e-mail into bursts separated by more than the gap."""
+    """Collapse sign-ups of one e-mail into bursts separated by more than the gap.
+
+    A burst starts where the previous sign-up of the e-mail is more than the
+    gap earlier; bursts are numbered by a running count of starts. Both steps
+    work on positions split by range, then bursts aggregate partially.
+    """
     s = signups.select("signup_id", "created_at", email_key("email").alias("email_key")) \
         .where(F.col("email_key").isNotNull())
-    w = Window.partitionBy("email_key").orderBy("created_at", "signup_id")
-    gap = F.expr("timestampdiff(MICROSECOND, _prev, created_at)")
-    starts = s.withColumn("_prev", F.lag("created_at").over(w)).withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    positioned = keyed_positions(s, "email_key", [F.col("created_at"), F.col("signup_id")])
+    n = with_neighbours(positioned, "email_key", ["created_at"], nxt=False)
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_created_at"), F.col("created_at"))
+    starts = n.withColumn(
+        "_start", F.when(~F.col("has_prev") | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = keyed_running_sums(starts, "email_key", {"_burst": F.col("_start")})
     return numbered.groupBy("email_key", "_burst").agg(
         F.min(F.struct("created_at", "signup_id")).alias("_first"),
         F.max("created_at").alias("burst_end"),

@@ -23,6 +23,7 @@ from ledgerloom.operators.ranking import (
     rank_statistics,
     with_global_position,
 )
+from ledgerloom.operators.sequence import keyed_positions, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import distinct_lines
 from ledgerloom.session import table
 
@@ -429,15 +430,17 @@ FROM p
 # --- neighbours in an account's order history ---------------------------------------------------
 
 def order_neighbours(orders: DataFrame) -> DataFrame:
-    """Previous and next order of the same account and days since the previous one."""
+    """Previous and next order of the same account and days since the previous one.
+
+    Neighbours come from positions in (account, time, id) order, so an
+    account with a large share of all orders is spread over many tasks.
+    """
     o = _keyed(orders).select("order_id", "account_key", "order_ts")
-    w = Window.partitionBy("account_key").orderBy("order_ts", "order_id")
-    prev_ts = F.lag("order_ts").over(w)
-    return o.select(
-        "order_id", "account_key",
-        F.lag("order_id").over(w).alias("prev_order_id"),
-        F.lead("order_id").over(w).alias("next_order_id"),
-        F.datediff(calendar_date("order_ts"), calendar_date(prev_ts)).cast("int").alias("days_since_prev"),
+    positioned = keyed_positions(o, "account_key", [F.col("order_ts"), F.col("order_id")])
+    n = with_neighbours(positioned, "account_key", ["order_id", "order_ts"])
+    return n.select(
+        "order_id", "account_key", "prev_order_id", "next_order_id",
+        F.datediff(calendar_date("order_ts"), calendar_date("prev_order_ts")).cast("int").alias("days_since_prev"),
     )
 
 
@@ -499,20 +502,46 @@ FROM o GROUP BY account_key
 """
 
 
-_TRAILING = """
-SELECT order_id, account_key, order_ts,
-  sum(total_amount) OVER w AS trailing_30d, count(*) OVER w AS n_in_window
-FROM {orders}
-WINDOW w AS (PARTITION BY account_key ORDER BY order_ts
-             RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW)
-"""
+TRAILING_DAYS = 30
 
 
-def trailing_spend(orders: DataFrame) -> DataFrame:
-    """Each order's account spend over the 30 days up to and including it."""
+def trailing_spend(orders: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Each order's account spend over the ``days`` up to and including its time.
+
+    Every order adds two probe rows to its account's sequence: one at the
+    window start (sorting before orders at that time) and one at the order
+    time (sorting after orders at that time, so simultaneous orders count).
+    Running sums of the orders within the account, read at the two probes,
+    give the window's sum and count by subtraction. The sequence is split by
+    range, so no account is gathered in one task.
+    """
     o = _keyed(orders).where(F.col("total_amount").isNotNull()).select(
         "order_id", "account_key", "order_ts", "total_amount")
-    return orders.sparkSession.sql(_TRAILING, orders=o)
+
+    def rows(t: F.Column, kind: int, amount: F.Column, count: int) -> DataFrame:
+        return o.select(
+            "order_id", "account_key", F.col("order_ts").alias("_order_ts"), t.alias("_t"),
+            F.lit(kind).alias("_kind"), amount.alias("_amt"), F.lit(count).alias("_cnt"))
+
+    start = F.col("order_ts") - F.expr(f"INTERVAL {days} DAYS")
+    seq = (
+        rows(start, 0, F.lit(0.0), 0)
+        .unionByName(rows(F.col("order_ts"), 1, F.col("total_amount"), 1))
+        .unionByName(rows(F.col("order_ts"), 2, F.lit(0.0), 0))
+    )
+    positioned = keyed_positions(seq, "account_key", [F.col("_t"), F.col("_kind"), F.col("order_id")])
+    sums = keyed_running_sums(positioned, "account_key", {"_rs": F.col("_amt"), "_rc": F.col("_cnt")})
+    at_end, at_start = F.col("_kind") == 2, F.col("_kind") == 0
+    return (
+        sums.where(F.col("_kind") != 1)
+        .groupBy("order_id", "account_key", "_order_ts")
+        .agg(
+            (F.sum(F.when(at_end, F.col("_rs"))) - F.sum(F.when(at_start, F.col("_rs")))).alias("trailing_30d"),
+            (F.sum(F.when(at_end, F.col("_rc"))) - F.sum(F.when(at_start, F.col("_rc")))).cast("bigint")
+            .alias("n_in_window"),
+        )
+        .select("order_id", "account_key", F.col("_order_ts").alias("order_ts"), "trailing_30d", "n_in_window")
+    )
 
 
 def account_trailing_30d_spend(spark: SparkSession, base: str) -> DataFrame:
