@@ -475,3 +475,135 @@ SELECT signup_id, a IS NOT NULL AS json_ok, a->>'$.device' AS device, a->>'$.utm
   CAST(a->>'$.consent.email' AS BOOLEAN) AS consent_email
 FROM s
 """
+
+
+# --- reference SQL of the cleansing jobs (DuckDB dialect) ---------------------------------------
+
+_DEDUPED = "c AS (SELECT DISTINCT ON (crm_row_id) * FROM crm_accounts)"
+_CLEAN = ("trim(regexp_replace(regexp_replace({x}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]', '', 'g'), "
+          "'[\\t\\n\\r\\p{{Z}}]+', ' ', 'g'))")
+
+
+def _clean_sql(x: str) -> str:
+    return _CLEAN.format(x=x)
+
+
+CLEAN_ACCOUNT_NAMES_SQL = f"""
+WITH {_DEDUPED},
+x AS (SELECT crm_row_id, {_clean_sql('full_name')} AS name_clean, lower({_clean_sql('email')}) AS e FROM c)
+SELECT crm_row_id, name_clean, lower(name_clean) AS name_folded, nullif(e, '') AS email_clean FROM x
+"""
+
+_MISSING = "(trim({x}) IS NULL OR lower(trim({x})) IN ('', 'unknown', 'n/a'))"
+_BALANCE_OK = "regexp_full_match(trim(balance), '-?\\$?(\\d+|\\d{1,3}(,\\d{3})+)(\\.\\d{1,2})?')"
+_BALANCE_VALUE = (f"CASE WHEN NOT {_MISSING.format(x='balance')} AND {_BALANCE_OK} "
+                  "THEN TRY_CAST(replace(replace(trim(balance), '$', ''), ',', '') AS DECIMAL(14,2)) END")
+_SIGNUP_VALUE = (
+    f"CASE WHEN NOT {_MISSING.format(x='signup_date')} THEN coalesce("
+    "CASE WHEN regexp_full_match(trim(signup_date), '\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(trim(signup_date), '%Y-%m-%d') AS DATE) END, "
+    "CASE WHEN regexp_full_match(trim(signup_date), '\\d{2}/\\d{2}/\\d{4}') THEN CAST(try_strptime(trim(signup_date), '%d/%m/%Y') AS DATE) END, "
+    "CASE WHEN regexp_full_match(trim(signup_date), '\\d{8}') THEN CAST(try_strptime(trim(signup_date), '%Y%m%d') AS DATE) END) END"
+)
+
+COERCE_ACCOUNT_FIELDS_SQL = f"""
+WITH {_DEDUPED}
+SELECT crm_row_id, {_BALANCE_VALUE} AS balance_value,
+  NOT {_MISSING.format(x='balance')} AND ({_BALANCE_VALUE}) IS NULL AS balance_invalid,
+  {_SIGNUP_VALUE} AS signup_on,
+  NOT {_MISSING.format(x='signup_date')} AND ({_SIGNUP_VALUE}) IS NULL AS signup_invalid
+FROM c
+"""
+
+FILL_MISSING_SEGMENT_SQL = f"""
+WITH {_DEDUPED},
+s AS (SELECT c.crm_row_id,
+        CASE WHEN trim(segment) = '' OR segment IS NULL OR lower(trim(segment)) IN ('n/a', 'unknown') THEN NULL
+             ELSE coalesce(m.canonical_value, trim(segment)) END AS segment_std,
+        CASE WHEN trim(country) = '' OR country IS NULL THEN NULL ELSE coalesce(k.canonical_value, trim(country)) END AS country_std,
+        {_BALANCE_VALUE} AS balance_value
+      FROM c LEFT JOIN code_map m ON m.domain = 'segment' AND m.raw_value = lower(trim(c.segment))
+             LEFT JOIN code_map k ON k.domain = 'country' AND k.raw_value = lower(trim(c.country))),
+mode AS (SELECT country_std, segment_std AS mode_segment FROM (
+           SELECT country_std, segment_std, row_number() OVER (PARTITION BY country_std ORDER BY count(*) DESC, segment_std) AS r
+           FROM s WHERE segment_std IS NOT NULL AND country_std IS NOT NULL GROUP BY country_std, segment_std) WHERE r = 1),
+f AS (SELECT s.*, coalesce(s.segment_std, mode.mode_segment, 'UNKNOWN') AS segment_filled
+      FROM s LEFT JOIN mode USING (country_std)),
+mean AS (SELECT segment_filled, sum(balance_value) / count(balance_value) AS mb FROM f GROUP BY 1)
+SELECT crm_row_id, segment_filled,
+  coalesce(balance_value, CAST(round(mb, 2) AS DECIMAL(14,2))) AS balance_filled,
+  segment_std IS NULL OR balance_value IS NULL AS was_filled
+FROM f LEFT JOIN mean USING (segment_filled)
+"""
+
+QUARANTINE_ACCOUNTS_SQL = f"""
+WITH {_DEDUPED},
+r AS (SELECT crm_row_id, list_filter([
+    CASE WHEN NOT regexp_full_match(upper(trim(account_ref)), 'AC-[0-9]{{10}}') THEN 'bad_ref' END,
+    CASE WHEN email IS NULL OR trim(email) = '' THEN 'no_email' END,
+    CASE WHEN NOT (email IS NULL OR trim(email) = '') AND length(trim(email)) - length(replace(trim(email), '@', '')) <> 1
+         THEN 'bad_email' END,
+    CASE WHEN NOT {_MISSING.format(x='balance')} AND ({_BALANCE_VALUE}) IS NULL THEN 'bad_balance' END,
+    CASE WHEN NOT {_MISSING.format(x='signup_date')} AND ({_SIGNUP_VALUE}) IS NULL THEN 'bad_signup' END,
+    CASE WHEN NOT (country IS NULL OR trim(country) = '')
+          AND lower(trim(country)) NOT IN (SELECT raw_value FROM code_map WHERE domain = 'country')
+         THEN 'unknown_country' END], lambda x: x IS NOT NULL) AS reasons
+  FROM c)
+SELECT crm_row_id, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+
+DUPLICATE_CONTACT_GROUPS_SQL = f"""
+WITH {_DEDUPED},
+x AS (SELECT crm_row_id, lower({_clean_sql('full_name')}) AS n, nullif(lower({_clean_sql('email')}), '') AS e FROM c),
+g AS (SELECT n, e, min(crm_row_id) AS group_id, count(*) AS group_size FROM x GROUP BY n, e)
+SELECT x.crm_row_id, g.group_id, g.group_size FROM x JOIN g ON x.n IS NOT DISTINCT FROM g.n AND x.e IS NOT DISTINCT FROM g.e
+"""
+
+ACCOUNT_QUALITY_CHECKS_SQL = f"""
+WITH t AS (SELECT * FROM crm_accounts),
+known AS (SELECT raw_value FROM code_map WHERE domain = 'country')
+SELECT 'ref_format' AS rule, count(*) AS n_checked, count(*) FILTER (WHERE NOT regexp_full_match(account_ref, 'AC-[0-9]{{10}}')) AS n_failed FROM t
+UNION ALL SELECT 'email_present', count(*), count(*) FILTER (WHERE email IS NULL OR trim(email) = '') FROM t
+UNION ALL SELECT 'email_shape', count(*) FILTER (WHERE trim(email) <> ''),
+  count(*) FILTER (WHERE trim(email) <> '' AND length(trim(email)) - length(replace(trim(email), '@', '')) <> 1) FROM t
+UNION ALL SELECT 'balance_parses', count(balance),
+  count(*) FILTER (WHERE NOT {_MISSING.format(x='balance')} AND ({_BALANCE_VALUE}) IS NULL) FROM t
+UNION ALL SELECT 'signup_parses', count(signup_date),
+  count(*) FILTER (WHERE NOT {_MISSING.format(x='signup_date')} AND ({_SIGNUP_VALUE}) IS NULL) FROM t
+UNION ALL SELECT 'country_mapped', count(country),
+  count(*) FILTER (WHERE country IS NOT NULL AND lower(trim(country)) NOT IN (SELECT raw_value FROM known)) FROM t
+UNION ALL SELECT 'row_repeated', count(*), count(*) FILTER (WHERE crm_row_id IN
+  (SELECT crm_row_id FROM t GROUP BY 1 HAVING count(*) > 1)) FROM t
+UNION ALL SELECT 'revision_tied', (SELECT count(*) FROM t), coalesce((SELECT sum(n) FROM (
+  SELECT count(*) AS n, count(DISTINCT (crm_row_id, account_ref, revision, full_name, email, phone, segment, country,
+         balance, signup_date, updated_at, source_file)) AS v
+  FROM t GROUP BY upper(trim(account_ref)), revision) WHERE v > 1), 0)
+"""
+
+ACCOUNT_HISTORY_SCD2_SQL = f"""
+WITH {_DEDUPED},
+v AS (SELECT *, upper(trim(account_ref)) AS account_key FROM c)
+SELECT account_key,
+  CAST(row_number() OVER w AS INT) AS version_no, crm_row_id, revision, {_clean_sql('full_name')} AS full_name,
+  nullif(lower(trim(email)), '') AS email_key, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+  lead(crm_row_id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY account_key ORDER BY revision, updated_at NULLS FIRST, crm_row_id)
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH l AS ({LATEST_ACCOUNT_REVISION_SQL.strip()}),
+a AS (SELECT l.account_key, r.full_name, r.segment, r.country FROM l JOIN crm_accounts r USING (crm_row_id)
+      QUALIFY row_number() OVER (PARTITION BY l.account_key) = 1),
+o AS (SELECT upper(trim(account_ref)) AS account_key, count(*) AS n_orders, min(order_ts) AS first_order_ts,
+             max(order_ts) AS last_order_ts FROM shop_orders WHERE account_ref IS NOT NULL GROUP BY 1),
+n AS (SELECT upper(trim(o.account_ref)) AS account_key,
+             sum(x.qty * x.unit_price * (1 - coalesce(x.discount_pct, 0))) AS lifetime_net
+      FROM (SELECT DISTINCT * FROM order_lines WHERE line_status <> 'void' AND unit_price IS NOT NULL) x
+      JOIN shop_orders o USING (order_id) WHERE o.account_ref IS NOT NULL GROUP BY 1)
+SELECT a.account_key, {_clean_sql('a.full_name')} AS name_clean,
+  CASE WHEN trim(a.segment) = '' OR a.segment IS NULL THEN NULL ELSE coalesce(m.canonical_value, trim(a.segment)) END AS segment_std,
+  CASE WHEN trim(a.country) = '' OR a.country IS NULL THEN NULL ELSE coalesce(k.canonical_value, trim(a.country)) END AS country_std,
+  coalesce(o.n_orders, 0) AS n_orders, o.first_order_ts, o.last_order_ts, coalesce(n.lifetime_net, 0) AS lifetime_net
+FROM a LEFT JOIN o USING (account_key) LEFT JOIN n USING (account_key)
+  LEFT JOIN code_map m ON m.domain = 'segment' AND m.raw_value = lower(trim(a.segment))
+  LEFT JOIN code_map k ON k.domain = 'country' AND k.raw_value = lower(trim(a.country))
+"""

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -29,6 +30,8 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()
