@@ -86,7 +86,8 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     """Counts of (previous status, new status) pairs recorded in the feed."""
     c = (
         changes.where(F.col("op").isin("I", "U") & F.col("status").isNotNull())
-        .select("order_id", "seq", "status").distinct()
+        .distinct()
+        .select("order_id", "seq", "status")
     )
     w = Window.partitionBy("order_id").orderBy("seq")
     pairs = c.select("order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
