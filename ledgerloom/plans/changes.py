@@ -12,9 +12,6 @@ from ledgerloom.operators.upsert import apply_changes, reconcile, state_as_of
 from ledgerloom.plans.lines import LINE_COLUMNS
 from ledgerloom.session import bounded_broadcast, new_run_dir, table
 
-SNAPSHOT_COLUMNS = ("order_id", "account_ref", "store_id", "status", "total_amount", "order_ts", "last_seq")
-
-
 def write_new_snapshot(snapshot: DataFrame, changes: DataFrame, out_path: str) -> DataFrame:
     """Apply the feed and write the new snapshot to ``out_path`` (never the input path).
 

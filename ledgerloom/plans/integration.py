@@ -146,9 +146,6 @@ def _retried_duplicates(partner: DataFrame, landing: DataFrame) -> DataFrame:
     return partner.join(files, cond, "left").withColumn("_dup", F.col("_loaded").isNotNull()).drop("_loaded")
 
 
-MASTER_COLUMNS = ("email_key", *INTEGRATED_COLUMNS)
-
-
 def account_master(crm: DataFrame, signups: DataFrame, landing: DataFrame, out_dir: str) -> DataFrame:
     """Load the account master (one row per e-mail key) and return a balanced audit.
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import calendar_date, month_start, months_between_starts
 from ledgerloom.functions.keys import account_key, coupon_key
-from ledgerloom.functions.money import safe_ratio
 from ledgerloom.operators.ranking import (
     interpolated_quantiles,
     ntile_of_position,
