@@ -226,7 +226,7 @@ def basket_pair_counts(lines: DataFrame, orders: DataFrame, min_baskets: int = M
         counted_lines(lines, orders).where(~F.col("sku").isin(*SERVICE_SKUS))
         .select("order_id", "sku").distinct()
     )
-    n_baskets = baskets.agg(F.count_distinct("order_id").alias("_n_baskets"))
+    n_baskets = baskets.agg(F.count_distinct("order_id")).scalar()
     frequent = (
         baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("_c"))
         .where(F.col("_c") >= min_baskets).select("sku")
@@ -237,8 +237,7 @@ def basket_pair_counts(lines: DataFrame, orders: DataFrame, min_baskets: int = M
     pairs = a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
     counts = pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("n_orders")).where(
         F.col("n_orders") >= min_baskets)
-    return counts.join(F.broadcast(n_baskets), how="cross").select(
-        "sku_a", "sku_b", "n_orders", (F.col("n_orders") / F.col("_n_baskets")).alias("support"))
+    return counts.select("sku_a", "sku_b", "n_orders", (F.col("n_orders") / n_baskets).alias("support"))
 
 
 def basket_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -407,12 +406,8 @@ def heavy_skus(lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     result meets any error bound a frequency sketch would.
     """
     per = lines.groupBy("sku").agg(F.count(F.lit(1)).alias("est_count"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per.join(F.broadcast(total), how="cross")
-        .where(F.col("est_count") >= F.lit(share) * F.col("_n"))
-        .select("sku", "est_count")
-    )
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    return per.where(F.col("est_count") >= F.lit(share) * total).select("sku", "est_count")
 
 
 def approx_top_skus(spark: SparkSession, base: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.quality import rule_counts
+from ledgerloom.operators.sequence import keyed_positions, with_neighbours
 from ledgerloom.operators.upsert import apply_changes, reconcile, state_as_of
 from ledgerloom.plans.lines import LINE_COLUMNS
 from ledgerloom.session import bounded_broadcast, new_run_dir, table
@@ -84,10 +85,13 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     c = (
         changes.where(F.col("op").isin("I", "U") & F.col("status").isNotNull())
         .distinct()
-        .select("order_id", "seq", "status")
+        .select("order_id", "seq", "status", "change_id")
     )
-    w = Window.partitionBy("order_id").orderBy("seq")
-    pairs = c.select("order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    # Each order's changes in seq order; split by range, so one order with a
+    # very long history is not a single task.
+    positioned = keyed_positions(c, "order_id", [F.col("seq"), F.col("change_id")])
+    pairs = with_neighbours(positioned, "order_id", ["status"], nxt=False).select(
+        "order_id", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("order_id").alias("n_orders"))
 

@@ -358,13 +358,12 @@ def spend_deciles(orders: DataFrame) -> DataFrame:
         .where(F.col("spend").isNotNull())
     )
     pos = with_global_position(spend, [F.col("spend"), F.col("account_key")])
-    n = pos.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_statistics(pos, "spend").join(F.broadcast(n), how="cross")
-    return ranked.select(
+    n = pos.agg(F.count(F.lit(1))).scalar()
+    return rank_statistics(pos, "spend").select(
         "account_key", "spend",
-        ntile_of_position(F.col("pos"), F.col("_n"), 10).alias("decile"),
-        F.when(F.col("_n") == 1, 0.0).otherwise((F.col("_rank") - 1) / (F.col("_n") - 1)).alias("pct_rank"),
-        (F.col("_le") / F.col("_n")).alias("cume"),
+        ntile_of_position(F.col("pos"), n, 10).alias("decile"),
+        F.when(n == 1, 0.0).otherwise((F.col("_rank") - 1) / (n - 1)).alias("pct_rank"),
+        (F.col("_le") / n).alias("cume"),
     )
 
 
@@ -394,7 +393,7 @@ def rfm(orders: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
             F.sum("total_amount").alias("monetary"),
         )
     )
-    n = per.agg(F.count(F.lit(1)).alias("_n"))
+    n = per.agg(F.count(F.lit(1))).scalar()
     scored = per
     for score, order in (
         ("r_score", [F.desc("recency_days"), F.asc("account_key")]),
@@ -403,8 +402,7 @@ def rfm(orders: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     ):
         positioned = with_global_position(per.select("account_key", "recency_days", "frequency", "monetary"),
                                           order)
-        scores = positioned.join(F.broadcast(n), how="cross").select(
-            "account_key", ntile_of_position(F.col("pos"), F.col("_n"), 5).alias(score))
+        scores = positioned.select("account_key", ntile_of_position(F.col("pos"), n, 5).alias(score))
         scored = scored.join(scores, "account_key")
     return scored.select("account_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 

@@ -145,18 +145,18 @@ GROUP BY ROLLUP (s.region_name, s.store_code, year(c.order_ts))
 # --- scaling ------------------------------------------------------------------
 
 def _with_scaled(df: DataFrame, metric: str) -> DataFrame:
-    """Add ``<metric>_minmax`` and ``<metric>_z`` from one-row global statistics."""
-    stats = df.agg(
-        F.min(metric).alias("_mn"), F.max(metric).alias("_mx"),
-        F.avg(F.col(metric).cast("double")).alias("_mean"),
-        F.stddev_samp(F.col(metric).cast("double")).alias("_sd"),
-    )
+    """Add ``<metric>_minmax`` and ``<metric>_z`` from global statistics.
+
+    The statistics are one scalar subquery (a single aggregate row), read by
+    every row of ``df`` without a join.
+    """
     x = F.col(metric).cast("double")
+    stats = df.agg(F.struct(
+        F.min(x).alias("mn"), F.max(x).alias("mx"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
+    )).scalar()
     return (
-        df.join(F.broadcast(stats), how="cross")
-        .withColumn(f"{metric}_minmax", safe_ratio(x - F.col("_mn"), F.col("_mx") - F.col("_mn")))
-        .withColumn(f"{metric}_z", safe_ratio(x - F.col("_mean"), F.col("_sd")))
-        .drop("_mn", "_mx", "_mean", "_sd")
+        df.withColumn(f"{metric}_minmax", safe_ratio(x - stats["mn"], stats["mx"] - stats["mn"]))
+        .withColumn(f"{metric}_z", safe_ratio(x - stats["mean"], stats["sd"]))
     )
 
 

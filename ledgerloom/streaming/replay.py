@@ -27,12 +27,8 @@ def read_in_row_order(spark: SparkSession, path: str) -> DataFrame:
 def chunked(df: DataFrame, order: Sequence[Column], n_chunks: int) -> DataFrame:
     """Add ``_chunk`` (0-based): consecutive, near-equal slices of ``df`` in ``order``."""
     positioned = with_global_position(df, order)
-    n = positioned.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        positioned.join(F.broadcast(n), how="cross")
-        .withColumn("_chunk", ntile_of_position(F.col("pos"), F.col("_n"), n_chunks) - 1)
-        .drop("pos", "_n")
-    )
+    n = positioned.agg(F.count(F.lit(1))).scalar()
+    return positioned.withColumn("_chunk", ntile_of_position(F.col("pos"), n, n_chunks) - 1).drop("pos")
 
 
 def land_chunks(df: DataFrame, folder: str, chunks: Sequence[int]) -> None:
