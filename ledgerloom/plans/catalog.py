@@ -16,7 +16,7 @@ from ledgerloom.functions.money import safe_ratio
 from ledgerloom.functions.text import code_points
 from ledgerloom.operators.hierarchy import ancestor_pairs, tree_paths, tree_walk
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, LINE_COLUMNS, counted_lines, distinct_lines
-from ledgerloom.session import bounded_broadcast, new_run_dir, table
+from ledgerloom.session import bounded_broadcast, cut_lineage, new_run_dir, table
 
 # Service skus (shipping, gift card, bag) that are not merchandise.
 SERVICE_SKUS = ("SHIP-STD", "SHIP-EXP", "GIFT-25", "BAG-01")
@@ -222,7 +222,9 @@ def basket_pair_counts(lines: DataFrame, orders: DataFrame, min_baskets: int = M
     Pairs are then formed per order on the ``order_id`` partitioning, and
     counted with a partial aggregation.
     """
-    baskets = (
+    # The baskets feed three steps (sku frequencies, pairs, basket count), so
+    # they are materialized once.
+    baskets = cut_lineage(
         counted_lines(lines, orders).where(~F.col("sku").isin(*SERVICE_SKUS))
         .select("order_id", "sku").distinct()
     )

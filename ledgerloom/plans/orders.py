@@ -24,7 +24,7 @@ from ledgerloom.operators.ranking import (
 )
 from ledgerloom.operators.sequence import keyed_positions, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import distinct_lines
-from ledgerloom.session import table
+from ledgerloom.session import cut_lineage, table
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -384,7 +384,7 @@ RFM_AS_OF = dt.date(2026, 1, 1)
 
 def rfm(orders: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quintile scores (5 = best) per account."""
-    per = (
+    per = cut_lineage(
         _keyed(orders).where(F.col("total_amount").isNotNull())
         .groupBy("account_key")
         .agg(

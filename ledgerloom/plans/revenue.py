@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import calendar_date, month_start
 from ledgerloom.functions.money import safe_ratio
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, counted_lines, order_net
-from ledgerloom.session import bounded_broadcast, table
+from ledgerloom.session import bounded_broadcast, cut_lineage, table
 
 
 def _inputs(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -162,7 +162,9 @@ def _with_scaled(df: DataFrame, metric: str) -> DataFrame:
 
 def scaled_store_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Store revenue and order counts, min-max scaled and z-scored across stores."""
-    per_store = (
+    # One row per store, materialized once: the statistics and the scaled
+    # values then read this small copy instead of recomputing the lines.
+    per_store = cut_lineage(
         order_net(lines, orders, "store_id")
         .groupBy("store_id")
         .agg(F.sum("net").alias("revenue"), F.count(F.lit(1)).alias("n_orders"))
