@@ -7,7 +7,9 @@ the smallest label of its records and every record the smallest label of its
 keys; both steps are partial aggregations, so a very popular key is combined
 on every task before the shuffle. Each round's labels are checkpointed to the
 shared checkpoint folder, so plans stay short and a lost executor recomputes
-at most one round.
+at most one round. Each round also replaces a label by the label of that label
+(pointer jumping), so a long chain of links needs about log2 of its length in
+rounds, not half its length.
 """
 
 from __future__ import annotations
@@ -32,12 +34,17 @@ def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        updated = labels.join(via_keys, "node", "left").select(
-            "node",
+        stepped = labels.join(via_keys, "node", "left").select(
+            "node", F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("_moved"),
         )
-        updated = cut_lineage(updated)
+        # Pointer jumping: a label is itself a node of the same component, so
+        # the label's own label is a valid, possibly smaller one. This halves
+        # long chains each round instead of shortening them by one link.
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        new_label = F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
+        updated = cut_lineage(stepped.join(hop, "label", "left").select(
+            "node", new_label.alias("label"), (new_label < F.col("_old")).alias("_moved")))
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
