@@ -26,7 +26,7 @@ from ledgerloom.operators.cleanse import (
     standardized,
 )
 from ledgerloom.operators.quality import profile_columns, rule_counts
-from ledgerloom.operators.sequence import keyed_positions, keyed_running_sums, with_neighbours
+from ledgerloom.operators.sequence import keyed_positions, keyed_running, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import order_net
 from ledgerloom.session import new_run_dir, table
 
@@ -607,3 +607,59 @@ FROM a LEFT JOIN o USING (account_key) LEFT JOIN n USING (account_key)
   LEFT JOIN code_map m ON m.domain = 'segment' AND m.raw_value = lower(trim(a.segment))
   LEFT JOIN code_map k ON k.domain = 'country' AND k.raw_value = lower(trim(a.country))
 """
+
+
+# --- point-in-time (as-of) account version of each order ----------------------------------------
+
+_SINCE_EVER = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
+
+
+def account_version_at_order(crm: DataFrame, orders: DataFrame) -> DataFrame:
+    """The account version in force when each order was placed.
+
+    For an order with an account reference: the highest version of its
+    account whose ``valid_from`` (null meaning since the start) is not after
+    the order time; null when there is none (unknown account, or an order
+    before the account's first version). Versions and orders of an account
+    are merged into one time-ordered sequence, split by range, and a running
+    ``max`` of the versions seen so far gives each order its version, so no
+    order is paired with every version of its account.
+    """
+    versions = history_scd2(crm).select(
+        "account_key",
+        F.coalesce(F.col("valid_from"), F.expr(_SINCE_EVER)).alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col("version_no").cast("bigint").alias("_id"),
+        F.struct("version_no", "crm_row_id").alias("_v"),
+        F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("timestamp_ntz").alias("order_ts"),
+    )
+    keyed = orders.where(F.col("account_ref").isNotNull()).select(
+        account_key().alias("account_key"),
+        F.col("order_ts").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.col("order_id").alias("_id"),
+        F.lit(None).cast("struct<version_no:int,crm_row_id:bigint>").alias("_v"),
+        "order_id", "order_ts",
+    )
+    seq = versions.unionByName(keyed)
+    positioned = keyed_positions(seq, "account_key", [F.col("_t"), F.col("_kind"), F.col("_id")])
+    asof = keyed_running(positioned, "account_key", {"_asof": ("max", F.col("_v"))})
+    return asof.where(F.col("_kind") == 1).select(
+        "order_id", "account_key", "order_ts",
+        F.col("_asof.version_no").alias("version_no"), F.col("_asof.crm_row_id").alias("crm_row_id"),
+    )
+
+
+def orders_with_account_version(spark: SparkSession, base: str) -> DataFrame:
+    return account_version_at_order(_crm(spark, base), table(spark, base, "shop_orders"))
+
+
+ORDERS_WITH_ACCOUNT_VERSION_SQL = f"""
+WITH v AS ({ACCOUNT_HISTORY_SCD2_SQL.strip()}),
+o AS (SELECT order_id, upper(trim(account_ref)) AS account_key, order_ts FROM shop_orders WHERE account_ref IS NOT NULL),
+m AS (SELECT o.order_id, max(v.version_no) AS version_no FROM o JOIN v ON v.account_key = o.account_key
+        AND coalesce(v.valid_from, TIMESTAMP '0001-01-01') <= o.order_ts GROUP BY o.order_id)
+SELECT o.order_id, o.account_key, o.order_ts, m.version_no, v.crm_row_id
+FROM o LEFT JOIN m USING (order_id) LEFT JOIN v ON v.account_key = o.account_key AND v.version_no = m.version_no
+"""

@@ -24,7 +24,7 @@ from ledgerloom.operators.ranking import (
 )
 from ledgerloom.operators.sequence import keyed_positions, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import distinct_lines
-from ledgerloom.session import cut_lineage, table
+from ledgerloom.session import bounded_broadcast, cut_lineage, table
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -717,3 +717,38 @@ WITH r AS (
 SELECT source, arrival_date, count(*) AS n_rows, count(*) FILTER (WHERE d > 24) AS n_late, max(d) AS max_delay_hours
 FROM r GROUP BY ALL
 """
+
+
+# --- orders at stores outside their open period ---------------------------------------------------
+
+def closed_store_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders dated before their store opened or after it closed.
+
+    The closing day itself still counts as open. Orders of stores missing
+    from the store list are left to the ``store_known`` quality rule.
+    """
+    st = bounded_broadcast(stores.select("store_id", "store_code", "opened_on", "closed_on"))
+    d = calendar_date("order_ts")
+    issue = (
+        F.when(d < F.col("opened_on"), "before_opening")
+        .when(F.col("closed_on").isNotNull() & (d > F.col("closed_on")), "after_closing")
+    )
+    return (
+        orders.select("order_id", "store_id", "order_ts").join(st, "store_id")
+        .select("order_id", "store_id", "store_code", d.alias("order_date"), "opened_on", "closed_on",
+                issue.alias("issue"))
+        .where(F.col("issue").isNotNull())
+    )
+
+
+def orders_at_closed_stores(spark: SparkSession, base: str) -> DataFrame:
+    return closed_store_orders(_orders(spark, base), table(spark, base, "stores"))
+
+
+ORDERS_AT_CLOSED_STORES_SQL = """
+SELECT * FROM (
+  SELECT o.order_id, o.store_id, s.store_code, CAST(o.order_ts AS DATE) AS order_date, s.opened_on, s.closed_on,
+    CASE WHEN CAST(o.order_ts AS DATE) < s.opened_on THEN 'before_opening'
+         WHEN s.closed_on IS NOT NULL AND CAST(o.order_ts AS DATE) > s.closed_on THEN 'after_closing' END AS issue
+  FROM shop_orders o JOIN stores s USING (store_id)) WHERE issue IS NOT NULL
+"""

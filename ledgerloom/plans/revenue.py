@@ -349,3 +349,67 @@ SELECT store_id, store_code, n_orders, revenue, revenue / nullif(n_orders, 0) AS
        revenue / nullif(sum(revenue) OVER (), 0) AS share
 FROM r
 """
+
+
+# --- revenue by customer segment ---------------------------------------------------------------------
+
+GUEST_SEGMENT = "GUEST"
+UNKNOWN_ACCOUNT_SEGMENT = "UNKNOWN"
+UNSPECIFIED_SEGMENT = "UNSPECIFIED"
+
+
+def segment_revenue(lines: DataFrame, orders: DataFrame, crm: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Monthly orders, buying accounts and net revenue per customer segment.
+
+    An order's segment is the standardized segment of its account's latest
+    CRM revision; guest orders form ``GUEST``, accounts absent from the CRM
+    ``UNKNOWN``, and CRM accounts without a segment ``UNSPECIFIED``. The
+    account table has one row per account; it is broadcast only when a
+    bounded count shows it small, else the join shuffles (adaptive execution
+    splits a very busy account).
+    """
+    from ledgerloom.operators.cleanse import standardized
+    from ledgerloom.plans.accounts import latest_revisions
+
+    seg = standardized(latest_revisions(crm).select("account_key", "segment"), code_map,
+                       "segment", "segment", "segment_std")
+    seg = bounded_broadcast(seg.select(
+        "account_key", F.coalesce("segment_std", F.lit(UNSPECIFIED_SEGMENT)).alias("crm_segment")))
+    per_order = order_net(lines, orders, "account_ref", "order_ts").withColumn(
+        "account_key", F.upper(F.trim("account_ref")))
+    segment = (
+        F.when(F.col("account_ref").isNull(), GUEST_SEGMENT)
+        .when(F.col("crm_segment").isNull(), UNKNOWN_ACCOUNT_SEGMENT)
+        .otherwise(F.col("crm_segment"))
+    )
+    return (
+        per_order.join(seg, "account_key", "left")
+        .groupBy(month_start("order_ts").alias("order_month"), segment.alias("segment"))
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.count_distinct("account_key").alias("n_accounts"),
+             F.sum("net").alias("revenue"))
+    )
+
+
+def segment_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return segment_revenue(*_inputs(spark, base, "order_lines", "shop_orders", "crm_accounts", "code_map"))
+
+
+SEGMENT_MONTHLY_REVENUE_SQL = f"""
+WITH {COUNTED_LINES_SQL},
+l AS (SELECT account_key, crm_row_id FROM (
+        SELECT upper(trim(account_ref)) AS account_key, crm_row_id, row_number() OVER (
+          PARTITION BY upper(trim(account_ref)) ORDER BY revision DESC, updated_at DESC NULLS LAST, crm_row_id DESC) AS rn
+        FROM (SELECT DISTINCT ON (crm_row_id) * FROM crm_accounts)) WHERE rn = 1),
+seg AS (SELECT l.account_key,
+          coalesce(CASE WHEN trim(c.segment) = '' OR c.segment IS NULL THEN NULL
+                        ELSE coalesce(m.canonical_value, trim(c.segment)) END, 'UNSPECIFIED') AS crm_segment
+        FROM l JOIN (SELECT DISTINCT ON (crm_row_id) * FROM crm_accounts) c USING (crm_row_id)
+        LEFT JOIN code_map m ON m.domain = 'segment' AND m.raw_value = lower(trim(c.segment))),
+o AS (SELECT order_id, any_value(account_ref) AS account_ref, any_value(order_ts) AS order_ts, sum(line_net) AS net
+      FROM counted GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_ts) AS DATE) AS order_month,
+  CASE WHEN o.account_ref IS NULL THEN 'GUEST' WHEN seg.crm_segment IS NULL THEN 'UNKNOWN' ELSE seg.crm_segment END AS segment,
+  count(*) AS n_orders, count(DISTINCT upper(trim(o.account_ref))) AS n_accounts, sum(o.net) AS revenue
+FROM o LEFT JOIN seg ON seg.account_key = upper(trim(o.account_ref))
+GROUP BY ALL
+"""
