@@ -2,9 +2,10 @@
 
 Lines meet products on ``sku``. A sku listed under several product ids uses the
 lowest id, so the product side is first reduced to one row per sku. The
-product table grows with the catalog, so it is broadcast only under a checked
-row bound; otherwise the join shuffles and adaptive execution splits the
-partitions of very frequent skus (shipping fees are a tenth of all lines).
+product table grows with the catalog, so no broadcast is forced: adaptive
+execution broadcasts the per-sku side when its measured size is small, and
+otherwise splits the partitions of very frequent skus (shipping fees are a
+tenth of all lines) in the shuffled join.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ SERVICE_SKUS = ("SHIP-STD", "SHIP-EXP", "GIFT-25", "BAG-01")
 
 
 def sku_products(products: DataFrame) -> DataFrame:
-    """One row per sku: the lowest product id listed for it and that product's category."""
+    """One row per sku: the lowest product id listed for it and that product's category.
+
+    No broadcast is forced: the frame is an aggregate, and adaptive execution
+    broadcasts it at run time when its measured size is small.
+    """
     first = products.groupBy("sku").agg(F.min(F.struct("product_id", "category_id")).alias("_p"))
-    return bounded_broadcast(
-        first.select("sku", F.col("_p.product_id").alias("product_id"), F.col("_p.category_id").alias("category_id")))
+    return first.select("sku", F.col("_p.product_id").alias("product_id"),
+                        F.col("_p.category_id").alias("category_id"))
 
 
 PRODUCT_PER_SKU_SQL = """

@@ -126,7 +126,7 @@ def order_rule_counts(orders: DataFrame, lines: DataFrame, stores: DataFrame, pr
     skus = products.select(F.col("sku").alias("_sku")).distinct()
     lj = (
         lines.join(ids, F.col("order_id") == F.col("_oid"), "left")
-        .join(bounded_broadcast(skus), F.col("sku") == F.col("_sku"), "left")
+        .join(skus, F.col("sku") == F.col("_sku"), "left")
     )
     line_rules = rule_counts(lj, [
         ("line_has_order", F.lit(True), F.col("_oid").isNull()),

@@ -23,7 +23,7 @@ from ledgerloom.sources.landing import (
     parse_records,
 )
 from ledgerloom.sources.tables import extract_typed
-from ledgerloom.session import bounded_broadcast, cut_lineage, new_run_dir
+from ledgerloom.session import cut_lineage, new_run_dir
 
 # Source order used to break ties between records (lower wins).
 SOURCE_RANK = {"crm": 1, "web": 2, "partner": 3}
@@ -138,10 +138,10 @@ def _rank(source: F.Column) -> F.Column:
 def _retried_duplicates(partner: DataFrame, landing: DataFrame) -> DataFrame:
     """Flag partner records of a retried file whose original file was also loaded.
 
-    The list of landed file names is one row per file, checked small before
-    it is broadcast.
+    The list of landed file names has one row per file; adaptive execution
+    broadcasts it at run time once its measured size is known.
     """
-    files = bounded_broadcast(landing.select(F.col("file_name").alias("_loaded")).distinct())
+    files = landing.select(F.col("file_name").alias("_loaded")).distinct()
     cond = is_retry(F.col("file_name")) & (original_file(F.col("file_name")) == F.col("_loaded"))
     return partner.join(files, cond, "left").withColumn("_dup", F.col("_loaded").isNotNull()).drop("_loaded")
 

@@ -364,17 +364,16 @@ def segment_revenue(lines: DataFrame, orders: DataFrame, crm: DataFrame, code_ma
     An order's segment is the standardized segment of its account's latest
     CRM revision; guest orders form ``GUEST``, accounts absent from the CRM
     ``UNKNOWN``, and CRM accounts without a segment ``UNSPECIFIED``. The
-    account table has one row per account; it is broadcast only when a
-    bounded count shows it small, else the join shuffles (adaptive execution
-    splits a very busy account).
+    account table has one row per account and grows with the customer base,
+    so no broadcast is forced; adaptive execution picks a broadcast when it
+    is small and otherwise splits a very busy account in the shuffled join.
     """
     from ledgerloom.operators.cleanse import standardized
     from ledgerloom.plans.accounts import latest_revisions
 
     seg = standardized(latest_revisions(crm).select("account_key", "segment"), code_map,
                        "segment", "segment", "segment_std")
-    seg = bounded_broadcast(seg.select(
-        "account_key", F.coalesce("segment_std", F.lit(UNSPECIFIED_SEGMENT)).alias("crm_segment")))
+    seg = seg.select("account_key", F.coalesce("segment_std", F.lit(UNSPECIFIED_SEGMENT)).alias("crm_segment"))
     per_order = order_net(lines, orders, "account_ref", "order_ts").withColumn(
         "account_key", F.upper(F.trim("account_ref")))
     segment = (
