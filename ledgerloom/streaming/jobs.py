@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import instant_to_ntz, ntz_to_instant
-from ledgerloom.operators.upsert import apply_latest
+from ledgerloom.operators.upsert import apply_latest, fail_on_ties
 from ledgerloom.sources.landing import RECORD_COLUMNS, parse_records
 from ledgerloom.sources.tables import declared
 
@@ -76,7 +76,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # --- change feed applied to the order snapshot ----------------------------------------------
 
-WINNER_SCHEMA = "order_id BIGINT, w STRUCT<seq: BIGINT, op: STRING, status: STRING, total_amount: DOUBLE>"
+_CHANGE = "op: STRING, status: STRING, total_amount: DOUBLE"
+WINNER_SCHEMA = f"order_id BIGINT, w STRUCT<seq: BIGINT, {_CHANGE}>, lo STRUCT<neg_seq: BIGINT, {_CHANGE}>"
 
 
 def start_change_upsert(spark: SparkSession, landing: str, checkpoint: str, updates: str,
@@ -85,13 +86,15 @@ def start_change_upsert(spark: SparkSession, landing: str, checkpoint: str, upda
 
     The running ``max`` of (seq, change) per order is streaming state, so a
     late change with a lower seq never replaces a newer one and a replayed
-    change leaves the maximum as it is. Each batch writes the orders whose
-    winner it touched.
+    change leaves the maximum as it is. A running ``min`` of (-seq, change)
+    keeps the smallest change at the same top seq: when the two differ, two
+    different changes tie. Each batch writes the orders whose state it touched.
     """
     use_rocksdb_state(spark)
     changes = file_stream(spark, landing, "order_changes", files_per_batch)
     winners = changes.groupBy("order_id").agg(
-        F.max(F.struct("seq", "op", "status", "total_amount")).alias("w"))
+        F.max(F.struct("seq", "op", "status", "total_amount")).alias("w"),
+        F.min(F.struct((-F.col("seq")).alias("neg_seq"), "op", "status", "total_amount")).alias("lo"))
     writer = (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -101,12 +104,20 @@ def start_change_upsert(spark: SparkSession, landing: str, checkpoint: str, upda
 
 
 def snapshot_from_updates(spark: SparkSession, snapshot: DataFrame, updates: str) -> DataFrame:
-    """The order snapshot with the latest winner of every changed order applied."""
+    """The order snapshot with the latest winner of every changed order applied.
+
+    Reading it fails when two different changes share an order's highest seq.
+    """
     written = read_batches(spark, updates, WINNER_SCHEMA)
-    latest = written.groupBy("order_id").agg(F.max("w").alias("w")).select(
+    state = written.groupBy("order_id").agg(F.max("w").alias("w"), F.min("lo").alias("lo"))
+    hi = F.struct(F.col("w.op"), F.col("w.status"), F.col("w.total_amount"))
+    lo = F.struct(F.col("lo.op"), F.col("lo.status"), F.col("lo.total_amount"))
+    latest = state.select(
         "order_id", F.col("w.seq").alias("seq"), F.col("w.op").alias("op"),
-        F.col("w.status").alias("status"), F.col("w.total_amount").alias("total_amount"))
-    return apply_latest(snapshot, latest)
+        F.col("w.status").alias("status"), F.col("w.total_amount").alias("total_amount"),
+        ((F.col("w.seq") == -F.col("lo.neg_seq")) & ~hi.eqNullSafe(lo)).alias("tied"),
+    )
+    return apply_latest(snapshot, fail_on_ties(latest))
 
 
 # --- partner lines ingested as they land -------------------------------------------------------

@@ -62,3 +62,23 @@ def test_hourly_totals_include_late_orders(spark, tiny):
         ~F.col("n_orders").eqNullSafe(F.col("e_orders"))
         | (F.abs(F.coalesce("total_amount", F.lit(0.0)) - F.coalesce("e_total", F.lit(0.0))) > 1e-6))
     assert diff.count() == 0
+
+
+def test_stream_fails_on_tied_conflicting_changes(spark):
+    import datetime as dt
+
+    import pytest
+
+    t0 = dt.datetime(2025, 1, 1)
+    schema = ("change_id bigint, order_id bigint, seq bigint, op string, status string, "
+              "total_amount double, changed_at timestamp_ntz, ingested_at timestamp_ntz")
+    rows = [(1, 7, 5, "U", "paid", 1.0, t0, t0), (1, 7, 5, "U", "paid", 1.0, t0, t0),
+            (2, 7, 5, "U", "shipped", 1.0, t0, t0), (3, 8, 1, "U", "paid", None, t0, t0)]
+    run = new_run_dir(spark, "test-stream-tie")
+    landing, ckpt, updates = f"{run}/landing", f"{run}/ckpt", f"{run}/updates"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(landing)
+    jobs.start_change_upsert(spark, landing, ckpt, updates)
+    orders = spark.createDataFrame([], "order_id bigint, account_ref string, store_id int, status string, "
+                                       "total_amount double, order_ts timestamp_ntz")
+    with pytest.raises(Exception, match="conflicting changes"):
+        jobs.snapshot_from_updates(spark, orders, updates).collect()
