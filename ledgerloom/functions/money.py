@@ -11,11 +11,6 @@ def line_net(qty: str = "qty", price: str = "unit_price", discount: str = "disco
     return F.col(qty) * F.col(price) * (F.lit(1.0) - F.coalesce(F.col(discount), F.lit(0.0)))
 
 
-def round_half_up(x: Column, scale: int = 2, type_: str = "decimal(14,2)") -> Column:
-    """Decimal rounding half away from zero, then a cast to a fixed decimal type."""
-    return F.round(x, scale).cast(type_)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den``, null when the denominator is null or zero."""
     return F.try_divide(num.cast("double"), den.cast("double"))
