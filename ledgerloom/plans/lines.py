@@ -1,10 +1,12 @@
 """Counted order lines: the shared base of every revenue report.
 
 A line counts when it is not void and has a unit price; repeated postings of
-the same line count once, and only lines whose order exists take part. The
-lines are hash-partitioned on ``order_id`` once, and both the de-duplication
-and the join to the orders reuse that partitioning, so the largest table is
-shuffled a single time.
+the same line count once, and only lines whose order exists take part.
+
+Repeated postings are removed by ``distinct``, whose partial aggregation runs
+on every task before the shuffle: however many copies of one line exist, each
+task sends one. The de-duplicated lines are then shuffled on ``order_id`` for
+the join, and the per-order aggregation reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ LINE_COLUMNS = (
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Distinct order lines, partitioned by ``order_id`` for the joins that follow."""
-    return lines.select(*LINE_COLUMNS).repartition("order_id").distinct()
+    """Distinct order lines; copies collapse on each task before any shuffle."""
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def counted_lines(lines: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
