@@ -1,8 +1,8 @@
 """Change-feed operators: latest change per key, upsert, as-of state, reconcile.
 
-The feed is hash-partitioned on the key once; removing replayed copies, the
-per-(key, seq) tie check and the per-key winner all reuse that partitioning,
-and the winner is an ordered ``max`` that aggregates partially on each task.
+Replayed copies, the per-(key, seq) tie check and the per-key winner are all
+aggregations with partial results on every task, so replays of one change,
+or the many changes of one busy key, are combined before they are shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def latest_changes(changes: DataFrame, key: str = "order_id", seq: str = "seq")
     (operation, status or total) are a conflict; the returned ``tied`` column
     flags them so callers decide whether to fail.
     """
-    distinct = changes.repartition(key).distinct()
+    distinct = changes.distinct()
     per_seq = distinct.groupBy(key, seq).agg(
         F.count_distinct(F.struct("op", "status", "total_amount")).alias("_n"),
         F.max(F.struct(*[F.col(c) for c in CHANGE_FIELDS])).alias("_c"),

@@ -122,9 +122,6 @@ def order_rule_counts(orders: DataFrame, lines: DataFrame, stores: DataFrame, pr
         ("total_non_negative", has_total, F.col("total_amount") < 0),
         ("order_ts_plausible", F.lit(True), F.col("order_ts") < F.lit(MIN_PLAUSIBLE_ORDER_TS)),
     ])
-    # Lines are shuffled on order_id once; the orphan check and the repeated-row
-    # count both run on that partitioning.
-    lines = lines.repartition("order_id")
     ids = orders.select(F.col("order_id").alias("_oid")).distinct()
     skus = products.select(F.col("sku").alias("_sku")).distinct()
     lj = (
