@@ -42,6 +42,9 @@ def test_sorted_files_hold_disjoint_sku_ranges(spark, sf):
     ranges.sort()
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+    # Min/max statistics let a lookup skip every file whose range excludes the sku.
+    holding = [r for r in ranges if r[0] <= "GIFT-25" <= r[1]]
+    assert 1 <= len(holding) <= 2 < len(ranges)
     found = spark.read.parquet(path).where(F.col("sku") == "GIFT-25")
     assert "EqualTo(sku,GIFT-25)" in _plan(found)
     assert found.count() == lines.where(F.col("sku") == "GIFT-25").count()
