@@ -1,0 +1 @@
+"""ledgerloom: reporting, ETL, cleansing and de-duplication jobs for a retail warehouse on Spark."""

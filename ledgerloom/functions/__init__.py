@@ -1,0 +1 @@
+"""Column expressions: keys, text cleansing, parsing, money and calendar."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleansing, quality, upsert, ranking, sequences, trees, components."""

@@ -1,0 +1 @@
+"""Declared schemas, file extract and load, and partner-line parsing."""

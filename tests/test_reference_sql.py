@@ -50,10 +50,11 @@ def odd_dir(data_root):
     return path
 
 
-ODD_CASES = ("monthly_revenue_by_region", "apply_order_changes", "profile_crm_columns",
-             "latest_account_revision", "order_quality_checks", "extra_line_copies")
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
 
 
-@pytest.mark.parametrize("query,sql", [p for p in _pairs() if p.id in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
-    assert_same(query(spark, odd_dir), duck(odd_dir), sql, rel=1e-6)
+@pytest.mark.parametrize("query,sql", _pairs())
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, query, sql):
+    assert_same(query(spark, odd_dir), odd_con, sql, rel=1e-6)
