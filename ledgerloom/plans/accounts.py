@@ -88,7 +88,12 @@ UNKNOWN_SEGMENT = "UNKNOWN"
 
 def fill_missing_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
     """Fill missing segments from the country's most frequent segment and
-    missing balances from the segment's mean balance."""
+    missing balances from the segment's mean balance.
+
+    The per-country and per-segment tables have one row per distinct value of
+    a data column, so no broadcast is forced; adaptive execution broadcasts
+    them at run time when they turn out small.
+    """
     d = standardized(crm_unique(crm), code_map, "segment", "segment", "segment_std", SEGMENT_PLACEHOLDERS)
     d = standardized(d, code_map, "country", "country", "country_std")
     d = coerced_fields(d).select("crm_row_id", "segment_std", "country_std", "balance_value")
@@ -101,11 +106,11 @@ def fill_missing_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
         counts.withColumn("_r", F.row_number().over(best)).where("_r = 1")
         .select("country_std", F.col("segment_std").alias("_mode"))
     )
-    filled = d.join(F.broadcast(mode), "country_std", "left").withColumn(
+    filled = d.join(mode, "country_std", "left").withColumn(
         "segment_filled", F.coalesce("segment_std", "_mode", F.lit(UNKNOWN_SEGMENT)))
     means = filled.groupBy("segment_filled").agg(
         (F.sum("balance_value") / F.count("balance_value")).alias("_mean"))
-    return filled.join(F.broadcast(means), "segment_filled", "left").select(
+    return filled.join(means, "segment_filled", "left").select(
         "crm_row_id", "segment_filled",
         F.coalesce(F.col("balance_value"), F.round("_mean", 2).cast("decimal(14,2)")).alias("balance_filled"),
         (F.col("segment_std").isNull() | F.col("balance_value").isNull()).alias("was_filled"),

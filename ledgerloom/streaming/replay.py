@@ -42,10 +42,11 @@ def chunk_by_group(df: DataFrame, group: str, order: Sequence[Column]) -> DataFr
     """Add ``_chunk``: one chunk per ``group`` value, numbered by the group's first row in ``order``.
 
     Used to land partner files whole, one file after another. The window runs
-    over one row per group (files), not over rows.
+    over one row per group (files), not over rows; the join back is left to
+    adaptive execution, which broadcasts the group list when it is small.
     """
     from pyspark.sql import Window
 
     firsts = df.groupBy(group).agg(F.min(F.struct(*order)).alias("_first"))
     numbered = firsts.select(group, (F.row_number().over(Window.orderBy("_first")) - 1).alias("_chunk"))
-    return df.join(F.broadcast(numbered), group)
+    return df.join(numbered, group)
