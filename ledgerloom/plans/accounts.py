@@ -25,6 +25,7 @@ from ledgerloom.operators.cleanse import (
     is_known_code,
     standardized,
 )
+from ledgerloom.operators.dedup import duplicate_groups, latest_per_key
 from ledgerloom.operators.quality import profile_columns, rule_counts
 from ledgerloom.operators.sequence import keyed_positions, keyed_running, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import order_net
@@ -176,28 +177,20 @@ def dedup_exact_crm(spark: SparkSession, base: str) -> DataFrame:
 DEDUP_EXACT_CRM_SQL = "SELECT DISTINCT * FROM crm_accounts"
 
 
-def _latest_struct() -> F.Column:
-    # Highest revision, then latest updated_at (null oldest), then highest crm_row_id.
-    return F.struct(
-        F.col("revision"), F.col("updated_at").isNotNull().alias("_has_ts"), F.col("updated_at"),
-        F.col("crm_row_id"), F.col("full_name"), F.col("email"), F.col("segment"), F.col("country"),
-    )
+# Latest revision: highest revision, then latest updated_at (null oldest), then highest crm_row_id.
+REVISION_ORDER = (
+    F.col("revision"), F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("crm_row_id"),
+)
 
 
 def latest_revisions(crm: DataFrame) -> DataFrame:
     """The latest revision of every account key, by a total order, and row count."""
-    per = (
-        crm_unique(crm).withColumn("account_key", account_key())
-        .groupBy("account_key")
-        .agg(F.max(_latest_struct()).alias("_l"), F.count(F.lit(1)).alias("n_rows"))
-    )
-    return per.select(
-        "account_key",
-        F.col("_l.crm_row_id").alias("crm_row_id"), F.col("_l.revision").alias("revision"),
-        F.col("_l.updated_at").alias("updated_at"), F.col("_l.full_name").alias("full_name"),
-        F.col("_l.email").alias("email"), "n_rows",
-        F.col("_l.segment").alias("segment"), F.col("_l.country").alias("country"),
-    )
+    keyed = crm_unique(crm).select(
+        account_key().alias("account_key"), "crm_row_id", "revision", "updated_at", "full_name", "email",
+        "segment", "country")
+    latest = latest_per_key(keyed, ["account_key"], REVISION_ORDER, count_as="n_rows")
+    return latest.select("account_key", "crm_row_id", "revision", "updated_at", "full_name", "email", "n_rows",
+                         "segment", "country")
 
 
 def latest_account_revision(spark: SparkSession, base: str) -> DataFrame:
@@ -215,12 +208,8 @@ SELECT account_key, crm_row_id, revision, updated_at, full_name, email, n_rows F
 
 def contact_groups(crm: DataFrame) -> DataFrame:
     """Group rows equal after cleansing name and e-mail; smallest id and size per group."""
-    d = cleaned_names(crm_unique(crm)).select("crm_row_id", "name_folded", "email_clean")
-    groups = d.groupBy("name_folded", "email_clean").agg(
-        F.min("crm_row_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    cond = (d["name_folded"].eqNullSafe(groups["name_folded"])
-            & d["email_clean"].eqNullSafe(groups["email_clean"]))
-    return d.join(groups, cond).select(d["crm_row_id"], "group_id", "group_size")
+    d = cleaned_names(crm_unique(crm))
+    return duplicate_groups(d, "crm_row_id", {"name_folded": F.col("name_folded"), "email_clean": F.col("email_clean")})
 
 
 def duplicate_contact_groups(spark: SparkSession, base: str) -> DataFrame:
