@@ -177,10 +177,9 @@ def dedup_exact_crm(spark: SparkSession, base: str) -> DataFrame:
 DEDUP_EXACT_CRM_SQL = "SELECT DISTINCT * FROM crm_accounts"
 
 
-# Latest revision: highest revision, then latest updated_at (null oldest), then highest crm_row_id.
-REVISION_ORDER = (
-    F.col("revision"), F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("crm_row_id"),
-)
+def revision_order() -> list[F.Column]:
+    """Latest revision order: highest revision, then latest updated_at (null oldest), then highest id."""
+    return [F.col("revision"), F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("crm_row_id")]
 
 
 def latest_revisions(crm: DataFrame) -> DataFrame:
@@ -188,7 +187,7 @@ def latest_revisions(crm: DataFrame) -> DataFrame:
     keyed = crm_unique(crm).select(
         account_key().alias("account_key"), "crm_row_id", "revision", "updated_at", "full_name", "email",
         "segment", "country")
-    latest = latest_per_key(keyed, ["account_key"], REVISION_ORDER, count_as="n_rows")
+    latest = latest_per_key(keyed, ["account_key"], revision_order(), count_as="n_rows")
     return latest.select("account_key", "crm_row_id", "revision", "updated_at", "full_name", "email", "n_rows",
                          "segment", "country")
 
