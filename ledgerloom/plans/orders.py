@@ -457,28 +457,23 @@ FROM o WINDOW w AS (PARTITION BY account_key ORDER BY order_ts, order_id)
 def first_last_orders(orders: DataFrame) -> DataFrame:
     """First, second and last order per account, first store and latest status.
 
-    Computed with ordered ``min``/``max`` over (time, id) structs, which
-    aggregate partially on every task; the second order is the minimum after
-    the first, found by joining the first back.
+    Orders are positioned in (account, time, id) order by a range split, so a
+    very busy account spans many tasks; each order gets its rank within the
+    account and whether a later order follows, and one partial aggregation
+    per account picks the first, second and last.
     """
-    o = _keyed(orders).select(
-        "account_key", F.struct("order_ts", "order_id", "store_id", "status").alias("o"))
-    ends = o.groupBy("account_key").agg(
-        F.min("o").alias("first"), F.max("o").alias("last"), F.count(F.lit(1)).alias("n_orders"))
-    second = (
-        o.join(ends.select("account_key", F.col("first")), "account_key")
-        .where(F.struct(F.col("o.order_ts"), F.col("o.order_id"))
-               > F.struct(F.col("first.order_ts"), F.col("first.order_id")))
-        .groupBy("account_key").agg(F.min("o").alias("second"))
-    )
-    return ends.join(second, "account_key", "left").select(
-        "account_key",
-        F.col("first.order_id").alias("first_order_id"),
-        F.col("second.order_id").alias("second_order_id"),
-        F.col("last.order_id").alias("last_order_id"),
-        F.col("first.store_id").alias("first_store_id"),
-        F.col("last.status").alias("last_status"),
-        "n_orders",
+    o = _keyed(orders).select("order_id", "account_key", "order_ts", "store_id", "status")
+    positioned = keyed_positions(o, "account_key", [F.col("order_ts"), F.col("order_id")])
+    ranked = with_neighbours(
+        keyed_running_sums(positioned, "account_key", {"_rank": F.lit(1)}), "account_key", [], prev=False)
+    first, second, last = F.col("_rank") == 1, F.col("_rank") == 2, ~F.col("has_next")
+    return ranked.groupBy("account_key").agg(
+        F.max(F.when(first, F.col("order_id"))).alias("first_order_id"),
+        F.max(F.when(second, F.col("order_id"))).alias("second_order_id"),
+        F.max(F.when(last, F.col("order_id"))).alias("last_order_id"),
+        F.max(F.when(first, F.col("store_id"))).alias("first_store_id"),
+        F.max(F.when(last, F.col("status"))).alias("last_status"),
+        F.count(F.lit(1)).alias("n_orders"),
     )
 
 
