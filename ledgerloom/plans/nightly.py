@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_start
 from ledgerloom.plans.accounts import account_rule_counts
 from ledgerloom.plans.changes import order_rule_counts, write_new_snapshot
 from ledgerloom.plans.integration import account_master, ingest_partner_lines
@@ -21,8 +22,27 @@ from ledgerloom.sources.tables import extract_typed
 RUN_LOG_SCHEMA = "step STRING, output STRING, n_rows BIGINT, n_flagged BIGINT"
 
 
-def nightly_chain(spark: SparkSession, base: str, run_dir: str) -> DataFrame:
-    """Run the nightly steps over the tables in ``base``; outputs go below ``run_dir``."""
+def changed_months(before: DataFrame, after: DataFrame, changes: DataFrame) -> list:
+    """Order months touched by the changes, before or after they were applied.
+
+    One value per month is brought back, so the list is bounded by the calendar.
+    """
+    ids = changes.select("order_id").distinct()
+    touched = (
+        before.join(ids, "order_id", "left_semi").select(month_start("order_ts").alias("m"))
+        .unionByName(after.join(ids, "order_id", "left_semi").select(month_start("order_ts").alias("m")))
+        .where(F.col("m").isNotNull()).distinct()
+    )
+    return sorted(r.m for r in touched.collect())
+
+
+def nightly_chain(spark: SparkSession, base: str, run_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Run the nightly steps over the tables in ``base``; outputs go below ``run_dir``.
+
+    With ``summary_path`` (a monthly summary kept across nights), only the
+    months touched by the night's changes are refreshed in place; without it
+    the summary is written whole below ``run_dir``.
+    """
     t = {n: extract_typed(spark, base, n) for n in (
         "landing_lines", "crm_accounts", "web_signups", "shop_orders", "order_changes",
         "order_lines", "stores", "products", "code_map")}
@@ -40,9 +60,16 @@ def nightly_chain(spark: SparkSession, base: str, run_dir: str) -> DataFrame:
     n_changed = snapshot.agg(F.count(F.lit(1)).alias("n"), F.count("last_seq").alias("changed")).first()
     log.append(("apply_order_changes", f"{run_dir}/orders", n_changed.n, n_changed.changed))
 
-    summary = MonthlySummary(spark, f"{run_dir}/summary")
-    summary.store(monthly_store_summary(t["order_lines"], snapshot))
-    log.append(("refresh_summary", f"{run_dir}/summary", summary.read().count(), 0))
+    if summary_path is None:
+        summary = MonthlySummary(spark, f"{run_dir}/summary")
+        summary.store(monthly_store_summary(t["order_lines"], snapshot))
+        refreshed = 0
+    else:
+        summary = MonthlySummary(spark, summary_path)
+        months = changed_months(t["shop_orders"], snapshot, t["order_changes"])
+        summary.refresh(t["order_lines"], snapshot, months)
+        refreshed = len(months)
+    log.append(("refresh_summary", summary.path, summary.read().count(), refreshed))
 
     checks = order_rule_counts(t["shop_orders"], t["order_lines"], t["stores"], t["products"]).unionByName(
         account_rule_counts(t["crm_accounts"], t["code_map"]))

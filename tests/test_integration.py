@@ -74,3 +74,18 @@ def test_nightly_chain_logs_every_step(spark, tiny):
     assert all(r.n_rows > 0 and r.output.startswith(run) for r in log.values())
     snapshot = spark.read.parquet(log["apply_order_changes"].output)
     assert snapshot.count() == log["apply_order_changes"].n_rows
+
+
+def test_nightly_refreshes_a_kept_summary_in_place(spark, tiny):
+    from ledgerloom.plans.warehouse import MonthlySummary, monthly_store_summary
+
+    lines, orders = table(spark, tiny, "order_lines"), table(spark, tiny, "shop_orders")
+    kept = f"{new_run_dir(spark, 'test-kept-summary')}/summary"
+    MonthlySummary(spark, kept).store(monthly_store_summary(lines, orders))
+    run = new_run_dir(spark, "test-nightly")
+    log = {r.step: r for r in nightly.nightly_chain(spark, tiny, run, summary_path=kept).collect()}
+    assert log["refresh_summary"].output == kept and log["refresh_summary"].n_flagged > 0
+    snapshot = spark.read.parquet(log["apply_order_changes"].output)
+    expected = monthly_store_summary(lines, snapshot)
+    got = MonthlySummary(spark, kept).read()
+    _same(got, expected.select(*got.columns))
