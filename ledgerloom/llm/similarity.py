@@ -48,6 +48,12 @@ def shingle_sets(words: tokens.Words, width: int) -> list[np.ndarray]:
     return sets
 
 
+def class_codes(sets: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit code for each set, from its size and two sums of hashes."""
+    parts = [np.array([tokens.mix(s ^ x).sum() for s in sets], np.uint64) for x in (np.uint64(0), _SECOND)]
+    return tokens.mix(tokens.mix(parts[0]) + tokens.mix(parts[1] ^ _SECOND) + np.array([len(s) for s in sets], np.uint64))
+
+
 def _sets(column: pa.Array, width: int, size: int = tokens.CHUNK) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     data, offsets = tokens.text_bytes(column)
     for a, b in tokens.chunks(offsets, size):
@@ -55,13 +61,12 @@ def _sets(column: pa.Array, width: int, size: int = tokens.CHUNK) -> Iterator[tu
 
 
 def _classes(width: int) -> Callable:
-    """Size and 128-bit name of each document's set, and the shingles that several texts at hand share."""
+    """Size and code of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, sets in _sets(batch["text"], width, 2 * tokens.CHUNK):
-                name = [np.array([tokens.mix(s ^ x).sum() for s in sets], np.uint64) for x in (np.uint64(0), _SECOND)]
                 yield pa.record_batch([batch["doc_id"][a:b], batch["text_hash"][a:b], pa.array([len(s) for s in sets], pa.int64()),
-                                       *(pa.array(tokens.signed(x)) for x in name)], names=[*KEY, "n", "set1", "set2"])
+                                       pa.array(tokens.signed(class_codes(sets)))], names=[*KEY, "n", "class"])
     return run
 
 
@@ -79,7 +84,7 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, rank = frequent.value
         for batch in batches:
-            for a, _, sets in _sets(batch["text"], width):
+            for _, _, sets in _sets(batch["text"], width):
                 code = np.concatenate(sets)
                 order = code >> np.uint64(1)
                 if len(last):
@@ -90,9 +95,9 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
                     n = len(s) - -(-len(s) * similar // 100) + 1 if len(s) else 0
                     kept.append(s[np.argsort(order[first : first + len(s)], kind="stable")[:n]])
                     first += len(s)
-                text = pa.array(a + np.repeat(np.arange(len(kept)), [len(x) for x in kept]))
-                yield pa.record_batch([pa.array(tokens.signed(np.concatenate(kept))), batch["class"].take(text), batch["n"].take(text)],
-                                      names=["code", "class", "n"])
+                times = [len(x) for x in kept]
+                yield pa.record_batch([pa.array(tokens.signed(np.concatenate(kept))), pa.array(np.repeat(tokens.signed(class_codes(sets)), times)),
+                                       pa.array(np.repeat([len(s) for s in sets], times))], names=["code", "class", "n"])
     return run
 
 
@@ -109,11 +114,11 @@ def _verify(width: int, similar: int) -> Callable:
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, similar: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, speakers: DataFrame, width: int, similar: int) -> DataFrame:
     """The pairs whose texts are similar enough. Only texts that occur in a pair are moved."""
     pairs = cut_lineage(pairs)
-    ends = cut_lineage(pairs.select(F.col("left").alias("class")).union(pairs.select(F.col("right").alias("class"))).distinct())
-    needed = cut_lineage(with_results(texts, ends, "left_semi", ["class"]).select("class", "text"))
+    ends = pairs.select(F.col("left").alias("class")).union(pairs.select(F.col("right").alias("class"))).distinct()
+    needed = with_results(texts, cut_lineage(speakers.select("class", *KEY).join(ends, "class")), "inner").select("class", "text").dropDuplicates(["class"])
     pairs = (pairs.join(needed.toDF("left", "left_text"), "left").join(needed.toDF("right", "right_text"), "right")
              .select("left", "right", "left_text", "right_text"))
     return cut_lineage(pairs.mapInArrow(_verify(width, similar), "left long, right long"))
@@ -135,14 +140,15 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     nothing. A group without any id has a null ``component_id``; repeated rows are copies like any others.
     """
     texts = keyed_texts(docs)
-    sets = cut_lineage(texts.mapInArrow(_classes(width), "doc_id long, text_hash long, n long, set1 long, set2 long")
-                       .select(*KEY, "n", F.xxhash64("n", "set1", "set2").alias("class")))
+    sets = cut_lineage(texts.mapInArrow(_classes(width), "doc_id long, text_hash long, n long, class long"))
     filled = sets.where("n > 0")
     # one row, of the smallest id, speaks for each class
-    speakers = cut_lineage(filled.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash", "n")).alias("s")).select("class", "s.*"))
-    texts = with_results(texts, speakers, "inner")
+    speakers = cut_lineage(filled.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash", "n")).alias("s"), F.min("doc_id").alias("first_id"))
+                           .select("class", "s.*", "first_id"))
+    copies = cut_lineage(filled.join(speakers.select("class", F.struct(*KEY).alias("s")), "class").where(~F.struct(*KEY).eqNullSafe(F.col("s"))).select(*KEY))
+    single = with_results(texts, copies, "left_anti")
 
-    counts = cut_lineage(texts.mapInArrow(_frequent(width), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+    counts = cut_lineage(single.mapInArrow(_frequent(width), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     often = counts.where(F.col("n") > total / FREQUENT).toPandas().sort_values(["n", "code"])
     often["rank"] = np.arange(len(often), dtype=np.uint64)
@@ -151,12 +157,12 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     frequent = docs.sparkSession.sparkContext.broadcast((last[order], often["rank"].to_numpy(np.uint64)[order]))
 
     code = Window.partitionBy("code")
-    met = cut_lineage(texts.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long")
+    met = cut_lineage(single.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long")
                       .withColumn("hub", F.min(F.struct("class", "n")).over(code)).withColumn("other", F.max("class").over(code))
                       .where("hub.class < other").drop("other"))
     fits = f"100 * least({{0}}, {{1}}) >= {similar} * greatest({{0}}, {{1}})"
     pairs = met.where("hub.class < class").where(fits.format("n", "hub.n")).select(F.col("hub.class").alias("left"), F.col("class").alias("right"))
-    links = _linked(pairs.distinct(), texts, width, similar)
+    links = _linked(pairs.distinct(), texts, speakers, width, similar)
 
     label = F.coalesce("label", "class")
     grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", label.alias("label"))
@@ -167,10 +173,10 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     done = pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
     rest = rest.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
     rest = rest.join(done, (rest["left"] == done["a"]) & (rest["right"] == done["b"]), "left_anti")
-    links = links.union(_linked(rest, texts, width, similar))
+    links = links.union(_linked(rest, texts, speakers, width, similar))
 
-    members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "doc_id", label.alias("label")))
-    smallest = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "first_id", label.alias("label")))
+    smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = cut_lineage(members.join(smallest, "label").select("class", "component_id"))
     return with_results(sets, named, "left", ["class"]).select(
         *KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
