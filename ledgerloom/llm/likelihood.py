@@ -71,9 +71,9 @@ def read_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return code, np.repeat(np.arange(len(offsets) - 1), np.diff(words.first) + 1)
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _chunks(column: pa.Array, size: int = 2 * tokens.CHUNK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, offsets = tokens.text_bytes(column)
-    for a, b in tokens.chunks(offsets, 2 * tokens.CHUNK):
+    for a, b in tokens.chunks(offsets, size):
         yield a, b, *read_tokens(data, offsets[a : b + 1])
 
 
@@ -176,7 +176,7 @@ def _score(shared: object) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for a, b, code, text in _chunks(batch["text"]):
+            for a, b, code, text in _chunks(batch["text"], tokens.CHUNK // 2):
                 weight, log_word, there = walk(model, code, text)
                 n = b - a
                 rare = code[~there]

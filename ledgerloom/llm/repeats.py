@@ -3,9 +3,9 @@
 A window is ``window`` consecutive words. Consecutive windows of a document
 that share a minimiser, the smallest hash of ``core`` neighbouring words in
 them, form one run. Equal windows have equal minimisers, so only runs whose
-minimiser occurs under two or more document ids can repeat anything; each of
-these travels as one packed string of words. Equal strings merge on the way,
-and the windows of those that remain are sorted and counted.
+minimiser occurs under two or more document ids can repeat anything. Equal runs
+merge; where different ones share a minimiser, each travels as one packed string
+of words, and their windows are sorted and counted.
 
 Words are runs of anything but white space, compared unchanged.
 """
@@ -26,7 +26,7 @@ from ledgerloom.session import cut_lineage
 WINDOW = 50
 CORE = 25
 
-#: Two hashes that name a window or a packed string; together 128 bits.
+#: Makes the second of the two hashes that name a window.
 _SECOND = np.uint64(0xA0761D6478BD642F)
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -43,7 +43,7 @@ def window_runs(words: tokens.Words, window: int, core: int) -> tuple[np.ndarray
 
 
 def _runs(window: int, core: int, brief: bool) -> Callable:
-    """Rows of runs; ``brief``: only each document's distinct minimisers."""
+    """Rows of runs; ``brief``: only each document's minimisers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
@@ -51,30 +51,32 @@ def _runs(window: int, core: int, brief: bool) -> Callable:
                 words = tokens.split_words(data, offsets[a : b + 1], tokens.UNSPACED)
                 at, n, low = window_runs(words, window, core)
                 text = np.searchsorted(words.first, at, "right") - 1
-                ids = batch["doc_id"].take(pa.array(a + text))
+                ids, low = batch["doc_id"].take(pa.array(a + text)), pa.array(tokens.signed(low))
                 if brief:
-                    yield pa.record_batch([ids, pa.array(tokens.signed(low))], names=["doc_id", "low"])
+                    yield pa.record_batch([ids, low], names=["doc_id", "low"])
                 else:
-                    yield pa.record_batch([ids, batch["text_hash"].take(pa.array(a + text)), pa.array(tokens.signed(low)),
-                                           pa.array(at - words.first[text]), pa.array(n)], names=[*KEY, "low", "at", "n"])
+                    string = tokens.sequence_codes(words.code, at, at + n + window - 1)
+                    yield pa.record_batch([ids, batch["text_hash"].take(pa.array(a + text)), low, pa.array(tokens.signed(string)),
+                                           pa.array((at - words.first[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
+                                          names=[*KEY, "low", "string", "at", "n"])
     return run
 
 
 def _pack(window: int) -> Callable:
+    """Each listed run as one packed string."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
             for i, runs in enumerate(batch["runs"]):
-                words = bytes(data[offsets[i] : offsets[i + 1]]).split()
-                runs = runs.as_py()
+                words, runs = bytes(data[offsets[i] : offsets[i + 1]]).split(), runs.as_py()
                 packed = [b" ".join(words[r["at"] : r["at"] + r["n"] + window - 1]) for r in runs]
-                yield pa.record_batch([batch["doc_id"].take(pa.array([i] * len(runs))), batch["text_hash"].take(pa.array([i] * len(runs))),
-                                       pa.array([r["at"] for r in runs], pa.int64()), pa.array(packed, pa.binary()).cast(pa.string())],
-                                      names=[*KEY, "at", "packed"])
+                yield pa.record_batch([*(pa.array([r[c] for r in runs], pa.int64()) for c in ("low", "string", "first_id", "last_id")),
+                                       pa.array(packed, pa.binary()).cast(pa.string())], names=["low", "string", "first_id", "last_id", "packed"])
     return run
 
 
 def _windows(window: int) -> Callable:
+    """The windows of each packed string, named by two hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["packed"])
@@ -83,23 +85,26 @@ def _windows(window: int) -> Callable:
                 one, two = tokens.rolling(words.code, window), tokens.rolling(tokens.mix(words.code ^ _SECOND), window)
                 at = np.flatnonzero(words.room()[: len(one)] >= window)
                 text = np.searchsorted(words.first, at, "right") - 1
-                own = [batch[n].take(pa.array(a + text)) for n in ("s1", "s2", "low_id", "high_id")]
+                own = [batch[n].take(pa.array(a + text)) for n in ("low", "string", "first_id", "last_id")]
                 yield pa.record_batch([*own, pa.array((at - words.first[text]).astype(np.int32)), pa.array(tokens.signed(one[at])),
-                                       pa.array(tokens.signed(two[at]))], names=["s1", "s2", "low_id", "high_id", "nth", "w1", "w2"])
+                                       pa.array(tokens.signed(two[at]))], names=["low", "string", "first_id", "last_id", "nth", "w1", "w2"])
     return run
 
 
 def _merge(window: int) -> Callable:
-    """Join the repeated windows of a document to disjoint ranges of words."""
+    """Join a document's ranges of repeated windows to disjoint ranges of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
-            for starts in batch["starts"]:
-                at = np.unique(np.concatenate([np.asarray(x.values) for x in starts.values]))
-                cut = np.flatnonzero(np.diff(at) > window)
-                spans.append([{"start": int(s), "end": int(e) + window} for s, e in
-                              zip(at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)])])
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(spans, SPANS)], names=[*KEY, "spans"])
+            merged = []
+            for lists in batch["ranges"]:
+                spans: list[dict[str, int]] = []
+                for start, end in sorted((r["from"], r["to"] + window - 1) for own in lists.as_py() for r in own):
+                    if spans and start <= spans[-1]["end"]:
+                        spans[-1]["end"] = max(end, spans[-1]["end"])
+                    else:
+                        spans.append({"start": start, "end": end})
+                merged.append(spans)
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(merged, SPANS)], names=[*KEY, "spans"])
     return run
 
 
@@ -127,23 +132,29 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, core: int = CORE) -> D
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     shared = cut_lineage(texts.mapInArrow(_runs(window, core, True), "doc_id long, low long").groupBy("low")
                          .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("low"))
-    runs = (texts.mapInArrow(_runs(window, core, False), "doc_id long, text_hash long, low long, at long, n long")
-            .join(shared, "low").groupBy(*KEY).agg(F.collect_set(F.struct("at", "n")).alias("runs")))
-    packed = (with_results(texts, cut_lineage(runs), "inner")
-              .mapInArrow(_pack(window), "doc_id long, text_hash long, at long, packed string"))
-    s1, s2 = F.xxhash64("packed").alias("s1"), F.xxhash64(F.lit(1), "packed").alias("s2")
-
-    strings = cut_lineage(packed.groupBy("packed").agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id"))
-                          .select("packed", s1, s2, "low_id", "high_id"))
-    windows = strings.mapInArrow(_windows(window), "s1 long, s2 long, low_id long, high_id long, nth int, w1 long, w2 long")
-    repeated = cut_lineage(windows.groupBy("w1", "w2").agg(F.min("low_id").alias("first_id"), F.max("high_id").alias("b"))
-                           .where("first_id < b").drop("b"))
-    judged = cut_lineage(windows.select("s1", "s2", "nth", "w1", "w2").join(repeated, ["w1", "w2"])
-                         .groupBy("s1", "s2").agg(F.collect_list(F.struct("nth", "first_id")).alias("windows")))
-    starts = F.expr("transform(filter(windows, w -> w.first_id < doc_id), w -> int(at + w.nth))")
-    return cut_lineage(packed.select(*KEY, "at", s1, s2).join(judged, ["s1", "s2"])
-                       .select(*KEY, starts.alias("starts")).where(F.size("starts") > 0)
-                       .groupBy(*KEY).agg(F.collect_list("starts").alias("starts"))
+    runs = cut_lineage(texts.mapInArrow(_runs(window, core, False), "doc_id long, text_hash long, low long, string long, at int, n int")
+                       .join(shared, "low"))
+
+    # equal strings merge; a minimiser with one string left has nothing more to compare
+    strings = cut_lineage(runs.groupBy("low", "string").agg(F.min(F.struct(*KEY, "at", "n")).alias("run"), F.max("doc_id").alias("last_id")))
+    several = cut_lineage(strings.groupBy("low").agg(F.count("*").alias("strings")).where("strings > 1").select("low"))
+    whole = (strings.join(several, "low", "left_anti").where("run.doc_id < last_id")
+             .select("low", "string", F.array(F.struct(F.lit(0).alias("from"), F.col("run.n").alias("to"), F.col("run.doc_id").alias("first_id"))).alias("ranges")))
+
+    listed = strings.join(several, "low").select(F.col("run.doc_id").alias("doc_id"), F.col("run.text_hash").alias("text_hash"), F.struct(
+        "low", "string", F.col("run.doc_id").alias("first_id"), "last_id", F.col("run.at").alias("at"), F.col("run.n").alias("n")).alias("run"))
+    packed = (with_results(texts, cut_lineage(listed.groupBy(*KEY).agg(F.collect_list("run").alias("runs"))), "inner")
+              .mapInArrow(_pack(window), "low long, string long, first_id long, last_id long, packed string"))
+    windows = packed.repartition("low", "string").mapInArrow(
+        _windows(window), "low long, string long, first_id long, last_id long, nth int, w1 long, w2 long")
+    repeated = cut_lineage(windows.groupBy("w1", "w2").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+                           .where("first_id < last_id").drop("last_id"))
+    judged = (windows.select("low", "string", "nth", "w1", "w2").join(repeated, ["w1", "w2"]).groupBy("low", "string")
+              .agg(F.collect_list(F.struct(F.col("nth").alias("from"), (F.col("nth") + 1).alias("to"), "first_id")).alias("ranges")))
+
+    ranges = F.expr("transform(filter(ranges, r -> r.first_id < doc_id), r -> struct(at + r.from as from, at + r.to as to))")
+    return cut_lineage(runs.join(cut_lineage(whole.union(judged)), ["low", "string"]).select(*KEY, ranges.alias("ranges"))
+                       .where(F.size("ranges") > 0).groupBy(*KEY).agg(F.collect_list("ranges").alias("ranges"))
                        .mapInArrow(_merge(window), "doc_id long, text_hash long, spans array<struct<start:long,end:long>>"))
 
 

@@ -2,8 +2,8 @@
 
 A document's set holds its distinct runs of five words. Documents with equal
 sets form one class and are compared once. Each class sorts its shingles, rare
-ones first, and keeps a prefix: two sets that are similar enough share a
-shingle of their prefixes. Classes that meet in a prefix shingle are grouped
+ones first, and keeps a prefix: two sets that are similar enough share several
+shingles of their prefixes. Classes that meet in a prefix shingle are grouped
 around the smallest of them; pairs with that one are verified first, and what
 they link counts as one group from then on. Only pairs between different
 groups are then expanded and verified, so a group of thousands of near copies
@@ -31,6 +31,8 @@ SHINGLE = 5
 SIMILAR = 75
 #: At most so many of the most frequent shingles move to the end of the order. Affects speed, never results.
 FREQUENT = 500_000
+#: Prefixes are so long that similar sets share this many of their shingles (short sets: as many as must be equal).
+SHARED = 10
 
 _SECOND = np.uint64(0xE7037ED1A0B428DB)
 
@@ -92,7 +94,8 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
                     order = np.where(last[at] == code, rank[at] | np.uint64(1 << 63), order)
                 kept, first = [], 0
                 for s in sets:
-                    n = len(s) - -(-len(s) * similar // 100) + 1 if len(s) else 0
+                    equal = -(-len(s) * similar // 100)
+                    n = len(s) - equal + min(SHARED, equal)
                     kept.append(s[np.argsort(order[first : first + len(s)], kind="stable")[:n]])
                     first += len(s)
                 times = [len(x) for x in kept]
@@ -161,18 +164,25 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
                       .withColumn("hub", F.min(F.struct("class", "n")).over(code)).withColumn("other", F.max("class").over(code))
                       .where("hub.class < other").drop("other"))
     fits = f"100 * least({{0}}, {{1}}) >= {similar} * greatest({{0}}, {{1}})"
-    pairs = met.where("hub.class < class").where(fits.format("n", "hub.n")).select(F.col("hub.class").alias("left"), F.col("class").alias("right"))
-    links = _linked(pairs.distinct(), texts, speakers, width, similar)
+    enough = f"count(*) >= least({SHARED}, ceil(least(any_value(n1), any_value(n2)) * {similar} / 100))"
+
+    def sharing(pairs: DataFrame) -> DataFrame:
+        """``left, right`` of the pairs that meet in enough shingles. Repeated rows only make a pair more likely to pass."""
+        return pairs.groupBy("left", "right").agg(F.expr(enough).alias("enough")).where("enough").drop("enough")
+
+    pairs = met.where("hub.class < class").where(fits.format("n", "hub.n")).select(
+        F.col("hub.class").alias("left"), F.col("class").alias("right"), F.col("hub.n").alias("n1"), F.col("n").alias("n2"))
+    pairs = cut_lineage(sharing(pairs))
+    links = _linked(pairs, texts, speakers, width, similar)
 
     label = F.coalesce("label", "class")
     grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", label.alias("label"))
     apart = cut_lineage(grouped.groupBy("code").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("code"))
     grouped = cut_lineage(grouped.join(apart, "code"))
     rest = (grouped.toDF("code", "left", "n1", "label1").join(grouped.toDF("code", "right", "n2", "label2"), "code")
-            .where("label1 < label2").where(fits.format("n1", "n2")).select("left", "right").distinct())
-    done = pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
-    rest = rest.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    rest = rest.join(done, (rest["left"] == done["a"]) & (rest["right"] == done["b"]), "left_anti")
+            .where("label1 < label2").where(fits.format("n1", "n2")))
+    rest = sharing(rest).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    rest = rest.join(pairs, ["left", "right"], "left_anti")
     links = links.union(_linked(rest, texts, speakers, width, similar))
 
     members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "first_id", label.alias("label")))

@@ -146,6 +146,14 @@ def rolling(code: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+def sequence_codes(code: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each sequence of codes from ``start`` to before ``end``, of any lengths."""
+    power, inverse = _power_tables(len(code) + 1)
+    total = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * power[: len(code)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each run of ``width`` neighbouring values."""
     size = 1
