@@ -4,7 +4,7 @@ A document's set holds its distinct runs of five words. Documents with equal
 sets form one class and are compared once. Each class sorts its shingles, rare
 ones first, and keeps a prefix: two sets that are similar enough share several
 shingles of their prefixes. Classes that meet in a prefix shingle are grouped
-around the smallest of them; pairs with that one are verified first, and what
+around the most typical of them; pairs with that one are verified first, and what
 they link counts as one group from then on. Only pairs between different
 groups are then expanded and verified, so a group of thousands of near copies
 costs about as many comparisons as it has members, and no link between
@@ -92,15 +92,21 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
                 if len(last):
                     at = np.minimum(np.searchsorted(last, code), len(last) - 1)
                     order = np.where(last[at] == code, rank[at] | np.uint64(1 << 63), order)
-                kept, first = [], 0
+                kept, last_of, first = [], [], 0
                 for s in sets:
                     equal = -(-len(s) * similar // 100)
                     n = len(s) - equal + min(SHARED, equal)
-                    kept.append(s[np.argsort(order[first : first + len(s)], kind="stable")[:n]])
+                    own = order[first : first + len(s)]
+                    by_order = np.argsort(own, kind="stable")[:n]
+                    kept.append(s[by_order])
+                    last_of.append(own[by_order[-1]] if n else 0)
                     first += len(s)
-                times = [len(x) for x in kept]
-                yield pa.record_batch([pa.array(tokens.signed(np.concatenate(kept))), pa.array(np.repeat(tokens.signed(class_codes(sets)), times)),
-                                       pa.array(np.repeat([len(s) for s in sets], times))], names=["code", "class", "n"])
+                times, classes = [len(x) for x in kept], tokens.signed(class_codes(sets))
+                # one more row of each class, under its own code, tells where its prefix ends in the order
+                ends = tokens.signed(np.array(last_of, np.uint64) ^ np.uint64(1 << 63))
+                yield pa.record_batch([pa.array(np.concatenate((tokens.signed(np.concatenate(kept)), classes))),
+                                       pa.array(np.concatenate((np.repeat(classes, times), classes))),
+                                       pa.array(np.concatenate((np.repeat([len(s) for s in sets], times), ends)))], names=["code", "class", "n"])
     return run
 
 
@@ -161,29 +167,39 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
 
     code = Window.partitionBy("code")
     met = cut_lineage(single.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long")
-                      .withColumn("hub", F.min(F.struct("class", "n")).over(code)).withColumn("other", F.max("class").over(code))
-                      .where("hub.class < other").drop("other"))
+                      .withColumn("low", F.min("class").over(code)).withColumn("high", F.max("class").over(code))
+                      .where("low < high or code = class").drop("low", "high"))
+    ends = met.where("code = class").select("class", F.col("n").alias("end")).distinct()
+    met = met.where("code != class")
+    # what a class shares with one whose prefix ends later is in its own prefix and met there, or after its prefix
+    rest = f"greatest(0, ceil({{0}} * {similar} / 100) - {SHARED})"
+    most = met.groupBy("class").agg((F.count("*") + F.expr(rest.format("any_value(n)"))).alias("most"))
+    # the member with the fewest shingles of its own is closest to all others, as an original is to its copies
+    hub = F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "class", "n")).over(code)
+    met = cut_lineage(met.join(cut_lineage(most.join(ends, "class")), "class").withColumn("hub", hub))
     fits = f"100 * least({{0}}, {{1}}) >= {similar} * greatest({{0}}, {{1}})"
-    enough = f"count(*) >= least({SHARED}, ceil(least(any_value(n1), any_value(n2)) * {similar} / 100))"
+    sizes = ["any_value(n1)", "any_value(n2)"]
+    equal = f"ceil({similar} * ({' + '.join(sizes)}) / {100 + similar})"
+    enough = f"{equal} - greatest({', '.join(rest.format(n) for n in sizes)})"
 
-    def sharing(pairs: DataFrame) -> DataFrame:
+    def sharing(pairs: DataFrame, least: str) -> DataFrame:
         """``left, right`` of the pairs that meet in enough shingles. Repeated rows only make a pair more likely to pass."""
-        return pairs.groupBy("left", "right").agg(F.expr(enough).alias("enough")).where("enough").drop("enough")
+        return pairs.groupBy("left", "right").agg(F.expr(f"count(*) >= {least}").alias("enough")).where("enough").drop("enough")
 
-    pairs = met.where("hub.class < class").where(fits.format("n", "hub.n")).select(
-        F.col("hub.class").alias("left"), F.col("class").alias("right"), F.col("hub.n").alias("n1"), F.col("n").alias("n2"))
-    pairs = cut_lineage(sharing(pairs))
+    pairs = met.where("hub.class != class").where(fits.format("n", "hub.n")).select(
+        F.least("hub.class", "class").alias("left"), F.greatest("hub.class", "class").alias("right"), F.col("hub.n").alias("n1"), F.col("n").alias("n2"))
+    pairs = cut_lineage(sharing(pairs, f"least({SHARED}, ceil(least({', '.join(sizes)}) * {similar} / 100))"))
     links = _linked(pairs, texts, speakers, width, similar)
 
     label = F.coalesce("label", "class")
-    grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", label.alias("label"))
+    grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", "most", "end", label.alias("label"))
     apart = cut_lineage(grouped.groupBy("code").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("code"))
     grouped = cut_lineage(grouped.join(apart, "code"))
-    rest = (grouped.toDF("code", "left", "n1", "label1").join(grouped.toDF("code", "right", "n2", "label2"), "code")
-            .where("label1 < label2").where(fits.format("n1", "n2")))
-    rest = sharing(rest).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    rest = rest.join(pairs, ["left", "right"], "left_anti")
-    links = links.union(_linked(rest, texts, speakers, width, similar))
+    others = (grouped.toDF("code", "left", "n1", "most1", "end1", "label1").join(grouped.toDF("code", "right", "n2", "most2", "end2", "label2"), "code")
+              .where("label1 < label2").where(fits.format("n1", "n2")).where(f"{100 + similar} * if(end1 <= end2, most1, most2) >= {similar} * (n1 + n2)"))
+    others = sharing(others, enough).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    others = others.join(pairs, ["left", "right"], "left_anti")
+    links = links.union(_linked(others, texts, speakers, width, similar))
 
     members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "first_id", label.alias("label")))
     smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
