@@ -79,7 +79,7 @@ def _item_fingerprints(span: int, gram: int) -> Callable:
                     ats.append(at - lo)
                 else:
                     codes.append(tokens.signed(tokens.rolling(words.code[lo:hi], hi - lo)) if hi > lo else [])
-                    ats.append([0] * (hi > lo))
+                    ats.append([0] if hi > lo else [])
             yield pa.record_batch([batch["item_id"], batch["text_hash"],
                                    tokens.list_column(tokens.signed(words.code), words.first, pa.int64()),
                                    pa.array(codes, pa.list_(pa.int64())), pa.array(ats, pa.list_(pa.int32()))],
