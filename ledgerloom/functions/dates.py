@@ -26,6 +26,17 @@ def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from one ``timestamp_ntz`` to another.
+
+    Their difference is taken as an interval: ``timestampdiff`` would read both in the session time zone first.
+    """
+    gap = _col(end) - _col(start)
+    hours = F.extract(F.lit("DAY"), gap).cast("bigint") * 24 + F.extract(F.lit("HOUR"), gap)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), gap)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
+
+
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -34,7 +45,7 @@ def ntz_to_instant(ts: str | Column) -> Column:
 
     Pure microsecond arithmetic, so the session time zone plays no part.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts)))
+    return F.timestamp_micros(micros_between(F.expr(_NTZ_EPOCH), ts))
 
 
 def instant_to_ntz(ts: str | Column) -> Column:

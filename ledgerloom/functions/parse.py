@@ -15,13 +15,13 @@ MISSING_MARKERS = ("", "unknown", "n/a")
 
 # Optional minus, optional dollar sign, plain digits or 1-3 digits followed by
 # comma-separated groups of three, optional decimal part of one or two digits.
-BALANCE_PATTERN = r"^-?\$?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?$"
+BALANCE_PATTERN = r"^-?\$?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?\z"
 
 # Accepted date formats in priority order, each with its exact digit layout.
 DATE_FORMATS = (
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
-    ("dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$"),
-    ("yyyyMMdd", r"^\d{8}$"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
+    ("dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}\z"),
+    ("yyyyMMdd", r"^\d{8}\z"),
 )
 
 BALANCE_TYPE = "decimal(14,2)"
@@ -37,6 +37,16 @@ def is_missing(c: str | Column) -> Column:
     return t.isNull() | t.isin(*MISSING_MARKERS)
 
 
+def is_json_object(c: str | Column) -> Column:
+    """True when the text is one JSON object and nothing else; false for null.
+
+    ``json_object_keys`` alone ignores whatever follows the object and accepts single quotes.
+    """
+    t = _col(c)
+    strict = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.coalesce(F.json_object_keys(t).isNotNull() & strict.isNotNull(), F.lit(False))
+
+
 def balance_value(c: str | Column) -> Column:
     """The balance as ``decimal(14,2)``; null when missing or invalid."""
     t = F.trim(_col(c))

@@ -17,9 +17,9 @@ from ledgerloom.functions.text import clean_text, fold_case
 from ledgerloom.session import bounded_broadcast
 
 # Natural account reference: "AC-" followed by ten digits.
-ACCOUNT_REF_PATTERN = r"^AC-[0-9]{10}$"
+ACCOUNT_REF_PATTERN = r"^AC-[0-9]{10}\z"
 # An e-mail address must hold exactly one '@'.
-ONE_AT_PATTERN = r"^[^@]*@[^@]*$"
+ONE_AT_PATTERN = r"^[^@]*@[^@]*\z"
 
 
 def first_of_each_id(df: DataFrame, id_col: str) -> DataFrame:
@@ -51,8 +51,14 @@ def coerced_fields(df: DataFrame, balance: str = "balance", signup: str = "signu
 
 
 def code_lookup(code_map: DataFrame, domain: str) -> DataFrame:
-    """``raw_value -> canonical_value`` of one domain, checked unique and small."""
-    m = code_map.where(F.col("domain") == domain).select("raw_value", "canonical_value")
+    """``raw_value -> canonical_value`` of one domain, broadcast while small.
+
+    Fails on a spelling with two different codes, which would multiply rows; repeated identical entries count once.
+    """
+    m = code_map.where(F.col("domain") == domain).select("raw_value", "canonical_value").distinct()
+    repeated = m.groupBy("raw_value").count().where("count > 1").select("raw_value").limit(5).collect()
+    if repeated:
+        raise ValueError(f"code map {domain}: several codes for {', '.join(repr(r[0]) for r in repeated)}")
     return bounded_broadcast(m)
 
 

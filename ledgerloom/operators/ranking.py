@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import cut_lineage
+from ledgerloom.session import bounded_broadcast, cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -87,7 +87,8 @@ def interpolated_quantiles(
     positioned = with_global_position(vals, [F.col(group), F.col(value), F.col(tiebreak)])
     bounds = positioned.groupBy(group).agg(
         F.min("pos").alias("_first"), F.count(F.lit(1)).alias("n"))
-    local = positioned.join(bounds, group).withColumn("_i", F.col("pos") - F.col("_first"))
+    # one row per group: broadcast while few, so that the rows of a large group stay where they are
+    local = positioned.join(bounded_broadcast(cut_lineage(bounds)), group).withColumn("_i", F.col("pos") - F.col("_first"))
     wanted = []
     for name, p in probs.items():
         at = (F.col("n") - 1) * F.lit(p)

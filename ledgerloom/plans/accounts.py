@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import micros_between
 from ledgerloom.functions.keys import account_key, email_key
-from ledgerloom.functions.parse import balance_invalid, date_invalid
+from ledgerloom.functions.parse import balance_invalid, date_invalid, is_json_object
 from ledgerloom.functions.text import clean_text
 from ledgerloom.operators.cleanse import (
     ACCOUNT_REF_PATTERN,
@@ -341,7 +342,8 @@ FROM c FULL JOIN w ON c.k = w.k
 
 def accounts_having_orders(crm: DataFrame, orders: DataFrame) -> DataFrame:
     """CRM accounts with at least one order (semi join: never multiplied by orders)."""
-    keys = orders.where(F.col("account_ref").isNotNull()).select(account_key().alias("account_key"))
+    # distinct first: each task passes an account on once, however many orders it has
+    keys = orders.where(F.col("account_ref").isNotNull()).select(account_key().alias("account_key")).distinct()
     return latest_revisions(crm).select("account_key", "crm_row_id").join(keys, "account_key", "left_semi")
 
 
@@ -403,7 +405,7 @@ def signup_burst_groups(signups: DataFrame, gap_seconds: int = BURST_GAP_SECONDS
         .where(F.col("email_key").isNotNull())
     positioned = keyed_positions(s, "email_key", [F.col("created_at"), F.col("signup_id")])
     n = with_neighbours(positioned, "email_key", ["created_at"], nxt=False)
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_created_at"), F.col("created_at"))
+    gap = micros_between("prev_created_at", "created_at")
     starts = n.withColumn(
         "_start", F.when(~F.col("has_prev") | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
     numbered = keyed_running_sums(starts, "email_key", {"_burst": F.col("_start")})
@@ -438,7 +440,7 @@ ATTRIBUTES_SCHEMA = (
 
 def attributes_of(signups: DataFrame) -> DataFrame:
     """Typed columns from the JSON attributes of each sign-up."""
-    ok = F.coalesce(F.expr("json_object_keys(attributes)").isNotNull(), F.lit(False))
+    ok = is_json_object("attributes")
     a = F.from_json("attributes", ATTRIBUTES_SCHEMA)
     s = signups.select("signup_id", ok.alias("json_ok"), a.alias("a"))
     on = F.col("json_ok")

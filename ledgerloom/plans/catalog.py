@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.keys import account_key
 from ledgerloom.functions.money import safe_ratio
 from ledgerloom.functions.text import code_points
 from ledgerloom.operators.hierarchy import ancestor_pairs, tree_paths, tree_walk
@@ -452,3 +453,48 @@ def lines_without_order(spark: SparkSession, base: str) -> DataFrame:
 LINES_WITHOUT_ORDER_SQL = """
 SELECT * FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
 """
+
+
+# --- sales cube ---------------------------------------------------------------------
+
+def sales_cube_of(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue, orders and buyers by department, channel and year, with all subtotals.
+
+    ``grouping_mask`` tells which of the three are totalled over (4, 2 and 1), so a subtotal is never confused with
+    a null key. The department is the root of the product's category; a sku listed twice takes its lowest product.
+    Lines are first summed per order and department, so the cube expands those rows only.
+    """
+    roots = category_tree(categories).select("category_id", F.col("root_id").alias("department_id"))
+    departments = products.groupBy("sku").agg(F.min_by("category_id", "product_id").alias("category_id")) \
+        .join(roots, "category_id", "left").select("sku", "department_id")
+    detail = (
+        counted_lines(lines, orders, "channel", "order_ts", "account_ref")
+        .join(bounded_broadcast(cut_lineage(departments)), "sku", "left")
+        .groupBy("order_id", account_key().alias("buyer"), "department_id", "channel",
+                 F.year("order_ts").cast("int").alias("order_year"))
+        .agg(F.sum("line_net").alias("net"))
+    )
+    mask = F.grouping("department_id") * 4 + F.grouping("channel") * 2 + F.grouping("order_year")
+    return (
+        detail.cube("department_id", "channel", "order_year")
+        .agg(mask.cast("int").alias("grouping_mask"), F.sum("net").alias("revenue"),
+             F.count_distinct("order_id").alias("n_orders"), F.count_distinct("buyer").alias("n_buyers"))
+        .select("grouping_mask", "department_id", "channel", "order_year", "revenue", "n_orders", "n_buyers")
+    )
+
+
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    return sales_cube_of(*(table(spark, base, n) for n in ("order_lines", "shop_orders", "products", "categories")))
+
+
+SALES_CUBE_SQL = f"""
+WITH {COUNTED_LINES_SQL.strip().rstrip(',')},
+paths AS ({CATEGORY_PATHS_SQL}),
+sku_root AS (SELECT s.sku, p.root_id FROM (SELECT sku, arg_min_null(category_id, product_id) AS category_id FROM products GROUP BY sku) s
+             LEFT JOIN paths p USING (category_id)),
+d AS (SELECT c.*, o.channel, s.root_id AS department_id, CAST(year(c.order_ts) AS INT) AS order_year
+      FROM counted c JOIN shop_orders o USING (order_id) LEFT JOIN sku_root s USING (sku))
+SELECT CAST(grouping(department_id, channel, order_year) AS INT) AS grouping_mask, department_id, channel, order_year,
+       sum(line_net) AS revenue, count(DISTINCT order_id) AS n_orders, count(DISTINCT upper(trim(account_ref))) AS n_buyers
+FROM d GROUP BY CUBE (department_id, channel, order_year)
+"""

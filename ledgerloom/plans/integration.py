@@ -199,10 +199,10 @@ def account_master(crm: DataFrame, signups: DataFrame, landing: DataFrame, out_d
         .unionByName(partner.where("_dup").groupBy().agg(F.count(F.lit(1)).alias("n"))
                      .select(F.lit("partner").alias("source"), "n"))
     )
+    # Neither source nor id tells two records apart, so the losers are counted, not looked up.
     losers = (
-        accepted.join(winners, "email_key")
-        .where((F.col("source") != F.col("_w.source")) | (F.col("source_id") != F.col("_w.source_id")))
-        .groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+        accepted.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+        .unionByName(master.groupBy("source").agg((-F.count(F.lit(1))).alias("n")))
     )
     dups = repeated.unionByName(losers).groupBy("source").agg(F.sum("n").alias("duplicates"))
     loaded = master.groupBy("source").agg(F.count(F.lit(1)).alias("loaded"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import calendar_date, month_start, months_between_starts
+from ledgerloom.functions.dates import calendar_date, micros_between, month_start, months_between_starts
 from ledgerloom.functions.keys import account_key, coupon_key
 from ledgerloom.operators.ranking import (
     interpolated_quantiles,
@@ -504,7 +504,10 @@ def trailing_spend(orders: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     window start (sorting before orders at that time) and one at the order
     time (sorting after orders at that time, so simultaneous orders count).
     Running sums of the orders within the account, read at the two probes,
-    give the window's sum and count by subtraction. The sequence is split by
+    give the window's sum and count by subtraction. Amounts are added as
+    decimals with eight places, so a large earlier order leaves no rounding
+    error; NaN and infinite amounts are counted apart and only affect windows
+    that hold them. The sequence is split by
     range, so no account is gathered in one task.
     """
     o = _keyed(orders).where(F.col("total_amount").isNotNull()).select(
@@ -522,15 +525,23 @@ def trailing_spend(orders: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
         .unionByName(rows(F.col("order_ts"), 2, F.lit(0.0), 0))
     )
     positioned = keyed_positions(seq, "account_key", [F.col("_t"), F.col("_kind"), F.col("order_id")])
-    sums = keyed_running_sums(positioned, "account_key", {"_rs": F.col("_amt"), "_rc": F.col("_cnt")})
+    odd = {"_nan": F.isnan("_amt"), "_up": F.col("_amt") == float("inf"), "_down": F.col("_amt") == float("-inf")}
+    finite = F.when(odd["_nan"] | odd["_up"] | odd["_down"], 0).otherwise(F.col("_amt")).cast("decimal(28,8)")
+    sums = keyed_running_sums(positioned, "account_key", {
+        "_rs": finite, "_rc": F.col("_cnt"), **{name: test.cast("int") for name, test in odd.items()}})
     at_end, at_start = F.col("_kind") == 2, F.col("_kind") == 0
+
+    def within(running: str) -> F.Column:
+        return F.sum(F.when(at_end, F.col(running))) - F.sum(F.when(at_start, F.col(running)))
+
+    nan = (within("_nan") > 0) | ((within("_up") > 0) & (within("_down") > 0))
+    total = (F.when(nan, float("nan")).when(within("_up") > 0, float("inf")).when(within("_down") > 0, float("-inf"))
+             .otherwise(within("_rs").cast("double")))
     return (
         sums.where(F.col("_kind") != 1)
         .groupBy("order_id", "account_key", "_order_ts")
         .agg(
-            (F.sum(F.when(at_end, F.col("_rs"))) - F.sum(F.when(at_start, F.col("_rs")))).alias("trailing_30d"),
-            (F.sum(F.when(at_end, F.col("_rc"))) - F.sum(F.when(at_start, F.col("_rc")))).cast("bigint")
-            .alias("n_in_window"),
+            total.alias("trailing_30d"), within("_rc").cast("bigint").alias("n_in_window"),
         )
         .select("order_id", "account_key", F.col("_order_ts").alias("order_ts"), "trailing_30d", "n_in_window")
     )
@@ -683,7 +694,7 @@ def arrivals_report(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily arrivals of orders and changes, with late rows and the largest delay."""
 
     def side(df: DataFrame, source: str, event: str, arrival: str) -> DataFrame:
-        micros = F.expr(f"timestampdiff(MICROSECOND, {event}, {arrival})")
+        micros = micros_between(event, arrival)
         return df.select(
             F.lit(source).alias("source"), calendar_date(arrival).alias("arrival_date"),
             (micros / F.lit(3_600_000_000.0)).alias("delay_h"),

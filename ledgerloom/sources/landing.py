@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parse import is_json_object
 from ledgerloom.session import spread
 
 # Header of partner CSV files; it also fixes the field order.
@@ -19,7 +20,8 @@ CSV_HEADER = "partner_id,account_ref,full_name,email,country,balance,signup_date
 CSV_FIELDS = tuple(CSV_HEADER.split(","))
 
 # One CSV field: double-quoted (quotes inside doubled) or unquoted without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
+# Possessive, so a long field is read without a stack frame for each character.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 CSV_RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{{len(CSV_FIELDS) - 1}}}\z"
 
 # Declared schema of a partner JSON record; nested contact, extra keys ignored.
@@ -32,7 +34,9 @@ RECORD_COLUMNS = (
     "partner_id", "account_ref", "full_name", "email", "country", "balance", "signup_date",
 )
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+# A plain decimal number: casts alone also accept NaN, Infinity and type suffixes.
+NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def strip_one_cr(payload: Column) -> Column:
@@ -65,8 +69,8 @@ def _csv_record(rec: Column, shape_ok: Column) -> tuple[dict[str, Column], Colum
     # An empty field is null; text is otherwise kept exactly as written.
     f = {k: F.when(rec[k] != "", rec[k]) for k in CSV_FIELDS}
     pid_ok = f["partner_id"].isNull() | (
-        f["partner_id"].rlike(r"^[+-]?\d+$") & f["partner_id"].try_cast("bigint").isNotNull())
-    bal = f["balance"].try_cast("double")
+        f["partner_id"].rlike(r"^[+-]?\d+\z") & f["partner_id"].try_cast("bigint").isNotNull())
+    bal = F.when(f["balance"].rlike(NUMBER), f["balance"].try_cast("double"))
     bal_ok = f["balance"].isNull() | bal.isNotNull()
     date = _iso_date(f["signup_date"])
     date_ok = f["signup_date"].isNull() | date.isNotNull()
@@ -88,7 +92,7 @@ def _json_record(rec: Column, is_object: Column, raw_pid: Column, raw_bal: Colum
     ok = (
         is_object
         & (rec["partner_id"].isNotNull() | raw_pid.isNull())
-        & (rec["balance"].isNotNull() | raw_bal.isNull())
+        & ((rec["balance"].isNotNull() & raw_bal.rlike(NUMBER)) | raw_bal.isNull())
         & (rec["signup"].isNull() | date.isNotNull())
     )
     values = {
@@ -124,7 +128,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         F.when(is_csv, F.from_csv(text, CSV_RECORD_SCHEMA, {"quote": '"', "escape": '"'})).alias("_c"),
         F.when(is_csv, text.rlike(CSV_RECORD_PATTERN)).alias("_shape"),
         F.when(is_json, F.from_json(text, JSON_RECORD_SCHEMA)).alias("_j"),
-        F.when(is_json, F.expr("json_object_keys(_text)").isNotNull()).alias("_obj"),
+        F.when(is_json, is_json_object(text)).alias("_obj"),
         F.when(is_json, F.get_json_object(text, "$.partner_id")).alias("_raw_pid"),
         F.when(is_json, F.get_json_object(text, "$.balance")).alias("_raw_bal"),
     )

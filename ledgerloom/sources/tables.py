@@ -8,6 +8,8 @@ fails on a missing or differently typed column before any rows are read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,22 +55,34 @@ def declared(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+# File footers read at the same time.
+FOOTER_READERS = 16
+
+
 class SchemaMismatch(ValueError):
     """A file lacks a declared column or holds it with another type."""
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet at ``path`` under ``schema``, failing on missing or mistyped columns."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for f in schema.fields:
-        if f.name not in found:
-            problems.append(f"missing column {f.name}")
-        elif found[f.name] != f.dataType:
-            problems.append(f"column {f.name} is {found[f.name].simpleString()}, "
-                            f"declared {f.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    """Read Parquet at ``path`` under ``schema``, failing on missing or mistyped columns in any file.
+
+    Spark takes the schema of a folder from one file and fills columns that others lack with nulls, so the footer of
+    every file is read first, ``FOOTER_READERS`` at a time. Partition columns stand in folder names, not in files.
+    """
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    in_folders = {f.name: f.dataType for f in table.schema.fields if all(f"/{f.name}=" in name for name in files)}
+
+    def problems(file: str) -> list[str]:
+        found = in_folders | {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        return [f"{file}: missing column {f.name}" if f.name not in found else
+                f"{file}: column {f.name} is {found[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+                for f in schema.fields if found.get(f.name) != f.dataType]
+
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        found = [p for own in pool.map(problems, files) for p in own]
+    if found:
+        raise SchemaMismatch("; ".join(found[:20]))
     return spark.read.schema(schema).parquet(path)
 
 

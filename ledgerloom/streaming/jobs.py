@@ -226,26 +226,16 @@ def start_hourly_watermarked(spark: SparkSession, landing: str, checkpoint: str,
 
 # --- replayed change records dropped ---------------------------------------------------------------
 
-ARRIVAL_WATERMARK = "2 hours"
-
-
-def start_change_dedup(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                       delay: str = ARRIVAL_WATERMARK, files_per_batch: int = 1) -> None:
+def start_change_dedup(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_batch: int = 1) -> None:
     """Drop replayed change records so each change id reaches the sink once.
 
-    The watermark runs on arrival time, the landing time of each file, which
-    only moves forward: no original change is ever late, and a change id is
-    remembered for ``delay`` of arrivals, longer than a replay can trail its
-    original, so the de-duplication state stays bounded.
+    Every change id seen stays in the state store, on disk with the checkpoint.
+    No watermark drops any: neither landing times nor ``ingested_at`` are sure
+    to move forward, and a watermark on either would lose late changes or let
+    replays through after a stop.
     """
     use_rocksdb_state(spark)
-    changes = file_stream(spark, landing, "order_changes", files_per_batch)
-    unique = (
-        changes.withColumn("_arrived", F.col("_metadata.file_modification_time"))
-        .withWatermark("_arrived", delay)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .drop("_arrived")
-    )
+    unique = file_stream(spark, landing, "order_changes", files_per_batch).dropDuplicates(["change_id"])
     writer = (
         unique.writeStream.outputMode("append").format("parquet")
         .option("path", out).option("checkpointLocation", checkpoint)
