@@ -106,7 +106,9 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
                 ends = tokens.signed(np.array(last_of, np.uint64) ^ np.uint64(1 << 63))
                 yield pa.record_batch([pa.array(np.concatenate((tokens.signed(np.concatenate(kept)), classes))),
                                        pa.array(np.concatenate((np.repeat(classes, times), classes))),
-                                       pa.array(np.concatenate((np.repeat([len(s) for s in sets], times), ends)))], names=["code", "class", "n"])
+                                       pa.array(np.concatenate((np.repeat([len(s) for s in sets], times), ends))),
+                                       pa.array(np.concatenate([np.arange(t, dtype=np.int32) for t in times] + [np.zeros(len(times), np.int32)]))],
+                                      names=["code", "class", "n", "nth"])
     return run
 
 
@@ -166,7 +168,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     frequent = docs.sparkSession.sparkContext.broadcast((last[order], often["rank"].to_numpy(np.uint64)[order]))
 
     code = Window.partitionBy("code")
-    met = cut_lineage(single.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long")
+    met = cut_lineage(single.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long, nth int")
                       .withColumn("low", F.min("class").over(code)).withColumn("high", F.max("class").over(code))
                       .where("low < high or code = class").drop("low", "high"))
     ends = met.where("code = class").select("class", F.col("n").alias("end")).distinct()
@@ -178,26 +180,26 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     hub = F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "class", "n")).over(code)
     met = cut_lineage(met.join(cut_lineage(most.join(ends, "class")), "class").withColumn("hub", hub))
     fits = f"100 * least({{0}}, {{1}}) >= {similar} * greatest({{0}}, {{1}})"
-    sizes = ["any_value(n1)", "any_value(n2)"]
-    equal = f"ceil({similar} * ({' + '.join(sizes)}) / {100 + similar})"
-    enough = f"{equal} - greatest({', '.join(rest.format(n) for n in sizes)})"
-
-    def sharing(pairs: DataFrame, least: str) -> DataFrame:
-        """``left, right`` of the pairs that meet in enough shingles. Repeated rows only make a pair more likely to pass."""
-        return pairs.groupBy("left", "right").agg(F.expr(f"count(*) >= {least}").alias("enough")).where("enough").drop("enough")
-
     pairs = met.where("hub.class != class").where(fits.format("n", "hub.n")).select(
         F.least("hub.class", "class").alias("left"), F.greatest("hub.class", "class").alias("right"), F.col("hub.n").alias("n1"), F.col("n").alias("n2"))
-    pairs = cut_lineage(sharing(pairs, f"least({SHARED}, ceil(least({', '.join(sizes)}) * {similar} / 100))"))
+    pairs = cut_lineage(pairs.groupBy("left", "right").agg(F.count("*").alias("shared"), F.expr("any_value(least(n1, n2))").alias("n"))
+                        .where(f"shared >= least({SHARED}, ceil(n * {similar} / 100))").select("left", "right"))
     links = _linked(pairs, texts, speakers, width, similar)
 
     label = F.coalesce("label", "class")
-    grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", "most", "end", label.alias("label"))
+    grouped = met.drop("hub").join(_groups(links), "class", "left").select("code", "class", "n", "nth", "most", "end", label.alias("label"))
     apart = cut_lineage(grouped.groupBy("code").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("code"))
     grouped = cut_lineage(grouped.join(apart, "code"))
-    others = (grouped.toDF("code", "left", "n1", "most1", "end1", "label1").join(grouped.toDF("code", "right", "n2", "most2", "end2", "label2"), "code")
-              .where("label1 < label2").where(fits.format("n1", "n2")).where(f"{100 + similar} * if(end1 <= end2, most1, most2) >= {similar} * (n1 + n2)"))
-    others = sharing(others, enough).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    # the first shingle that two similar sets share comes early in both; it names the pair, then all shared ones are counted
+    equal = f"ceil({similar} * (n1 + n2) / {100 + similar})"
+    others = (grouped.toDF("code", "left", "n1", "nth1", "most1", "end1", "label1")
+              .join(grouped.toDF("code", "right", "n2", "nth2", "most2", "end2", "label2"), "code")
+              .where("label1 < label2").where(fits.format("n1", "n2")).where(f"{100 + similar} * if(end1 <= end2, most1, most2) >= {similar} * (n1 + n2)")
+              .where(f"nth1 <= n1 - {equal} and nth2 <= n2 - {equal}").select("left", "right", "n1", "n2").distinct())
+    prefixes = cut_lineage(grouped.groupBy("class").agg(F.collect_set("code").alias("codes")))
+    others = (cut_lineage(others).join(prefixes.toDF("left", "codes1"), "left").join(prefixes.toDF("right", "codes2"), "right")
+              .where(f"size(array_intersect(codes1, codes2)) >= {equal} - greatest({rest.format('n1')}, {rest.format('n2')})")
+              .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")))
     others = others.join(pairs, ["left", "right"], "left_anti")
     links = links.union(_linked(others, texts, speakers, width, similar))
 
