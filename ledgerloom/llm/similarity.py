@@ -125,6 +125,17 @@ def _verify(width: int, similar: int) -> Callable:
     return run
 
 
+def _least_frequency(counts: DataFrame, most: int = FREQUENT) -> int:
+    """The lowest ``n`` from which on ``counts`` has at most ``most`` rows, in steps of about a tenth."""
+    step = F.when(F.col("n") < 10, F.col("n")).otherwise(F.floor(8 * F.log2("n")))
+    steps = counts.groupBy(step.alias("step")).agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("rows")).collect()
+    for s in sorted(steps, key=lambda s: -s["low"]):
+        most -= s["rows"]
+        if most < 0:
+            return s["high"] + 1
+    return 0
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, speakers: DataFrame, width: int, similar: int) -> DataFrame:
     """The pairs whose texts are similar enough. Only texts that occur in a pair are moved."""
     pairs = cut_lineage(pairs)
@@ -160,8 +171,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     single = with_results(texts, copies, "left_anti")
 
     counts = cut_lineage(single.mapInArrow(_frequent(width), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    often = counts.where(F.col("n") > total / FREQUENT).toPandas().sort_values(["n", "code"])
+    often = counts.where(F.col("n") >= _least_frequency(counts)).toPandas().sort_values(["n", "code"])
     often["rank"] = np.arange(len(often), dtype=np.uint64)
     last = often["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(last)
