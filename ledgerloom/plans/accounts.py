@@ -27,10 +27,11 @@ from ledgerloom.operators.cleanse import (
     standardized,
 )
 from ledgerloom.operators.dedup import duplicate_groups, latest_per_key
+from ledgerloom.operators.joins import join_per_key
 from ledgerloom.operators.quality import profile_columns, rule_counts
 from ledgerloom.operators.sequence import keyed_positions, keyed_running, keyed_running_sums, with_neighbours
 from ledgerloom.plans.lines import order_net
-from ledgerloom.session import new_run_dir, table
+from ledgerloom.session import cut_lineage, new_run_dir, table
 
 
 def _crm(spark: SparkSession, base: str) -> DataFrame:
@@ -93,8 +94,8 @@ def fill_missing_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
     missing balances from the segment's mean balance.
 
     The per-country and per-segment tables have one row per distinct value of
-    a data column, so no broadcast is forced; adaptive execution broadcasts
-    them at run time when they turn out small.
+    a data column: they are broadcast while they are small, and otherwise a
+    very frequent country or segment is dealt over many tasks.
     """
     d = standardized(crm_unique(crm), code_map, "segment", "segment", "segment_std", SEGMENT_PLACEHOLDERS)
     d = standardized(d, code_map, "country", "country", "country_std")
@@ -108,11 +109,11 @@ def fill_missing_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
         counts.withColumn("_r", F.row_number().over(best)).where("_r = 1")
         .select("country_std", F.col("segment_std").alias("_mode"))
     )
-    filled = d.join(mode, "country_std", "left").withColumn(
+    filled = join_per_key(d, cut_lineage(mode), "country_std", "left").withColumn(
         "segment_filled", F.coalesce("segment_std", "_mode", F.lit(UNKNOWN_SEGMENT)))
     means = filled.groupBy("segment_filled").agg(
         (F.sum("balance_value") / F.count("balance_value")).alias("_mean"))
-    return filled.join(means, "segment_filled", "left").select(
+    return join_per_key(filled, cut_lineage(means), "segment_filled", "left").select(
         "crm_row_id", "segment_filled",
         F.coalesce(F.col("balance_value"), F.round("_mean", 2).cast("decimal(14,2)")).alias("balance_filled"),
         (F.col("segment_std").isNull() | F.col("balance_value").isNull()).alias("was_filled"),

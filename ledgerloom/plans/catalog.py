@@ -2,10 +2,9 @@
 
 Lines meet products on ``sku``. A sku listed under several product ids uses the
 lowest id, so the product side is first reduced to one row per sku. The
-product table grows with the catalog, so no broadcast is forced: adaptive
-execution broadcasts the per-sku side when its measured size is small, and
-otherwise splits the partitions of very frequent skus (shipping fees are a
-tenth of all lines) in the shuffled join.
+product table grows with the catalog: it is broadcast while it is small, and
+otherwise very frequent skus (shipping fees are a tenth of all lines) are dealt
+over many tasks, or lines are added up per sku before the join.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from ledgerloom.functions.keys import account_key
 from ledgerloom.functions.money import safe_ratio
 from ledgerloom.functions.text import code_points
 from ledgerloom.operators.hierarchy import ancestor_pairs, tree_paths, tree_walk
+from ledgerloom.operators.joins import join_per_key
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, LINE_COLUMNS, counted_lines, distinct_lines
 from ledgerloom.session import bounded_broadcast, cut_lineage, new_run_dir, table
 
@@ -45,7 +45,7 @@ sku_cat AS (SELECT s.sku, s.product_id, p.category_id FROM sku_product s JOIN pr
 def price_stats(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Mean, sample deviation and variance of sold prices, and price-quantity correlation."""
     ok = distinct_lines(lines.where((F.col("line_status") == "ok") & F.col("unit_price").isNotNull()))
-    m = ok.join(sku_products(products), "sku").where(F.col("category_id").isNotNull())
+    m = join_per_key(ok, sku_products(products), "sku").where(F.col("category_id").isNotNull())
     g = m.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("unit_price").alias("mean_price"),
@@ -192,11 +192,11 @@ FROM r
 
 def return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Returned quantity as a share of sold quantity per category."""
-    m = distinct_lines(lines).join(sku_products(products), "sku").where(F.col("category_id").isNotNull())
     sold = F.when((F.col("line_status") == "ok") & (F.col("qty") > 0), F.col("qty")).otherwise(0)
     returned = F.when((F.col("line_status") == "returned") & (F.col("qty") < 0), -F.col("qty")).otherwise(0)
-    g = m.groupBy("category_id").agg(
-        F.sum(sold).cast("bigint").alias("sold_qty"), F.sum(returned).cast("bigint").alias("returned_qty"))
+    per_sku = distinct_lines(lines).groupBy("sku").agg(F.sum(sold).alias("sold"), F.sum(returned).alias("returned"))
+    g = per_sku.join(sku_products(products), "sku").where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
+        F.sum("sold").cast("bigint").alias("sold_qty"), F.sum("returned").cast("bigint").alias("returned_qty"))
     return g.select("category_id", "sold_qty", "returned_qty",
                     safe_ratio(F.col("returned_qty"), F.col("sold_qty")).alias("return_rate"))
 
@@ -272,8 +272,7 @@ def enriched_lines(
     cats = bounded_broadcast(categories.select("category_id", "category_name"))
     st = bounded_broadcast(stores.select("store_id", "store_code", "region_name"))
     return (
-        lines.join(o, "order_id")
-        .join(sku_products(products), "sku")
+        join_per_key(lines.join(o, "order_id"), sku_products(products), "sku")
         .join(st, "store_id")
         .join(cats, "category_id", "left")
         .select("order_id", "line_no", "sku", "product_id", "category_name", "store_code",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import join_per_key
 from ledgerloom.operators.quality import rule_counts
 from ledgerloom.operators.sequence import keyed_positions, with_neighbours
 from ledgerloom.operators.upsert import apply_changes, reconcile, state_as_of
@@ -123,11 +124,9 @@ def order_rule_counts(orders: DataFrame, lines: DataFrame, stores: DataFrame, pr
         ("order_ts_plausible", F.lit(True), F.col("order_ts") < F.lit(MIN_PLAUSIBLE_ORDER_TS)),
     ])
     ids = orders.select(F.col("order_id").alias("_oid")).distinct()
-    skus = products.select(F.col("sku").alias("_sku")).distinct()
-    lj = (
-        lines.join(ids, F.col("order_id") == F.col("_oid"), "left")
-        .join(skus, F.col("sku") == F.col("_sku"), "left")
-    )
+    skus = products.select("sku", F.col("sku").alias("_sku")).distinct()
+    lj = join_per_key(lines.select("order_id", "line_no", "sku", "unit_price").join(ids, F.col("order_id") == F.col("_oid"), "left"),
+                      skus, "sku", "left")
     line_rules = rule_counts(lj, [
         ("line_has_order", F.lit(True), F.col("_oid").isNull()),
         ("line_price_present", F.lit(True), F.col("unit_price").isNull()),

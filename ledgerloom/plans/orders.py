@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import calendar_date, micros_between, month_start, months_between_starts
 from ledgerloom.functions.keys import account_key, coupon_key
+from ledgerloom.operators.joins import join_per_key
 from ledgerloom.operators.ranking import (
     interpolated_quantiles,
     ntile_of_position,
@@ -287,14 +288,13 @@ def above_account_average(orders: DataFrame) -> DataFrame:
     """Orders whose total exceeds their account's average order total.
 
     The correlated ``avg`` is computed once per account with a partial
-    aggregation and joined back, which adaptive execution splits when one
-    account is very large.
+    aggregation and joined back; the orders of a very large account are dealt
+    over many tasks.
     """
     o = _keyed(orders).where(F.col("total_amount").isNotNull())
     avg = o.groupBy("account_key").agg(F.avg("total_amount").alias("account_avg"))
     return (
-        o.select("order_id", "account_key", "total_amount")
-        .join(avg, "account_key")
+        join_per_key(o.select("order_id", "account_key", "total_amount"), cut_lineage(avg), "account_key")
         .where(F.col("total_amount") > F.col("account_avg"))
         .select("order_id", "account_key", "total_amount", "account_avg")
     )

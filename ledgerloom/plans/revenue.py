@@ -365,10 +365,11 @@ def segment_revenue(lines: DataFrame, orders: DataFrame, crm: DataFrame, code_ma
     CRM revision; guest orders form ``GUEST``, accounts absent from the CRM
     ``UNKNOWN``, and CRM accounts without a segment ``UNSPECIFIED``. The
     account table has one row per account and grows with the customer base,
-    so no broadcast is forced; adaptive execution picks a broadcast when it
-    is small and otherwise splits a very busy account in the shuffled join.
+    so it is broadcast only while it is small; otherwise guest orders and
+    those of a very busy account are dealt over many tasks.
     """
     from ledgerloom.operators.cleanse import standardized
+    from ledgerloom.operators.joins import join_per_key
     from ledgerloom.plans.accounts import latest_revisions
 
     seg = standardized(latest_revisions(crm).select("account_key", "segment"), code_map,
@@ -382,7 +383,7 @@ def segment_revenue(lines: DataFrame, orders: DataFrame, crm: DataFrame, code_ma
         .otherwise(F.col("crm_segment"))
     )
     return (
-        per_order.join(seg, "account_key", "left")
+        join_per_key(per_order, cut_lineage(seg), "account_key", "left")
         .groupBy(month_start("order_ts").alias("order_month"), segment.alias("segment"))
         .agg(F.count(F.lit(1)).alias("n_orders"), F.count_distinct("account_key").alias("n_accounts"),
              F.sum("net").alias("revenue"))

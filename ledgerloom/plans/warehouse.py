@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, LINE_COLUMNS, counted_lines, order_net
-from ledgerloom.session import new_run_dir, table
+from ledgerloom.session import cut_lineage, new_run_dir, table
 
 ORDER_MONTH = "order_month"
 
@@ -125,11 +125,11 @@ class MonthlySummary:
     def refresh(self, lines: DataFrame, orders: DataFrame, months) -> None:
         """Recompute the given months; a month with no rows left loses its partition.
 
-        Each month is a static-partition overwrite, which replaces the month's
+        The months are computed together, once. Each month is a static-partition overwrite, which replaces the month's
         folder with exactly the recomputed rows, none included.
         """
         period = orders.where(month_range_filter("order_ts", tuple(months)))
-        fresh = monthly_store_summary(lines, period)
+        fresh = cut_lineage(monthly_store_summary(lines, period))
         view = f"{self.name}_fresh"
         fresh.createOrReplaceTempView(view)
         for m in months:
@@ -223,8 +223,8 @@ N_BUCKETS = 64
 
 
 def save_bucketed(df: DataFrame, name: str, path: str, key: str, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Save ``df`` as a catalog table bucketed and sorted on ``key`` at ``path``."""
-    df.write.mode("overwrite").option("path", path).bucketBy(n_buckets, key).sortBy(key).saveAsTable(name)
+    """Save ``df`` as a catalog table bucketed and sorted on ``key`` at ``path``, with one file for each bucket."""
+    df.repartition(n_buckets, key).write.mode("overwrite").option("path", path).bucketBy(n_buckets, key).sortBy(key).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
