@@ -108,6 +108,18 @@ def candidates(spark: SparkSession, texts: DataFrame, rules: tuple[Rule, ...]) -
     return met.groupBy(*KEY).agg(F.collect_set("kind").alias("kinds"))
 
 
+def _searchable(rule: Rule) -> str:
+    """A pattern that each text with a long enough match has.
+
+    Only where the whole pattern is one repeated character does the least length tell how often it must occur.
+    """
+    (kind, value), *more = pattern_parser.parse(rule.pattern)
+    repeated = not more and not rule.group and str(kind) == "MAX_REPEAT" and rule.pattern[-1] == "+"
+    if repeated and [str(part[0]) in ("IN", "LITERAL") for part in value[2]] == [True]:
+        return f"{rule.pattern[:-1]}{{{rule.least}}}"
+    return rule.pattern
+
+
 def _matches(rule: Rule) -> Column:
     """Each match with the text before it; the last entry has no match."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
@@ -130,7 +142,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     else:
         listed = with_results(texts, cut_lineage(kinds))
     searched = {r.kind: F.coalesce(F.array_contains("kinds", r.kind), F.lit(False)) if trigram_query(r.pattern)
-                else F.col("text").rlike(f"{r.pattern[:-1]}{{{r.least}}}" if r.pattern[-1] == "+" and not r.group else r.pattern) for r in rules}
+                else F.col("text").rlike(_searchable(r)) for r in rules}
     found = F.array_compact(F.array(*(F.when(searched[r.kind], F.struct(F.lit(n).alias("nth"), F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"),
                                                                         _matches(r).alias("matches"))) for n, r in enumerate(rules))))
     each = (listed.select(*KEY, F.explode(found).alias("f")).select(*KEY, "f.*").dropDuplicates([*KEY, "nth"])

@@ -156,13 +156,15 @@ def test_license_phrases_and_damaged_notices(spark, docs, rows):
 
 def test_secrets_match_the_patterns_alone(spark, docs, rows, nothing):
     texts = ['é password = "abcdefgh1" token=short secret: longenough99', "token=secret: notmatched123", "AKIA" + "A1" * 8 + " AKIA123", "0af" * 12,
-             "API_KEY:abcdefgh" * 2, "apikey='k.l+m/n=o' PassWd=12345678", "", None, "ghp_" + "a1B2" * 10]
+             "API_KEY:abcdefgh" * 2, "apikey='k.l+m/n=o' PassWd=12345678", "", None, "ghp_" + "a1B2" * 10,
+             "made up: ghp_" + "a1B2" * 9, "made up: ghp_" + "a1B2" * 8 + "a1B"]
     found = {r.doc_id: [(s.start, s.nth, s.kind, s.end) for s in r.spans]
              for r in credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     for doc_id, text in enumerate(texts):
         expected = sorted((m.start(), nth, rule.kind, m.end()) for nth, rule in enumerate(credentials.RULES)
                           for m in re.finditer(rule.pattern, text or "") if len(m[rule.group]) >= rule.least)
         assert found.get(doc_id, []) == expected
+    assert [len(found.get(doc_id, [])) for doc_id in (8, 9, 10)] == [1, 1, 0]
     assert credentials.trigram_query(credentials.RULES[1].pattern) == [[{"aki", "kia"}]]
     assert credentials.trigram_query(credentials.RULES[2].pattern) == []
     assert credentials.without_secrets(docs).count() == len(rows) and credentials.find_secrets(nothing).count() == 0
