@@ -1,35 +1,35 @@
 """Score texts with a backoff n-gram model laid out as a weighted automaton.
 
-A state is the end of the text read so far: nothing, a frequent word or a
-frequent pair of words. A state has an arc for each frequent word after it,
-weighted with the discounted log-probability. A token without an arc takes the
-failure arc to the state with one word less, whose weight is the probability
-left over there; the empty state knows every word by its smoothed frequency.
-One pass over a text adds these weights.
-
-An n-gram is frequent if it makes up a fixed share of all tokens, so the arcs
-have a fixed largest number whatever the corpus size, and every task can hold
-them. The frequencies of rare words, which grow with the corpus, are joined.
+A state is the end of the text read so far: nothing, a word or a pair of words.
+A state has an arc for each word seen after it, weighted with the discounted
+log-probability. A token without an arc takes the failure arc to the state with
+one word less, whose weight is the probability left over there; the empty state
+knows every word by its smoothed frequency.
+
+Failure weights are taken on entering a state, and each arc gives back what it
+saves. A text's score is then the sum of one weight for each word, pair and
+triple in it, in any order. All n-grams are kept, whatever their count, in a
+table that grows with the corpus and is joined to the texts by hash. Every task
+also holds the weights of the most frequent ones, which would be hot keys.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tokens
 from ledgerloom.llm.rows import KEY, keyed_texts
-from ledgerloom.session import cut_lineage
+from ledgerloom.session import new_run_dir
 
-#: Tokens and n-grams above this share of all tokens are held by every task (at most its inverse).
+#: The weights of n-grams above this share of all tokens are held by every task; the others are joined.
 FREQUENT = 1e-6
-#: Words above this share of all tokens can be part of an n-gram (at most its inverse, and under 65,536).
-LINKED = 3e-5
 #: Added to each word's count.
 ADDED = 0.1
 #: Taken from the count of each longer n-gram.
@@ -37,23 +37,7 @@ DISCOUNT = 0.5
 
 #: The token after the last word.
 END = np.uint64(0x5851F42D4C957F2D)
-_BITS = np.uint64(16)
-
-
-class Automaton(NamedTuple):
-    """Words by code; arcs by state and word; failure arcs by state. State 0 is the empty one, then words, then pairs."""
-
-    word: np.ndarray
-    log_word: np.ndarray
-    linked: np.ndarray
-    pair: np.ndarray
-    arc: np.ndarray
-    log_arc: np.ndarray
-    log_fail: np.ndarray
-
-    @property
-    def n_linked(self) -> int:
-        return int(self.linked.max(initial=0))
+_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,148 +72,120 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _counted(code)
 
 
-def _histories(word: np.ndarray, linked: np.ndarray, code: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of each token and of the two before it; 0 for words that no n-gram holds and before the text."""
-    at, there = _find(word, code)
-    here = np.where(there, linked[at], 0).astype(np.uint64) if len(linked) else np.zeros(len(code), np.uint64)
-    before = np.zeros(len(code), np.uint64)
-    before[1:] = np.where(text[1:] == text[:-1], here[:-1], 0)
-    earlier = np.zeros(len(code), np.uint64)
-    earlier[2:] = np.where(text[2:] == text[:-2], here[:-2], 0)
-    return here, before, earlier
+def _extended(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The code of an n-gram: its history's code mixed with that of its last word."""
+    code = history * _MIX[0] + word
+    code = (code ^ (code >> np.uint64(32))) * _MIX[1]
+    return code ^ (code >> np.uint64(29))
 
 
-def _count_ngrams(shared: object) -> Callable:
-    """Pairs and triples of linked words, as one number each of 16 bits a word."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, linked = shared.value
-        for batch in batches:
-            for _, _, code, text in _chunks(batch["text"]):
-                here, before, earlier = _histories(word, linked, code, text)
-                pair = ((before << _BITS) | here)[(before > 0) & (here > 0)]
-                triple = ((earlier << (_BITS + _BITS)) | (before << _BITS) | here)[(earlier > 0) & (before > 0) & (here > 0)]
-                yield _counted(np.concatenate((pair, triple)))
-    return run
+def _ngrams(code: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all pairs and of all triples within the texts, and where each starts."""
+    pair = _extended(code[:-1], code[1:])
+    triple = _extended(pair[:-1], code[2:])
+    at_pair, at_triple = np.flatnonzero(text[1:] == text[:-1]), np.flatnonzero(text[2:] == text[:-2])
+    return pair, triple, at_pair, at_triple
 
 
-def build_automaton(word: np.ndarray, count: np.ndarray, linked: np.ndarray, total: float, smoothed: float,
-                    ngram: np.ndarray, times: np.ndarray) -> Automaton:
-    """Turn counts into arcs. ``word`` and ``ngram`` are sorted; ``smoothed`` is the sum of all smoothed word counts."""
-    p_word = (count + ADDED) / smoothed
-    n = int(linked.max(initial=0))
-    of_linked, count_linked = np.zeros(n + 1), np.zeros(n + 1)
-    of_linked[linked[linked > 0]], count_linked[linked[linked > 0]] = p_word[linked > 0], count[linked > 0]
-    low = np.uint64((1 << 16) - 1)
-
-    is_pair = ngram < np.uint64(1 << 32)
-    pair, n_pair = ngram[is_pair], times[is_pair]
-    triple, n_triple = ngram[~is_pair], times[~is_pair]
-    at, known = _find(pair, triple >> _BITS)
-    triple, n_triple, at = triple[known], n_triple[known], at[known]
-
-    def leave(state: np.ndarray, states: int, p: np.ndarray, p_lower: np.ndarray) -> np.ndarray:
-        """What a state without an arc for a word multiplies the shorter state's probability with."""
-        left = 1 - np.bincount(state, p, states)
-        return left / np.maximum(1 - np.bincount(state, p_lower, states), 1e-12)
-
-    from_word, to = (pair >> _BITS).astype(np.int64), (pair & low).astype(np.int64)
-    p_pair = (n_pair - DISCOUNT) / count_linked[from_word]
-    fail_word = leave(from_word, n + 1, p_pair, of_linked[to])
-    middle, last = ((triple >> _BITS) & low).astype(np.int64), (triple & low).astype(np.int64)
-    shorter, listed = _find(pair, triple & np.uint64((1 << 32) - 1))
-    p_shorter = np.where(listed, p_pair[shorter] if len(pair) else 0, fail_word[middle] * of_linked[last])
-    p_triple = (n_triple - DISCOUNT) / n_pair[at]
-    fail_pair = leave(at, len(pair), p_triple, p_shorter)
-
-    arc = np.concatenate((pair, ((at + n + 1).astype(np.uint64) << _BITS) | last.astype(np.uint64)))
-    order = np.argsort(arc)
-    return Automaton(word, np.log10(p_word), linked, pair, arc[order], np.log10(np.concatenate((p_pair, p_triple)))[order],
-                     np.log10(np.concatenate((fail_word, fail_pair))))
-
-
-def walk(model: Automaton, code: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pass over all tokens of some texts.
-
-    Returns each token's log-probability without what the empty state adds for rare words, its log-probability by
-    frequency alone (0 for rare words), and whether it is a frequent word. The state before a token depends on the
-    two words before it only, so all tokens advance together.
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs and triples with the codes of their history (all but the last word) and of what is left without the first."""
+    for batch in batches:
+        for _, _, code, text in _chunks(batch["text"]):
+            pair, triple, at_pair, at_triple = _ngrams(code, text)
+            for words, keys, history, lower in ((2, pair[at_pair], code[at_pair], code[at_pair + 1]),
+                                                (3, triple[at_triple], pair[at_triple], pair[at_triple + 1])):
+                key, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.record_batch([pa.array(np.full(len(key), words, np.int32)), *(pa.array(tokens.signed(x)) for x in (key, history[first], lower[first])),
+                                       pa.array(n)], names=["words", "code", "history", "lower", "n"])
+
+
+def _arcs(ngrams: DataFrame, shorter: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Weights of the arcs and of the failure arcs of all states of one length: ``code, n, p, weight`` each.
+
+    ``shorter`` has the probability ``p`` of each n-gram without its first word.
     """
-    at, there = _find(model.word, code)
-    log_word = np.where(there, model.log_word[at], 0.0) if len(model.word) else np.zeros(len(code))
-    here, before, earlier = _histories(model.word, model.linked, code, text)
-    pair, is_state = _find(model.pair, (earlier << _BITS) | before)
-    state = np.where(is_state & (earlier > 0), pair + model.n_linked + 1, before.astype(np.int64))
-    weight = np.zeros(len(code))
-    for _ in range(2):
-        moving = np.flatnonzero(state > 0)
-        arc, found = _find(model.arc, (state[moving].astype(np.uint64) << _BITS) | here[moving])
-        found &= here[moving] > 0
-        weight[moving[found]] += model.log_arc[arc[found]]
-        failed = moving[~found]
-        weight[failed] += model.log_fail[state[failed]]
-        state[moving[found]] = -1
-        state[failed] = np.where(state[failed] > model.n_linked, before[failed].astype(np.int64), 0)
-    return weight + np.where(state == 0, log_word, 0.0), log_word, there
+    rows = ngrams.join(shorter.select(F.col("code").alias("lower"), F.col("p").alias("p_lower")), "lower")
+    # discounts leave DISCOUNT for each arc, to be shared by the words without one
+    left = F.count("*") * DISCOUNT / F.sum("n") / F.greatest(1 - F.sum("p_lower"), F.lit(1e-12))
+    states = stored(rows.groupBy("history").agg(F.sum("n").alias("times"), F.log10(left).alias("fail")))
+    p = (F.col("n") - DISCOUNT) / F.col("times")
+    arcs = stored(rows.join(states, "history").select("code", "n", p.alias("p"), (F.log10(p / F.col("p_lower")) - F.col("fail")).alias("weight")))
+    return arcs, states.select(F.col("history").alias("code"), F.col("times").alias("n"), F.lit(None).cast("double").alias("p"), F.col("fail").alias("weight"))
 
 
 def _score(shared: object) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        known, base, weight, is_word = shared.value
         for batch in batches:
             for a, b, code, text in _chunks(batch["text"], tokens.CHUNK // 2):
-                weight, log_word, there = walk(model, code, text)
                 n = b - a
-                rare = code[~there]
+                pair, triple, at_pair, at_triple = _ngrams(code, text)
+                keys = np.concatenate((code, pair[at_pair], triple[at_triple]))
+                of = np.concatenate((text, text[at_pair], text[at_triple]))
+                at, there = _find(known, keys)
+                found, within = at[there], of[there]
+                order = np.argsort(of[~there], kind="stable")
                 yield pa.record_batch([
                     batch["doc_id"][a:b], batch["text_hash"][a:b], pa.array(np.bincount(text, minlength=n), pa.int64()),
-                    pa.array(np.bincount(text, there, n).astype(np.int64)), pa.array(np.bincount(text, log_word, n)),
-                    pa.array(np.bincount(text, weight, n)),
-                    tokens.list_column(tokens.signed(rare), np.searchsorted(text[~there], np.arange(n + 1)), pa.int64()),
-                ], names=[*KEY, "n_tokens", "n_known", "base", "walked", "rare"])
+                    *(pa.array(np.bincount(within, x[found], n), pa.float64()) for x in (is_word, base, weight)),
+                    tokens.list_column(tokens.signed(keys[~there][order]), np.searchsorted(of[~there][order], np.arange(n + 1)), pa.int64()),
+                ], names=[*KEY, "n_tokens", "n_known", "base", "weight", "rare"])
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent: float = FREQUENT, linked: float = LINKED) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, frequent: float = FREQUENT) -> DataFrame:
     """Log-probability of each whole text under a model of the ``training`` texts.
 
     Tokens are runs of anything but white space, A-Z folded, and one end per text. Returns a row for each row of
     ``docs``: ``doc_id, text_hash, n_tokens, n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (by smoothed word frequency alone) and ``score`` (by the automaton), both log10. An empty or
-    null text is just its end. Without training texts all tokens are unknown.
+    null text is just its end. Without training texts all tokens are unknown. ``frequent`` doesn't change the results.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
+    folder, number = new_run_dir(spark, "likelihood"), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
     learned = keyed_texts(training)
-    counts = cut_lineage(learned.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+    counts = stored(learned.mapInArrow(_count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     smoothed = total + ADDED * (distinct + 1)
+    ngrams = stored(learned.mapInArrow(_count_ngrams, "words int, code long, history long, lower long, n long").groupBy("code")
+                    .agg(*(F.min(c).alias(c) for c in ("words", "history", "lower")), F.sum("n").alias("n")))
+
+    words = counts.select("code", "n", ((F.col("n") + ADDED) / smoothed).alias("p"), F.lit(0.0).alias("weight"))
+    pairs, after_word = _arcs(ngrams.where("words = 2").drop("words"), words, stored)
+    triples, after_pair = _arcs(ngrams.where("words = 3").drop("words"), pairs, stored)
+    # an n-gram that is also a state has two rows, which add up
+    nothing = F.lit(None).cast("double")
+    weights = words.select("code", "n", F.log10("p").alias("base"), "weight")
+    for part in (after_word, pairs, after_pair, triples):
+        weights = weights.unionAll(part.select("code", "n", nothing.alias("base"), "weight"))
+
+    often = weights.where(F.col("n") > total * frequent).groupBy("code").agg(
+        F.coalesce(F.sum("base"), F.lit(0.0)).alias("base"), F.sum("weight").alias("weight"), F.count("base").alias("is_word")).toPandas()
+    code = often["code"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(code)
+    shared = spark.sparkContext.broadcast((code[order], *(often[c].to_numpy(np.float64)[order] for c in ("base", "weight", "is_word"))))
+    walked = keyed_texts(docs).mapInArrow(_score(shared), "doc_id long, text_hash long, n_tokens long, n_known double, base double, weight double, rare array<long>")
+
+    # each text's own figures travel under its hash, its rare n-grams under their codes
+    own = F.struct("n_tokens", "n_known", "base", "weight")
+    rows = walked.select(*KEY, own.alias("figures"), F.posexplode(F.concat(F.array("text_hash"), "rare")).alias("nth", "code"))
+    rows = rows.select(*KEY, "code", F.when(F.col("nth") == 0, F.col("figures")).alias("own"))
+    rare = weights.where(F.col("n") <= total * frequent)
+
+    def both(name: str) -> Column:
+        return F.coalesce(F.sum(f"own.{name}"), F.lit(0.0)) + F.coalesce(F.sum(name), F.lit(0.0))
 
-    words = counts.where(F.col("n") > total * frequent).toPandas()
-    word = words["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    word, count = word[order], words["n"].to_numpy(np.float64)[order]
-    numbered = np.zeros(len(word), np.int64)
-    often = np.flatnonzero(count > total * linked)
-    often = often[np.argsort(-count[often], kind="stable")][: (1 << 16) - 1]
-    numbered[np.sort(often)] = np.arange(1, len(often) + 1)
-    ngrams = (learned.mapInArrow(_count_ngrams(context.broadcast((word, numbered))), "code long, n long")
-              .groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") > total * frequent).toPandas().sort_values("code"))
-    model = build_automaton(word, count, numbered, total, smoothed, ngrams["code"].to_numpy(np.int64).view(np.uint64),
-                            ngrams["n"].to_numpy(np.float64))
-
-    walked = keyed_texts(docs).mapInArrow(_score(context.broadcast(model)), "doc_id long, text_hash long, n_tokens long, n_known long, "
-                                          "base double, walked double, rare array<long>")
-    # each text's own figures travel under its hash, its rare words under their codes
-    own = ["n_tokens", "n_known", "base", "walked"]
-    rows = walked.select(*KEY, *own, F.posexplode(F.concat(F.array("text_hash"), "rare")).alias("nth", "code"))
-    rows = rows.select(*KEY, "code", (F.col("nth") == 0).alias("own"), *(F.when(F.col("nth") == 0, F.col(c)).alias(c) for c in own))
-    rare = counts.where(F.col("n") <= total * frequent).withColumnRenamed("n", "times")
-    times = F.when(~F.col("own"), F.coalesce("times", F.lit(0)))
     summed = (rows.join(rare, "code", "left").groupBy(*KEY)
-              .agg(F.count_if("own").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-                   (F.sum("n_known") + F.count_if(times > 0)).alias("n_known"), F.sum("base").alias("base"), F.sum("walked").alias("walked"),
-                   F.coalesce(F.sum(F.log10((times + ADDED) / smoothed)), F.lit(0.0)).alias("rare")))
-    each = summed.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return each.select(*KEY, *((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
-                       F.lit(total).cast("long").alias("train_tokens"),
-                       ((F.col("base") + F.col("rare")) / F.col("copies")).alias("base_score"),
-                       ((F.col("walked") + F.col("rare")) / F.col("copies")).alias("score"))
+              .agg(F.count("own").alias("copies"), F.sum("own.n_tokens").alias("n_tokens"), (F.sum("own.n_known") + F.count("base")).alias("n_known"),
+                   both("base").alias("base"), both("weight").alias("weight")))
+    base = F.col("base") + (F.col("n_tokens") - F.col("n_known")) * math.log10(ADDED / smoothed)
+    each = summed.withColumn("base", base).select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return each.select(*KEY, *(F.round(F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
+                       F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("copies")).alias("base_score"),
+                       ((F.col("base") + F.col("weight")) / F.col("copies")).alias("score"))

@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat, credentials, decontaminate, language, licenses, likelihood, mixing, quality, repeats, similarity
+from ledgerloom.llm import chat, credentials, decontaminate, language, licenses, likelihood, mixing, quality, queries, repeats, similarity
 
 UNSPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -122,8 +122,8 @@ def test_benchmark_passages_match_every_window(spark, docs, rows, nothing):
 def test_likelihood_matches_counts_and_is_a_distribution(docs, rows, nothing):
     counts = Counter(w for _, text, *_ in rows for w in [*UNSPACED.findall(fold(text)), None])
     total, smoothed = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for limits in ((1e-3, 1e-2), (1e-6, 3e-5)):
-        found = likelihood.score_texts(docs, docs, *limits).collect()
+    for frequent in (1e-3, 1e-6):
+        found = likelihood.score_texts(docs, docs, frequent).collect()
         expected = Counter()
         for doc_id, text, *_ in rows:
             words = [*UNSPACED.findall(fold(text)), None]
@@ -134,6 +134,36 @@ def test_likelihood_matches_counts_and_is_a_distribution(docs, rows, nothing):
     assert likelihood.score_texts(docs, nothing).count() == len(rows)
 
 
+def test_likelihood_keeps_every_ngram(docs, rows):
+    """Against a plain backoff model of all pairs and triples, half of the texts unseen."""
+    texts = {i: [*UNSPACED.findall(fold(r[1])), None] for i, r in enumerate(rows)}
+    seen = [texts[i] for i, r in enumerate(rows) if r[0] is not None and r[0] % 2]
+    times = [Counter(g for words in seen for g in runs(words, n)) for n in (1, 2, 3)]
+    smoothed = sum(times[0].values()) + 0.1 * (len(times[0]) + 1)
+    after: dict = {}
+    for gram in [*times[1], *times[2]]:
+        after.setdefault(gram[:-1], []).append(gram)
+    fails: dict = {}
+
+    def p(gram):
+        if len(gram) == 1:
+            return (times[0][gram] + 0.1) / smoothed
+        state = gram[:-1]
+        if gram in times[len(gram) - 1]:
+            return (times[len(gram) - 1][gram] - 0.5) / times[len(state) - 1][state]
+        if state not in after:
+            return p(gram[1:])
+        if state not in fails:
+            fails[state] = (1 - sum(map(p, after[state]))) / (1 - sum(p(g[1:]) for g in after[state]))
+        return fails[state] * p(gram[1:])
+
+    expected = sorted((rows[i][0] or -1, round(sum(math.log10(p(tuple(words[max(0, at - 2) : at + 1]))) for at in range(len(words))), 4)) for i, words in texts.items())
+    for frequent in (1e-2, 1e-6):
+        found = sorted((r.doc_id or -1, r.score) for r in likelihood.score_texts(docs, docs.where("doc_id % 2 = 1"), frequent).collect())
+        assert [d for d, _ in found] == [d for d, _ in expected]
+        assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=1e-3)
+
+
 def test_languages_are_told_apart(spark, sf, docs, nothing):
     table = spark.read.parquet(f"{sf}/documents.parquet")
     held = F.col("doc_id") % 3 == 0
