@@ -4,8 +4,9 @@ Every run of ``GRAM`` words of a document is joined by its hash to the places
 where the notices have the same words. Each match votes for the diagonal,
 document position less notice position, on which the notice would start. A
 diagonal with all votes is a literal copy. Other diagonals are merged with
-their neighbours, which mends words left out or added, and count if the words
-matched cover enough of the notice.
+their neighbours, which mends words left out or added. Such a place counts if
+enough of the notice's words stand there in their order, which is verified on
+the text itself.
 
 Words are runs of digits, letters a-z (A-Z folded) and non-ASCII characters.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.rows import KEY, keyed_texts, with_results
@@ -52,11 +53,25 @@ def _words():
     return F.array_remove(F.split(F.lower("text"), NOT_WORD), "")
 
 
+def _notice_words(text: str) -> list[str]:
+    return [w for w in re.split(NOT_WORD, text.lower()) if w]
+
+
+def _in_order(words: Column, notice: Column) -> Column:
+    """Length of the longest common subsequence of two arrays of words."""
+    def longer(row: Column, word: Column) -> Column:
+        # entry i of a row: the most words in common with the first i words of the notice
+        ends = F.transform(notice, lambda w, i: F.greatest(F.get(row, i + 1), F.get(row, i) + (w == word).cast("int")))
+        return F.element_at(F.transform(F.array(ends), lambda e: F.transform(row, lambda _, i: F.coalesce(F.array_max(F.slice(e, 1, i)), F.lit(0)))), 1)
+
+    return F.array_max(F.aggregate(words, F.array_repeat(F.lit(0), F.size(notice) + 1), longer))
+
+
 def _marks(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     """Every run of words of every notice, with its place."""
     rows = []
     for number, (label, text) in enumerate(notices):
-        words = [w for w in re.split(NOT_WORD, text.lower()) if w]
+        words = _notice_words(text)
         rows += [(number, label, len(words), at, words[at : at + GRAM]) for at in range(len(words) - GRAM + 1)]
     return spark.createDataFrame(rows, "notice int, label string, size int, mark int, gram array<string>").withColumn("code", F.xxhash64("gram"))
 
@@ -66,8 +81,8 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = PHRA
 
     ``notices`` are pairs of a label and a text of at least three words. Returns a row for each row of ``docs``:
     ``doc_id, text_hash, n_words`` and ``places`` (null: none), an array of ``start, end`` (words from 0, end
-    exclusive), ``notice`` (its number), ``label`` and ``cover``, the share of the notice that was found; 1 means a
-    literal copy. Null and empty texts have no words and no places.
+    exclusive), ``notice`` (its number), ``label``, ``cover``, the share of the notice's words found there in order, and
+    ``whole``, whether it is a literal copy. Null and empty texts have no words and no places.
     """
     texts = keyed_texts(docs)
     words = texts.select(*KEY, _words().alias("words"))
@@ -89,7 +104,15 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = PHRA
                    (F.max(F.col("diagonal") + F.array_max("marks")) + GRAM).alias("end"),
                    F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("marks", lambda m: F.sequence(m, m + GRAM - 1)))))
-    places = (merged.withColumn("cover", covered / F.col("size")).where(F.col("cover") >= COVER).groupBy(*KEY)
-              .agg(F.sort_array(F.collect_list(F.struct("start", "end", "notice", "label", "cover"))).alias("places")))
+    merged = cut_lineage(merged.withColumn("cover", covered / F.col("size")).where(F.col("cover") >= COVER).drop("marks", "part"))
+
+    # read what stands at the merged places
+    known = F.array(*(F.split(F.lit(" ".join(_notice_words(text))), " ") for _, text in notices))
+    partial = with_results(texts, merged.where(~F.col("whole")), "inner")
+    partial = partial.withColumn("there", F.slice(_words(), F.col("start") + 1, F.col("end") - F.col("start")))
+    ordered = _in_order(F.col("there"), F.get(known, F.col("notice"))) / F.col("size")
+    partial = partial.withColumn("cover", F.least("cover", ordered)).where(F.col("cover") >= COVER).select(merged.columns)
+    places = (merged.where("whole").unionByName(partial).groupBy(*KEY)
+              .agg(F.sort_array(F.collect_set(F.struct("start", "end", "notice", "label", "cover", "whole"))).alias("places")))
     counted = texts.select(*KEY, F.size(F.array_remove(F.split("text", NOT_WORD), "")).cast("long").alias("n_words"))
     return with_results(counted, cut_lineage(places))

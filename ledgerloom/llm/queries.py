@@ -23,7 +23,7 @@ def _share(parts: int) -> Column:
 def license_report(spark: SparkSession, base: str) -> DataFrame:
     """License notices: where the known phrases stand, and the labels of all notices found."""
     found = licenses.license_notices(table(spark, base, "documents"))
-    phrase = F.filter("places", lambda p: (p["notice"] < len(licenses.PHRASES)) & (p["cover"] == 1))
+    phrase = F.filter("places", lambda p: (p["notice"] < len(licenses.PHRASES)) & p["whole"])
     rows = found.withColumn("base", F.coalesce(phrase, F.slice("places", 1, 0)))
 
     def labels(places: str) -> Column:

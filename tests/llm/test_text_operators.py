@@ -184,6 +184,18 @@ def test_license_phrases_and_damaged_notices(spark, docs, rows):
     assert licenses.license_notices(docs).count() == len(rows)
 
 
+def test_only_literal_license_phrases_are_whole(spark, tmp_path):
+    gpl = "licensed under the terms of the GNU General Public License, version 3"
+    texts = ["under the MIT (the MIT License)", "x under the MIT License", gpl, "to deal in the software"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.license_report(spark, str(tmp_path)).collect()}
+    assert [(found[i].n_base, found[i].first_word, found[i].base_labels) for i in range(4)] == [(0, None, ""), (1, 1, "mit"), (0, None, ""), (0, None, "")]
+    assert found[2].labels == "gpl-3" and found[3].labels == ""
+    common = licenses._in_order(F.split(F.lit("c a b x c a"), " "), F.split(F.lit("a b c d a"), " "))
+    assert spark.range(1).select(common.alias("n")).first().n == 4
+
+
 def test_secrets_match_the_patterns_alone(spark, docs, rows, nothing):
     texts = ['é password = "abcdefgh1" token=short secret: longenough99', "token=secret: notmatched123", "AKIA" + "A1" * 8 + " AKIA123", "0af" * 12,
              "API_KEY:abcdefgh" * 2, "apikey='k.l+m/n=o' PassWd=12345678", "", None, "ghp_" + "a1B2" * 10,
