@@ -15,8 +15,7 @@ from ledgerloom.session import bounded_broadcast, cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
-#: A line is boilerplate on more than this share of a host's different texts, and on more than ``FEWEST``.
-SHARE = 0.01
+#: A line is boilerplate on more than this many different texts of a host, whatever else the host has.
 FEWEST = 10
 #: A document is depleted when boilerplate holds more than this share of its words.
 DEPLETED = 0.5
@@ -69,28 +68,25 @@ def text_figures(docs: DataFrame) -> DataFrame:
     return rows.select(*KEY, "text", *(c.cast("long").alias(n) for n, c in figures.items()))
 
 
-def boilerplate(docs: DataFrame, host: str, share: float = SHARE, fewest: int = FEWEST) -> DataFrame:
+def boilerplate(docs: DataFrame, host: str, fewest: int = FEWEST) -> DataFrame:
     """``doc_id, text_hash, common``: the hashes of each text's lines that too many texts of its host have."""
     rows = docs.select(F.col(host).alias("host"), "doc_id", "text")
     rows = rows.select("host", *(c for c in (F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))),
                        F.explode(F.array_compact(F.array_distinct(_lines(F.coalesce("text", F.lit("")))))).alias("line"))
-    texts = docs.select(F.col(host).alias("of"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")).groupBy("of").agg(F.count_distinct("text_hash").alias("n_texts"))
-    often = rows.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n")).where(F.col("n") > fewest)
-    limits = cut_lineage(texts)
-    often = cut_lineage(often.join(bounded_broadcast(limits), F.col("host").eqNullSafe(F.col("of")))
-                        .where(F.col("n") > F.col("n_texts") * share).select(F.col("host").alias("on"), F.col("line").alias("common_line")))
+    often = cut_lineage(rows.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n")).where(F.col("n") > fewest)
+                        .select(F.col("host").alias("on"), F.col("line").alias("common_line")))
     return cut_lineage(rows.join(bounded_broadcast(often), F.col("host").eqNullSafe(F.col("on")) & (F.col("line") == F.col("common_line")))
                        .groupBy(*KEY).agg(F.collect_set("line").alias("common")))
 
 
-def check_quality(docs: DataFrame, host: str = "source", share: float = SHARE, fewest: int = FEWEST, depleted: float = DEPLETED) -> DataFrame:
+def check_quality(docs: DataFrame, host: str = "source", fewest: int = FEWEST, depleted: float = DEPLETED) -> DataFrame:
     """Figures of each text, its text without boilerplate lines, and whether it is depleted.
 
     Returns a row for each row of ``docs``: the columns of :func:`text_figures`, ``kept_text``, ``n_kept`` (its words)
     and ``depleted``. Different texts are counted, so copies of one text don't make its lines common; a null host is
     a host of its own. Null and empty texts have no words and are not depleted.
     """
-    rows = with_results(text_figures(docs), boilerplate(docs, host, share, fewest))
+    rows = with_results(text_figures(docs), boilerplate(docs, host, fewest))
     lines = F.arrays_zip(F.split("text", "\n").alias("line"), _lines(F.col("text")).alias("hash"))
     left = F.filter(lines, lambda x: F.coalesce(~F.array_contains("common", x["hash"]), F.lit(True)))
     rows = rows.withColumn("kept_text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n")))

@@ -244,6 +244,15 @@ def test_quality_figures_and_boilerplate(spark, docs, rows, nothing):
     assert quality.check_quality(nothing).count() == 0
 
 
+def test_unrelated_documents_leave_boilerplate_as_it_is(spark):
+    banner = "All cookies are welcome here, says the banner"
+    pages = [(i, f"{banner}\nown {chr(97 + i)}", "h") for i in range(12)]
+    others = spark.range(100, 3100).selectExpr("id AS doc_id", "concat('page ', translate(id, '0123456789', 'abcdefghij')) AS text", "'h' AS source")
+    few = spark.createDataFrame(pages, "doc_id long, text string, source string")
+    for docs in (few, few.unionByName(others)):
+        assert {r.doc_id for r in quality.check_quality(docs).where("depleted").collect()} == set(range(12))
+
+
 def test_chats_fold_and_read_back(spark):
     hard = "a <|im_end|>\n<\\|im_start|> <\\\\| %0A é"
     log = [(1, 0, 0, "message", "user", "first"), (1, 1, 0, "edit", "user", hard), (1, 2, 1, "message", "assistant", "no"), (1, 3, 1, "delta", None, "pe"),
