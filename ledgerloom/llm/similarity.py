@@ -158,7 +158,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
 
     Words are runs of anything but white space, A-Z folded. Two documents link when their sets' intersection is at
     least ``similar`` hundredths of their union. Returns a row for each row of ``docs``: ``doc_id, text_hash,
-    n_shingles, component_id``, the smallest id in the group. Empty and null texts have no shingles and link with
+    n_shingles, component_id``, the smallest id in the group, and ``label``, which names the group also without ids. Empty and null texts have no shingles and link with
     nothing. A group without any id has a null ``component_id``; repeated rows are copies like any others.
     """
     texts = keyed_texts(docs)
@@ -215,13 +215,23 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
 
     members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "first_id", label.alias("label")))
     smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = cut_lineage(members.join(smallest, "label").select("class", "component_id"))
+    named = cut_lineage(members.join(smallest, "label").select("class", "component_id", "label"))
     return with_results(sets, named, "left", ["class"]).select(
-        *KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        *KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "label")
 
 
 def one_of_each_group(docs: DataFrame, width: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
-    """The documents, with all their columns, without near duplicates: the smallest id of each group stays."""
-    groups = similar_documents(docs, width, similar)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*KEY).distinct()
-    return select_documents(docs, cut_lineage(copies), "left_anti")
+    """The documents, with all their columns, without near duplicates: exactly one row of each group stays.
+
+    It is the row with the smallest id, or without one if the whole group has none. Of different texts under that id
+    the one with the smallest hash stays, and of repeated rows any one. Texts without words are in no group and stay.
+    """
+    groups = cut_lineage(similar_documents(docs, width, similar).where("n_shingles > 0").groupBy("label", *KEY).agg(F.count("*").alias("rows")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first")
+    chosen = cut_lineage(groups.groupBy("label").agg(first).select(*(F.col(f"first.{n}").alias(n) for n in KEY)))
+    single = select_documents(docs, cut_lineage(with_results(groups, chosen, "left_anti").select(*KEY)), "left_anti")
+    repeated = cut_lineage(with_results(groups.where("rows > 1"), chosen, "left_semi").select(*KEY))
+    if repeated.isEmpty():
+        return single
+    once = select_documents(single, repeated, "left_semi").withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return select_documents(single, repeated, "left_anti").unionByName(once.dropDuplicates(["doc_id", "_hash"]).drop("_hash"))

@@ -77,6 +77,16 @@ def test_repeated_passages_go_from_all_but_the_first_document(docs, rows, nothin
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(1, text, "a"), (1, text, "a"), (1, text + " more", "a"), (2, text, "b"), (None, text, "b"), (None, other, "c"), (None, other, "c"),
+            (None, other + " more", "c"), (3, "all alone in this group of words", "d"), (4, "", "e"), (5, None, "e")]
+    kept = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.source, r.doc_id or 0) for r in kept.collect()) == [("a", 1), ("c", 0), ("d", 3), ("e", 4), ("e", 5)]
+
+
 @pytest.mark.parametrize("similar", [75, 50])
 def test_similar_documents_match_all_pairs(docs, rows, nothing, similar):
     sets = []
