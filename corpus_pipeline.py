@@ -16,7 +16,10 @@ from ledgerloom.session import cut_lineage, new_run_dir, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text in any language that the labelled documents teach."""
+    """Drop documents that share no n-gram, not even a letter, with any language that the labelled documents teach.
+
+    These are texts without letters or in a script of none of these languages. Another language in a known script stays.
+    """
     found = language.identify_language(docs, language.train_profiles(docs))
     rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") <= 0)).select(*KEY).distinct()
     return select_documents(docs, cut_lineage(rejected), "left_anti")
