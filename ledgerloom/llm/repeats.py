@@ -5,7 +5,8 @@ that share a minimiser, the smallest hash of ``core`` neighbouring words in
 them, form one run. Equal windows have equal minimisers, so only runs whose
 minimiser occurs under two or more document ids can repeat anything. Equal runs
 merge; where different ones share a minimiser, each travels as one packed string
-of words, and their windows are sorted and counted.
+of words. Their windows are then counted by two 64-bit hashes over all strings, so
+that a frequent minimiser is not counted in one place.
 
 Words are runs of anything but white space, compared unchanged.
 """
