@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, on all machines and also in a session that has already started.
+
+    The package is sent once for each Spark application, as an archive that the driver serves to its executors.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}-library.zip"
+    if not any(file.endswith(name) for file in context.listFiles):
+        archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / name
+        with zipfile.ZipFile(archive, "w") as out:
+            for file in sorted(package.rglob("*.py")):
+                out.write(file, file.relative_to(package.parent))
+        context.addPyFile(str(archive))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below :func:`work_root` for one job run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
