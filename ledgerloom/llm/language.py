@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import tokens
 from ledgerloom.llm.rows import KEY, keyed_texts
+from ledgerloom.session import ship_library
 
 PROFILE = 400
 UNKNOWN = "und"
@@ -75,6 +76,7 @@ def train_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray
 
     The result holds ``size`` codes for each distinct label. It is empty if no row has both.
     """
+    ship_library(docs.sparkSession)
     counts = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
               .mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")

@@ -1,4 +1,4 @@
-"""Reports of the text operators over the tables ``documents`` and ``benchmark`` of one folder.
+"""Reports of the text operators over the tables ``documents``, ``benchmark`` and ``embeddings`` of one folder.
 
 Each function takes the session and the folder, runs one operator over the
 whole tables with its usual parameters, and returns figures and digests that
@@ -7,10 +7,12 @@ can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import credentials, decontaminate, language, licenses, likelihood, mixing, quality, repeats, similarity
+from ledgerloom.llm import credentials, decontaminate, language, licenses, likelihood, mixing, pieces, quality, repeats, similarity, whitening
 from ledgerloom.llm.rows import keyed_texts, with_results
 from ledgerloom.session import table
 
@@ -97,3 +99,21 @@ def language_report(spark: SparkSession, base: str) -> DataFrame:
 def similarity_report(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return similarity.similar_documents(table(spark, base, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def pieces_report(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of each text and what they decode to. The model defaults to the 32k one in the folder ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = pieces.decode_ids(pieces.encode_texts(table(spark, base, "documents"), model_file), model_file)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitening_report(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinates of each embedding on the 32 main axes of variance, one row for each axis."""
+    vectors = whitening.integer_vectors(table(spark, base, "embeddings")).select("vec_id", "x")
+    axes = whitening.main_axes(vectors)
+    rows = whitening.whiten(vectors, axes).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+    shares = F.array(*(F.lit(float(v / axes.total)) for v in axes.values)) if len(axes.values) else F.array().cast("array<double>")
+    return rows.select("vec_id", (F.col("axis") + 1).alias("component"), F.lit(axes.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, "axis").alias("explained"), F.lit(whitening.identity_error(vectors, axes)).alias("identity_error"))
