@@ -175,7 +175,7 @@ def _encode(model: bytes) -> Callable:
 
 def _decode(model: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = encoder(model).library
+        library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
             ids, ends = batch["ids"].values.to_numpy(), batch["ids"].offsets.to_pylist()
             texts = [library.decode(ids[a:b].tolist()) for a, b in pairwise(ends)]
