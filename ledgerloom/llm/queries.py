@@ -111,7 +111,7 @@ def pieces_report(spark: SparkSession, base: str, model_file: str | None = None)
 
 def whitening_report(spark: SparkSession, base: str) -> DataFrame:
     """Coordinates of each embedding on the 32 main axes of variance, one row for each axis."""
-    vectors = whitening.integer_vectors(table(spark, base, "embeddings")).select("vec_id", "x")
+    vectors = whitening.integer_vectors(table(spark, base, "embeddings").select("vec_id", "embedding")).drop("embedding")
     axes = whitening.main_axes(vectors)
     rows = whitening.whiten(vectors, axes).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
     shares = F.array(*(F.lit(float(v / axes.total)) for v in axes.values)) if len(axes.values) else F.array().cast("array<double>")

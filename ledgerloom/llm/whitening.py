@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.session import ship_library
+from ledgerloom.session import new_run_dir, ship_library
 
 COMPONENTS = 32
 STEPS, ORIGIN = 64, 1_000_000
@@ -46,6 +46,7 @@ class Axes(NamedTuple):
 def integer_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     """The rows whose vector is complete and finite, with the column ``x``: each entry as a whole number of 64ths.
 
+    They are stored in the shared work folder, as every pass of the iteration reads them again.
     All vectors must have one length. Rows with another length than most (of equally frequent ones, the longest) are left out.
     """
     ship_library(rows.sparkSession)
@@ -54,7 +55,9 @@ def integer_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     rows = rows.where(whole)
     usual = rows.groupBy(F.size(entry).alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     scaled = F.transform(entry, lambda c: F.floor(c.cast("double") * STEPS) + ORIGIN)
-    return rows.where(F.size(entry) == (usual["size"] if usual else 0)).withColumn("x", scaled)
+    path = new_run_dir(rows.sparkSession, "vectors")
+    rows.where(F.size(entry) == (usual["size"] if usual else 0)).withColumn("x", scaled).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
