@@ -40,11 +40,12 @@ def is_missing(c: str | Column) -> Column:
 def is_json_object(c: str | Column) -> Column:
     """True when the text is one JSON object and nothing else; false for null.
 
-    ``json_object_keys`` alone ignores whatever follows the object and accepts single quotes.
+    ``json_object_keys`` alone ignores whatever follows the object and accepts single quotes. So the text must also be
+    the only element of an array. An object that repeats a key is ambiguous and counts as none.
     """
     t = _col(c)
-    strict = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    return F.coalesce(F.json_object_keys(t).isNotNull() & strict.isNotNull(), F.lit(False))
+    alone = F.concat(F.lit("["), t, F.lit("]"))
+    return F.coalesce(F.json_object_keys(t).isNotNull() & F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1), F.lit(False))
 
 
 def balance_value(c: str | Column) -> Column:

@@ -296,8 +296,8 @@ JOIN stores st ON st.store_id = o.store_id LEFT JOIN categories c ON c.category_
 
 # --- exact decimal line amounts ------------------------------------------------------------------------
 
-def line_money(lines: DataFrame) -> DataFrame:
-    """Gross, discount, net and tax of every line in exact decimals, and a price tier."""
+def line_money(lines: DataFrame, *others: str | F.Column) -> DataFrame:
+    """Gross, discount, net and tax of every line in exact decimals, and a price tier; ``others`` are carried along."""
     p = F.round(F.col("unit_price"), 2).cast("decimal(12,2)")
     d = F.coalesce(F.col("discount_pct"), F.lit(0.0)).cast("decimal(4,2)")
     t = F.col("tax_rate").cast("decimal(4,2)")
@@ -312,7 +312,7 @@ def line_money(lines: DataFrame) -> DataFrame:
         .otherwise("high")
     )
     return lines.select(
-        "order_id", "line_no", "sku",
+        "order_id", "line_no", "sku", *others,
         gross.cast("decimal(14,2)").alias("gross"),
         discount.cast("decimal(14,2)").alias("discount_amount"),
         net.cast("decimal(14,2)").alias("net"),

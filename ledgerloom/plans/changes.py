@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_per_key
@@ -168,3 +168,48 @@ UNION ALL SELECT 'line_unique', (SELECT count(*) FROM order_lines),
   (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM order_lines GROUP BY order_id, line_no, sku, item_desc, qty, unit_price, discount_pct, tax_rate, line_status HAVING count(*) > 1))
 UNION ALL SELECT 'sku_known', count(*), count(*) FILTER (WHERE sku NOT IN (SELECT sku FROM products)) FROM order_lines
 """
+
+
+# --- backlog ------------------------------------------------------------------------------------
+
+def backlog_by_day(changes: DataFrame) -> DataFrame:
+    """Orders in each status at the end of every calendar day, and how many entered it that day.
+
+    An order's state changes on few days, so it is written as events: one more in the new status, one less in the old.
+    Summed by day and status, the events number at most days times statuses, and running totals along the calendar
+    give the backlog. The work grows with the changes, never with orders times days.
+    """
+    latest = F.max(F.struct("seq", "change_id", "op", "status")).alias("last")
+    ends = changes.groupBy("order_id", F.to_date("changed_at").alias("day")).agg(latest)
+    # a change that arrives late can be dated after one with a higher number, which then stays in force
+    so_far = Window.partitionBy("order_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    state = F.when(F.col("last.op") != "D", F.struct("last.status"))
+    states = ends.withColumn("last", F.max("last").over(so_far)).select("order_id", "day", state.alias("state"))
+    before = F.lag("state").over(Window.partitionBy("order_id").orderBy("day"))
+    moves = states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
+    events = moves.select("day", F.explode(F.array(
+        F.struct(F.col("state").alias("held"), F.lit(1).alias("step")), F.struct(F.col("before").alias("held"), F.lit(-1).alias("step")))).alias("e"))
+    daily = (events.where("e.held IS NOT NULL").groupBy("day", F.col("e.held.status").alias("status"))
+             .agg(F.sum("e.step").alias("change"), F.count_if(F.col("e.step") > 0).alias("n_entered")))
+    by_day = Window.partitionBy("status").orderBy("day")
+    last_day = F.lit(changes.agg(F.to_date(F.max("changed_at"))).first()[0]).cast("date")
+    spans = (daily.withColumn("n_orders", F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("next_day", F.lead("day").over(by_day))
+             .withColumn("until", F.coalesce(F.date_sub("next_day", 1), last_day)).where("n_orders > 0"))
+    return (spans.withColumn("on", F.explode(F.sequence("day", "until")))
+            .select(F.col("on").alias("day"), "status", "n_orders", F.when(F.col("on") == F.col("day"), F.col("n_entered")).otherwise(0).alias("n_entered")))
+
+
+def daily_order_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return backlog_by_day(table(spark, base, "order_changes"))
+
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM order_changes),
+s AS (SELECT day, order_id, arg_max({'op': op, 'status': status}, (seq, change_id)) AS c
+      FROM days JOIN order_changes ON changed_at < day + INTERVAL 1 DAY GROUP BY ALL),
+h AS (SELECT day, order_id, c.status AS status FROM s WHERE c.op <> 'D')
+SELECT h.day, h.status, count(*) AS n_orders, count(*) FILTER (WHERE y.order_id IS NULL) AS n_entered
+FROM h LEFT JOIN h y ON y.order_id = h.order_id AND y.day = h.day - 1 AND y.status IS NOT DISTINCT FROM h.status
+GROUP BY h.day, h.status
+"""

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.keys import account_key_or_null, email_key
-from ledgerloom.operators.cleanse import ONE_AT_PATTERN
+from ledgerloom.functions.dates import micros_between
+from ledgerloom.functions.keys import account_key, account_key_or_null, email_key
+from ledgerloom.functions.parse import is_missing
+from ledgerloom.functions.text import clean_text
+from ledgerloom.operators.cleanse import ONE_AT_PATTERN, standardized
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.joins import join_per_key
 from ledgerloom.sources.landing import (
     RECORD_COLUMNS,
     file_date_midnight,
@@ -230,36 +234,84 @@ def load_account_master(spark: SparkSession, base: str) -> DataFrame:
 
 # --- entity resolution ------------------------------------------------------------------------
 
-def account_entities(crm: DataFrame, signups: DataFrame, landing: DataFrame) -> DataFrame:
-    """Resolve account records of all sources into entities linked by shared keys.
+# Rank of records without an id. They link others, but are no members of an entity.
+LINK_ONLY = max(SOURCE_RANK.values()) + 1
+
+
+def resolve_entities(records: DataFrame) -> DataFrame:
+    """Resolve integrated account records into entities linked by shared keys.
 
     Records sharing a non-null e-mail key or account key are linked, and
     entities are the connected components of those links. Each record is
-    named by the member with the smallest (source rank, id).
+    named by the member with the smallest (source rank, id). Records without an
+    id take part in the links only.
     """
-    partner = valid_partner_records(landing).where(F.col("partner_id").isNotNull())
-    recs = integrate_sources(crm.dropDuplicates(["crm_row_id"]), signups, partner)
-    node = F.struct(_rank(F.col("source")).alias("rank"), F.col("source_id").alias("id"))
-    # The records are parsed and keyed once; nodes and edges both read the copy.
-    keyed = cut_lineage(recs.select(
-        node.alias("node"),
-        email_key("email").alias("_e"),
-        account_key_or_null("account_ref").alias("_a"),
-    ))
+    email, account = email_key("email"), account_key_or_null("account_ref")
+    nameless = F.struct(F.lit(LINK_ONLY).alias("rank"), F.xxhash64(email, account).alias("id"))
+    node = F.when(F.col("source_id").isNull(), nameless).otherwise(F.struct(_rank(F.col("source")).alias("rank"), F.col("source_id").alias("id")))
+    # The records are keyed once; nodes and edges both read the copy.
+    keyed = cut_lineage(records.select(node.alias("node"), email.alias("_e"), account.alias("_a")))
     edges = keyed.select("node", F.concat(F.lit("e:"), "_e").alias("key")).where("key IS NOT NULL") \
         .unionByName(keyed.select("node", F.concat(F.lit("a:"), "_a").alias("key")).where("key IS NOT NULL"))
     nodes = keyed.select("node").distinct()
-    labels = connected_components(nodes, edges)
+    labels = connected_components(nodes, edges).where(F.col("node.rank") != LINK_ONLY)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     names = F.create_map(*[x for name, r in SOURCE_RANK.items() for x in (F.lit(r), F.lit(name))])
-    return labels.join(sizes, "label").select(
+    return join_per_key(labels, sizes, "label").select(
         names[F.col("node.rank")].alias("source"), F.col("node.id").alias("source_id"),
         names[F.col("label.rank")].alias("entity_source"), F.col("label.id").alias("entity_id"),
         "entity_size",
     )
 
 
+def account_entities(crm: DataFrame, signups: DataFrame, landing: DataFrame) -> DataFrame:
+    """:func:`resolve_entities` over the records of all three account sources."""
+    return resolve_entities(integrate_sources(crm.dropDuplicates(["crm_row_id"]), signups, valid_partner_records(landing)))
+
+
 def account_match_components(spark: SparkSession, base: str) -> DataFrame:
     return account_entities(
         extract_typed(spark, base, "crm_accounts"), extract_typed(spark, base, "web_signups"),
         extract_typed(spark, base, "landing_lines"))
+
+
+# --- golden records -------------------------------------------------------------------------------
+
+GOLDEN_ATTRIBUTES = ("full_name", "email", "account_key", "phone", "country", "segment")
+
+
+def best_value(attribute: str) -> F.Column:
+    """The value of the latest record that has one; of equally late ones by source order, then the smallest.
+
+    The oldest records are those without a time. This is one partial aggregate, whatever the size of an entity.
+    """
+    age = -micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "record_time")
+    ranked = F.struct(F.col("record_time").isNull().alias("_timeless"), age.alias("_age"), _rank(F.col("source")).alias("_rank"), F.col(attribute).alias("value"))
+    return F.min(F.when(F.col(attribute).isNotNull(), ranked))["value"].alias(attribute)
+
+
+def golden_records(crm: DataFrame, signups: DataFrame, landing: DataFrame, code_map: DataFrame, out_dir: str) -> DataFrame:
+    """Merge all records of each entity into one, attribute by attribute, and write the table ``golden``.
+
+    Values are cleansed and mapped to their codes first; blanks, ``n/a`` and ``unknown`` are no values. The integrated
+    records are written once to ``records``, from which entities and values are both taken.
+    """
+    spark = crm.sparkSession
+    integrate_sources(crm.dropDuplicates(["crm_row_id"]), signups, valid_partner_records(landing)).write.parquet(f"{out_dir}/records")
+    records = spark.read.parquet(f"{out_dir}/records")
+    members = resolve_entities(records)
+    coded = standardized(records, code_map, "segment", "segment", "segment_std")
+    coded = standardized(coded, code_map, "country", "country", "country_std")
+    cleaned = {"full_name": clean_text("full_name"), "email": email_key("email"), "account_key": account_key("account_ref"),
+               "phone": F.trim("phone"), "country": F.col("country_std"), "segment": F.col("segment_std")}
+    values = coded.select("source", "source_id", "record_time", *(F.when(~is_missing(v), v).alias(n) for n, v in cleaned.items()))
+    golden = (values.join(members, ["source", "source_id"]).groupBy("entity_source", "entity_id", "entity_size")
+              .agg(F.count_distinct("source").cast("int").alias("n_sources"), *(best_value(a) for a in GOLDEN_ATTRIBUTES)))
+    golden.write.parquet(f"{out_dir}/golden")
+    return spark.read.parquet(f"{out_dir}/golden")
+
+
+def account_golden_records(spark: SparkSession, base: str) -> DataFrame:
+    return golden_records(
+        extract_typed(spark, base, "crm_accounts"), extract_typed(spark, base, "web_signups"), extract_typed(spark, base, "landing_lines"),
+        extract_typed(spark, base, "code_map"), new_run_dir(spark, "golden_records"))

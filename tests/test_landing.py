@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import re
 
+from ledgerloom.functions.parse import is_json_object
 from ledgerloom.sources.landing import CSV_HEADER, parse_records
 from ledgerloom.session import table
 
@@ -107,3 +108,10 @@ def test_parse_odd_lines(spark):
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no int, payload string")
     _compare(spark, df)
+
+
+def test_only_a_single_json_object_is_one(spark):
+    texts = {'{"a":1}': True, ' {"a":1} ': True, '{}': True, '{"a":1},{"a":2}': False, '{"a":1},null': False, '{"a":1} {"a":2}': False,
+             '[{"a":1}]': False, "{'a':1}": False, '{"a":1,"a":2}': False, "1": False, "": False}
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == {**texts, None: False}

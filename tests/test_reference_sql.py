@@ -16,7 +16,7 @@ from oracle import assert_same, duck
 MODULES = (
     "ledgerloom.plans.revenue", "ledgerloom.plans.orders", "ledgerloom.plans.accounts",
     "ledgerloom.plans.catalog", "ledgerloom.plans.changes", "ledgerloom.plans.warehouse",
-    "ledgerloom.plans.streams", "ledgerloom.sources.tables",
+    "ledgerloom.plans.mart", "ledgerloom.plans.months", "ledgerloom.plans.streams", "ledgerloom.sources.tables",
 )
 
 
