@@ -42,6 +42,7 @@ def winnow(words: tokens.Words, span: int, gram: int) -> np.ndarray:
 
 
 def _document_fingerprints(span: int, gram: int, short: list[int]) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
@@ -66,6 +67,7 @@ def _document_fingerprints(span: int, gram: int, short: list[int]) -> Callable:
 
 
 def _item_fingerprints(span: int, gram: int) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
@@ -88,6 +90,7 @@ def _item_fingerprints(span: int, gram: int) -> Callable:
 
 
 def _extend(span: int) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])

@@ -59,6 +59,7 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
     return code[np.lexsort((code, -count))[:size]]
 
 
+@tokens.releasing
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, offsets = tokens.text_bytes(batch["text"])
@@ -87,6 +88,7 @@ def train_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray
 def _predict(profiles: dict[str, np.ndarray], size: int) -> Callable:
     names = list(profiles)
 
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = np.unique(np.concatenate([*profiles.values(), np.zeros(0, np.uint64)]))
         place = np.full((len(names), len(codes) + 1), -1)

@@ -66,6 +66,7 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(tokens.signed(key)), pa.array(n)], names=["code", "n"])
 
 
+@tokens.releasing
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, code, _ in _chunks(batch["text"]):
@@ -87,6 +88,7 @@ def _ngrams(code: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pair, triple, at_pair, at_triple
 
 
+@tokens.releasing
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs and triples with the codes of their history (all but the last word) and of what is left without the first."""
     for batch in batches:
@@ -114,6 +116,7 @@ def _arcs(ngrams: DataFrame, shorter: DataFrame, stored: Callable[[DataFrame], D
 
 
 def _score(shared: object) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, base, weight, is_word = shared.value
         for batch in batches:

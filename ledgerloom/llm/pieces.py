@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from ledgerloom.llm import tokens
 from ledgerloom.llm.rows import KEY, keyed_texts
 
 SPACE = "▁"
@@ -131,11 +132,11 @@ class Encoder:
                 if not fits:
                     continue
             last[at] = piece
-        tokens, at = [], len(text) - 1
+        found, at = [], len(text) - 1
         while at >= 0:
-            tokens.append(pieces[last[at]])
-            at -= len(tokens[-1])
-        return tuple(i for token in reversed(tokens) for i in self._token_ids(token))
+            found.append(pieces[last[at]])
+            at -= len(found[-1])
+        return tuple(i for token in reversed(found) for i in self._token_ids(token))
 
     def encode(self, text: str) -> array:
         """The ids of a whole text, as the library's own ``encode`` gives them."""
@@ -159,6 +160,7 @@ def encoder(model: bytes) -> Encoder:
 
 
 def _encode(model: bytes) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(model).encode
         for batch in batches:
@@ -174,6 +176,7 @@ def _encode(model: bytes) -> Callable:
 
 
 def _decode(model: bytes) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=model)
         for batch in batches:

@@ -45,6 +45,7 @@ def window_runs(words: tokens.Words, window: int, core: int) -> tuple[np.ndarray
 
 def _runs(window: int, core: int, brief: bool) -> Callable:
     """Rows of runs; ``brief``: only each document's minimisers."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
@@ -65,6 +66,7 @@ def _runs(window: int, core: int, brief: bool) -> Callable:
 
 def _pack(window: int) -> Callable:
     """Each listed run as one packed string."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
@@ -78,6 +80,7 @@ def _pack(window: int) -> Callable:
 
 def _windows(window: int) -> Callable:
     """The windows of each packed string, named by two hashes."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["packed"])
@@ -94,6 +97,7 @@ def _windows(window: int) -> Callable:
 
 def _merge(window: int) -> Callable:
     """Join a document's ranges of repeated windows to disjoint ranges of words."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             merged = []
@@ -109,6 +113,7 @@ def _merge(window: int) -> Callable:
     return run
 
 
+@tokens.releasing
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = tokens.text_bytes(batch["text"])

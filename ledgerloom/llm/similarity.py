@@ -64,6 +64,7 @@ def _sets(column: pa.Array, width: int, size: int = tokens.CHUNK) -> Iterator[tu
 
 def _classes(width: int) -> Callable:
     """Size and code of each document's set."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, sets in _sets(batch["text"], width, 2 * tokens.CHUNK):
@@ -74,6 +75,7 @@ def _classes(width: int) -> Callable:
 
 def _frequent(width: int) -> Callable:
     """Shingles that several of the texts at hand share, with their number."""
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, sets in _sets(batch["text"], width, 2 * tokens.CHUNK):
@@ -83,6 +85,7 @@ def _frequent(width: int) -> Callable:
 
 
 def _prefixes(width: int, similar: int, frequent: object) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, rank = frequent.value
         for batch in batches:
@@ -113,6 +116,7 @@ def _prefixes(width: int, similar: int, frequent: object) -> Callable:
 
 
 def _verify(width: int, similar: int) -> Callable:
+    @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = np.zeros(len(batch), bool)

@@ -8,7 +8,9 @@ have equal codes in every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +50,21 @@ class Words(NamedTuple):
         return np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(self.code))
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Let a function over record batches give its freed memory back to the system when its task ends.
+
+    Python workers live on between tasks, and would keep it beside the memory that the executor's other stages need.
+    """
+    @wraps(run)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+    return task
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offset of each text; null is empty."""
     if column.null_count:
