@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A time of day without a zone as ``timestamp_ntz``. A plain literal would be read in the session time zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.keys import account_key
 from ledgerloom.functions.money import safe_ratio
 from ledgerloom.functions.text import code_points
+from ledgerloom.operators.dependencies import exceptions_of, find_dependencies
 from ledgerloom.operators.hierarchy import ancestor_pairs, tree_paths, tree_walk
 from ledgerloom.operators.joins import join_per_key
 from ledgerloom.plans.lines import COUNTED_LINES_SQL, LINE_COLUMNS, counted_lines, distinct_lines
@@ -497,3 +498,24 @@ SELECT CAST(grouping(department_id, channel, order_year) AS INT) AS grouping_mas
        sum(line_net) AS revenue, count(DISTINCT order_id) AS n_orders, count(DISTINCT upper(trim(account_ref))) AS n_buyers
 FROM d GROUP BY CUBE (department_id, channel, order_year)
 """
+
+
+# --- dependencies between columns ---------------------------------------------------------------------------
+
+def column_dependencies(lines: DataFrame, folder: str) -> DataFrame:
+    """Columns of the order lines that determine others; writes each one's exceptions under ``folder/exceptions``.
+
+    They propose dimensions: what a sku determines belongs to a table of skus.
+    """
+    spark = lines.sparkSession
+    distinct_lines(lines).write.parquet(f"{folder}/lines")
+    rows = spark.read.parquet(f"{folder}/lines")
+    found = list(find_dependencies(rows))
+    for dependency in found:
+        exceptions_of(rows, dependency).write.mode("append").parquet(f"{folder}/exceptions")
+    return spark.createDataFrame([(",".join(d.determinants), *d[1:]) for d in found],
+                                 "determinants string, dependent string, n_groups long, n_repeats long, n_exceptions long")
+
+
+def find_column_dependencies(spark: SparkSession, base: str) -> DataFrame:
+    return column_dependencies(table(spark, base, "order_lines"), new_run_dir(spark, "column_dependencies"))

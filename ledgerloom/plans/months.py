@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.dates import month_start, wall_clock
 from ledgerloom.functions.keys import account_key
 from ledgerloom.plans.warehouse import ORDER_MONTH, read_partitioned, write_partitioned
 from ledgerloom.session import cut_lineage, new_run_dir, table
@@ -43,7 +43,7 @@ def close_figures(orders: DataFrame, folder: str, days: int = DAYS_TO_CLOSE, as_
     figures = cut_lineage(orders.groupBy(month.alias(ORDER_MONTH), "store_id").agg(
         F.min(closes).alias("closes_at"), F.count_if(in_time).alias("n_closed"), F.coalesce(F.sum(F.when(in_time, F.col("total_amount"))), F.lit(0.0)).alias("closed_amount"),
         F.count_if(~in_time).alias("n_late"), F.coalesce(F.sum(F.when(~in_time, F.col("total_amount"))), F.lit(0.0)).alias("late_amount")))
-    now = F.lit(as_of or orders.agg(F.max("loaded_at")).first()[0]).cast("timestamp_ntz")
+    now = wall_clock(as_of or orders.agg(F.max("loaded_at")).first()[0] or dt.datetime.min)
     stored = stored_or_none(spark, closed_path)
     due = figures.where(F.col("closes_at") <= now).select("store_id", "n_closed", "closed_amount", ORDER_MONTH)
     if stored is not None:
@@ -97,7 +97,7 @@ def buyer_movement(orders: DataFrame) -> DataFrame:
     Orders collapse to one row per account and month before any account is looked at, so an account's history is at most
     as long as the calendar. A month counts its own buyers and, one month later, those who did not come back.
     """
-    active = orders.where(F.col("account_ref").isNotNull() & (F.col("order_ts") >= F.lit(FIRST_ORDER_DAY))) \
+    active = orders.where(F.col("account_ref").isNotNull() & (F.col("order_ts") >= wall_clock(FIRST_ORDER_DAY))) \
         .select(account_key().alias("account_key"), month_start("order_ts").alias("month")).distinct()
     own = Window.partitionBy("account_key").orderBy("month")
     seen = active.select("month", F.lag("month").over(own).alias("before"), F.lead("month").over(own).alias("after"))
