@@ -133,10 +133,11 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     solid = F.regexp_replace("text", r"[\x20\x09-\x0D]+\z", "")
-    fault = (F.when(solid == "", "b").when(F.row_number().over(same) > 1, "d")
+    fault = (F.when(solid == "", "b").when(F.col("nth") > 1, "d")
              .when(~F.substr(solid, F.lit(-1)).isin(".", "!", "?"), "t").otherwise("-"))
-    row = F.struct("turn", "role", "text", F.rpad(F.substr("role", F.lit(1), F.lit(1)), F.lit(1), F.lit("-")).alias("initial"), "fault")
-    found = (rows.repartition("conv_id").withColumn("fault", fault).groupBy("conv_id")
+    # equal rows of one turn stay in the order in which they were numbered, so the first is the original
+    row = F.struct("turn", "role", "text", "nth", F.rpad(F.substr("role", F.lit(1), F.lit(1)), F.lit(1), F.lit("-")).alias("initial"), "fault")
+    found = (rows.repartition("conv_id").withColumn("nth", F.row_number().over(same)).withColumn("fault", fault).groupBy("conv_id")
              .agg(F.sort_array(F.collect_list(row)).alias("rows"), F.min("turn").alias("low"), F.max("turn").alias("high"), F.count_distinct("turn").alias("distinct")))
     repairs = F.pandas_udf(_repairs, "cost long, audit string, rows array<int>, roles array<string>")
     found = found.withColumn("repair", repairs(F.array_join("rows.initial", ""), F.array_join("rows.fault", "")))

@@ -63,4 +63,6 @@ def test_faults_and_repaired_turns(spark):
     assert row(found[2]) == (2, 1, 1, 1, 3, 9, "KDKDR", [("system", "Be kind."), ("user", "Why?"), ("assistant", "so it")])
     assert row(found[3]) == (0, 1, 0, 0, 1, 6, "DD", [])
     assert row(found[None]) == (0, 0, 0, 0, 0, 2, "IK", [("user", ""), ("assistant", "Yes. \t")])
+    twice = spark.createDataFrame([(1, 0, "user", "so it", "clash", 7)] * 2 + [(1, 1, "assistant", "Yes.", "clash", 7)], SCHEMA)
+    assert row(repair_conversations(twice).first())[1:7] == (0, 1, 1, 1, 4, "KDK")
     assert repair_conversations(frame.limit(0)).count() == 0
