@@ -120,9 +120,9 @@ SHORT_NAME_LEN = 20
 
 def sku_text_parts(products: DataFrame) -> DataFrame:
     """Sku prefix and number, name length and a shortened name per product."""
-    rest = F.regexp_extract("sku", r"^[^-]*-(.*)$", 1)
+    rest = F.regexp_extract("sku", r"(?s)^[^-]*-(.*)\z", 1)
     has_dash = F.col("sku").contains("-")
-    number = F.when(has_dash & rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
+    number = F.when(has_dash & rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
     name_len = code_points("product_name")
     short = F.when(
         name_len > SHORT_NAME_LEN,
