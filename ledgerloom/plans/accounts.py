@@ -64,11 +64,15 @@ def coerce_account_fields(spark: SparkSession, base: str) -> DataFrame:
     return coerce_fields_of(_crm(spark, base))
 
 
-def standardize_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Canonical segment and country per CRM row; unmapped values pass through."""
+def standardized_codes(crm: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Each CRM row once, with its canonical segment and country added; unmapped values pass through."""
     d = standardized(crm_unique(crm), code_map, "segment", "segment", "segment_std")
-    d = standardized(d, code_map, "country", "country", "country_std")
-    return d.select("crm_row_id", "segment_std", "country_std")
+    return standardized(d, code_map, "country", "country", "country_std")
+
+
+def standardize_of(crm: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Canonical segment and country per CRM row."""
+    return standardized_codes(crm, code_map).select("crm_row_id", "segment_std", "country_std")
 
 
 def standardize_codes(spark: SparkSession, base: str) -> DataFrame:
@@ -301,6 +305,32 @@ def account_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     return history_scd2(_crm(spark, base))
 
 
+def attribute_changes(crm: DataFrame, code_map: DataFrame) -> DataFrame:
+    """What changed from one version of an account to the next, a row for each attribute.
+
+    Values are compared after cleansing, so another spelling of the same name, e-mail or code is no change. Each
+    version meets its predecessor by position, so an account with very many revisions spans several tasks.
+    """
+    d = coerced_fields(cleaned_names(standardized_codes(crm, code_map))).withColumn("account_key", account_key())
+    values = {"full_name": "name_folded", "email": "email_clean", "segment": "segment_std", "country": "country_std",
+              "balance": "balance_value", "signup_date": "signup_on"}
+    d = d.select("account_key", "revision", "updated_at", "crm_row_id",
+                 F.array(*[F.col(c).cast("string") for c in values.values()]).alias("found"))
+    positioned = keyed_positions(
+        d, "account_key", [F.col("revision"), F.col("updated_at").asc_nulls_first(), F.col("crm_row_id")])
+    numbered = keyed_running_sums(positioned, "account_key", {"_version": F.lit(1)})
+    both = with_neighbours(numbered, "account_key", ["found"], nxt=False).where("has_prev")
+    attributes = F.array(*map(F.lit, values)).alias("attribute")
+    changes = both.select("account_key", F.col("_version").cast("int").alias("version_no"), F.col("updated_at").alias("changed_at"),
+                          F.inline(F.arrays_zip(attributes, F.col("prev_found").alias("old_value"), F.col("found").alias("new_value"))))
+    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "account_key", "version_no", "attribute", "old_value", "new_value", "changed_at")
+
+
+def account_change_log(spark: SparkSession, base: str) -> DataFrame:
+    return attribute_changes(_crm(spark, base), table(spark, base, "code_map"))
+
+
 # --- matching across sources ------------------------------------------------------------------
 
 def crm_web_email_match(crm: DataFrame, signups: DataFrame) -> DataFrame:
@@ -439,15 +469,15 @@ ATTRIBUTES_SCHEMA = (
 )
 
 
-def attributes_of(signups: DataFrame) -> DataFrame:
-    """Typed columns from the JSON attributes of each sign-up."""
+def attributes_of(signups: DataFrame, *others: str) -> DataFrame:
+    """Typed columns from the JSON attributes of each sign-up; ``others`` are carried along."""
     ok = is_json_object("attributes")
     a = F.from_json("attributes", ATTRIBUTES_SCHEMA)
-    s = signups.select("signup_id", ok.alias("json_ok"), a.alias("a"))
+    s = signups.select("signup_id", *others, ok.alias("json_ok"), a.alias("a"))
     on = F.col("json_ok")
     tags = F.col("a.tags")
     return s.select(
-        "signup_id", "json_ok",
+        "signup_id", *others, "json_ok",
         F.when(on, F.col("a.device")).alias("device"),
         F.when(on, F.col("a.utm.source")).alias("utm_source"),
         F.when(on, F.col("a.utm.campaign")).alias("utm_campaign"),
@@ -585,6 +615,20 @@ SELECT account_key,
 FROM v WINDOW w AS (PARTITION BY account_key ORDER BY revision, updated_at NULLS FIRST, crm_row_id)
 """
 
+ACCOUNT_CHANGE_LOG_SQL = f"""
+WITH h AS ({ACCOUNT_HISTORY_SCD2_SQL.strip()}), n AS ({CLEAN_ACCOUNT_NAMES_SQL.strip()}),
+k AS ({STANDARDIZE_CODES_SQL.strip()}), t AS ({COERCE_ACCOUNT_FIELDS_SQL.strip()}),
+v AS (SELECT account_key, version_no, valid_from, unnest([
+        {{'attribute': 'full_name', 'value': name_folded}}, {{'attribute': 'email', 'value': email_clean}},
+        {{'attribute': 'segment', 'value': segment_std}}, {{'attribute': 'country', 'value': country_std}},
+        {{'attribute': 'balance', 'value': CAST(balance_value AS VARCHAR)}},
+        {{'attribute': 'signup_date', 'value': CAST(signup_on AS VARCHAR)}}], recursive := true)
+      FROM h JOIN n USING (crm_row_id) JOIN k USING (crm_row_id) JOIN t USING (crm_row_id))
+SELECT b.account_key, b.version_no, b.attribute, a.value AS old_value, b.value AS new_value, b.valid_from AS changed_at
+FROM v b JOIN v a ON a.account_key = b.account_key AND a.attribute = b.attribute AND a.version_no = b.version_no - 1
+WHERE a.value IS DISTINCT FROM b.value
+"""
+
 CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
 WITH l AS ({LATEST_ACCOUNT_REVISION_SQL.strip()}),
 a AS (SELECT l.account_key, r.full_name, r.segment, r.country FROM l JOIN crm_accounts r USING (crm_row_id)

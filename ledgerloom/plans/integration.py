@@ -315,3 +315,35 @@ def account_golden_records(spark: SparkSession, base: str) -> DataFrame:
     return golden_records(
         extract_typed(spark, base, "crm_accounts"), extract_typed(spark, base, "web_signups"), extract_typed(spark, base, "landing_lines"),
         extract_typed(spark, base, "code_map"), new_run_dir(spark, "golden_records"))
+
+
+# --- coverage of the code map ------------------------------------------------------------
+
+def code_usage(code_map: DataFrame, used: dict[str, list[DataFrame]]) -> DataFrame:
+    """Compare the code map with the spellings in use.
+
+    ``used`` holds for each domain one-column frames of raw values. Values are counted by spelling before they meet the map, and
+    both are stacked and added up, so a very frequent spelling is one row and an entry that nothing uses stays. A
+    spelling with several entries is ``repeated``, whether their codes agree or not.
+    """
+    key = "lower(trim({0}))"
+    rows = code_map.selectExpr("domain", f"{key.format('raw_value')} as raw_key", "canonical_value", "1L as entries", "0L as rows")
+    for domain, frames in used.items():
+        for frame in frames:
+            counted = frame.toDF("value").selectExpr(f"{key.format('value')} as raw_key").where("raw_key <> ''").groupBy("raw_key").agg(F.count("*").alias("rows"))
+            rows = rows.unionByName(counted.withColumn("domain", F.lit(domain)).withColumn("entries", F.lit(0).cast("long")), allowMissingColumns=True)
+    state = (F.when(F.col("n_entries") > 1, "repeated").when(F.col("n_entries") == 0, "unmapped")
+             .when(F.col("n_rows") == 0, "unused").otherwise("mapped"))
+    return rows.groupBy("domain", "raw_key").agg(
+        F.sum("rows").alias("n_rows"), F.sum("entries").alias("n_entries"), F.count_distinct("canonical_value").alias("n_canonical"),
+    ).withColumn("state", state)
+
+
+def code_map_coverage(spark: SparkSession, base: str) -> DataFrame:
+    crm, signups, landing, orders, changes, code_map = (
+        extract_typed(spark, base, name) for name in ("crm_accounts", "web_signups", "landing_lines", "shop_orders", "order_changes", "code_map"))
+    return code_usage(code_map, {
+        "country": [crm.select("country"), signups.select("country_code"), valid_partner_records(landing).select("country")],
+        "segment": [crm.select("segment")],
+        "order_status": [orders.select("status"), changes.select("status")],
+    })

@@ -287,6 +287,53 @@ FROM m a LEFT JOIN m b ON a.store_id = b.store_id AND b.order_month = a.order_mo
 """
 
 
+# --- drivers of the change between two years ----------------------------------------
+
+def change_drivers(lines: DataFrame, orders: DataFrame, products: DataFrame, before: int = 2024, after: int = 2025) -> DataFrame:
+    """Explain each category's change in revenue from one year to another by volume, price and assortment.
+
+    A sku sold in both years changes by volume (more pieces at the old price) and by price (today's pieces at the new
+    price). Any other change comes from the assortment. Lines are added up per sku before they meet the catalog, so a
+    sku on very many lines is one row in that join.
+    """
+    year, sku = F.year("order_ts"), F.upper(F.trim("sku"))
+    sold = counted_lines(lines, orders.where(year.isin(before, after)), "order_ts")
+    totals = [F.coalesce(F.sum(F.when(year == y, F.col(c))), F.lit(0)).alias(f"{name}_{when}")
+              for when, y in (("before", before), ("after", after)) for name, c in (("qty", "qty"), ("revenue", "line_net"))]
+    per_sku = sold.groupBy(sku.alias("sku_key")).agg(*totals)
+    listed = products.groupBy(sku.alias("sku_key")).agg(F.min(F.struct("product_id", "category_id"))["category_id"].alias("category_id"))
+
+    both = (F.col("qty_before") > 0) & (F.col("qty_after") > 0)
+    old_price, new_price = (F.try_divide(f"revenue_{when}", f"qty_{when}") for when in ("before", "after"))
+    effects = {
+        "volume_effect": F.when(both, (F.col("qty_after") - F.col("qty_before")) * old_price),
+        "price_effect": F.when(both, (new_price - old_price) * F.col("qty_after")),
+        "assortment_effect": F.when(~both, F.col("revenue_after") - F.col("revenue_before")),
+    }
+    return per_sku.join(listed, "sku_key", "left").groupBy("category_id").agg(
+        F.sum("revenue_before").alias(f"revenue_{before}"), F.sum("revenue_after").alias(f"revenue_{after}"),
+        *[F.sum(F.coalesce(effect, F.lit(0.0))).alias(name) for name, effect in effects.items()])
+
+
+def revenue_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return change_drivers(*_inputs(spark, base, "order_lines", "shop_orders", "products"))
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH {COUNTED_LINES_SQL},
+s AS (SELECT upper(trim(sku)) AS k,
+        coalesce(sum(qty) FILTER (WHERE year(order_ts) = 2024), 0) AS q1, coalesce(sum(line_net) FILTER (WHERE year(order_ts) = 2024), 0) AS r1,
+        coalesce(sum(qty) FILTER (WHERE year(order_ts) = 2025), 0) AS q2, coalesce(sum(line_net) FILTER (WHERE year(order_ts) = 2025), 0) AS r2
+      FROM counted WHERE year(order_ts) IN (2024, 2025) GROUP BY 1),
+p AS (SELECT DISTINCT ON (upper(trim(sku))) upper(trim(sku)) AS k, category_id FROM products ORDER BY upper(trim(sku)), product_id)
+SELECT category_id, sum(r1) AS revenue_2024, sum(r2) AS revenue_2025,
+  sum(CASE WHEN q1 > 0 AND q2 > 0 THEN (q2 - q1) * (r1 / q1) ELSE 0 END) AS volume_effect,
+  sum(CASE WHEN q1 > 0 AND q2 > 0 THEN (r2 / q2 - r1 / q1) * q2 ELSE 0 END) AS price_effect,
+  sum(CASE WHEN q1 > 0 AND q2 > 0 THEN 0 ELSE r2 - r1 END) AS assortment_effect
+FROM s LEFT JOIN p USING (k) GROUP BY category_id
+"""
+
+
 # --- parameterized period report (stored-procedure replacement) ---------------------
 
 PERIOD_START = dt.datetime(2024, 1, 1)

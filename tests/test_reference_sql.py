@@ -17,7 +17,7 @@ MODULES = (
     "ledgerloom.plans.revenue", "ledgerloom.plans.orders", "ledgerloom.plans.accounts",
     "ledgerloom.plans.catalog", "ledgerloom.plans.changes", "ledgerloom.plans.warehouse",
     "ledgerloom.plans.mart", "ledgerloom.plans.months", "ledgerloom.plans.upkeep",
-    "ledgerloom.plans.lookups", "ledgerloom.plans.streams", "ledgerloom.sources.tables",
+    "ledgerloom.plans.lookups", "ledgerloom.plans.campaigns", "ledgerloom.plans.streams", "ledgerloom.sources.tables",
 )
 
 
