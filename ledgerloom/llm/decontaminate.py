@@ -2,9 +2,11 @@
 
 Every document and every benchmark item keeps the smallest hash of ``gram``
 neighbouring words in each span of ``span`` words. A span that both hold has
-the same smallest hash in both, so a join of the fingerprints meets every
-shared span; each meeting is then extended word by word. Items shorter than a
-span are fingerprinted as a whole and looked up at every position.
+the same smallest hash in both, so a join of the fingerprints names every item
+that shares a span with a document. Each such meeting is then extended to all
+spans that the two share, wherever they stand. A fingerprint counts once for
+each text, however often its words are repeated. Items shorter than a span are
+fingerprinted as a whole and looked up at every position.
 
 Words are runs of digits, letters a-z (A-Z folded) and non-ASCII characters.
 """
@@ -41,6 +43,23 @@ def winnow(words: tokens.Words, span: int, gram: int) -> np.ndarray:
     return np.flatnonzero(keep)
 
 
+def _distinct(words: tokens.Words, at: np.ndarray, code: np.ndarray) -> pa.Array:
+    """For each text, the different values of ``code``, which stand at the word positions ``at``."""
+    text = np.searchsorted(words.first, at, "right") - 1
+    order = np.lexsort((code, text))
+    text, code = text[order], code[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (text[1:] != text[:-1]) | (code[1:] != code[:-1])
+    return tokens.list_column(tokens.signed(code[new]), np.searchsorted(text[new], np.arange(len(words.first))), pa.int64())
+
+
+def _whole_spans(words: tokens.Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all runs of ``width`` words within one text."""
+    code = tokens.rolling(words.code, width)
+    at = np.flatnonzero(words.room()[: len(code)] >= width)
+    return at, code[at]
+
+
 def _document_fingerprints(span: int, gram: int, short: list[int]) -> Callable:
     @tokens.releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,20 +68,9 @@ def _document_fingerprints(span: int, gram: int, short: list[int]) -> Callable:
             for a, b in tokens.chunks(offsets):
                 words = tokens.split_words(data, offsets[a : b + 1], tokens.ALPHANUMERIC, fold=True)
                 at = winnow(words, span, gram)
-                found = [(at, tokens.rolling(words.code, gram)[at])]
-                for width in short:
-                    whole = tokens.rolling(words.code, width)
-                    at = np.flatnonzero(words.room()[: len(whole)] >= width)
-                    found.append((at, whole[at]))
-                at, code = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(at, kind="stable")
-                at, code = at[order], code[order]
-                first = np.searchsorted(at, words.first)
-                local = at - np.repeat(words.first[:-1], np.diff(first))
-                yield pa.record_batch([batch["doc_id"][a:b], batch["text_hash"][a:b],
-                                       tokens.list_column(tokens.signed(code), first, pa.int64()),
-                                       tokens.list_column(local.astype(np.int32), first, pa.int32())],
-                                      names=[*KEY, "code", "at"])
+                found = [(at, tokens.rolling(words.code, gram)[at]), *(_whole_spans(words, width) for width in short)]
+                yield pa.record_batch([batch["doc_id"][a:b], batch["text_hash"][a:b], _distinct(words, *map(np.concatenate, zip(*found)))],
+                                      names=[*KEY, "code"])
     return run
 
 
@@ -72,50 +80,45 @@ def _item_fingerprints(span: int, gram: int) -> Callable:
         for batch in batches:
             data, offsets = tokens.text_bytes(batch["text"])
             words = tokens.split_words(data, offsets, tokens.ALPHANUMERIC, fold=True)
-            grams, chosen = tokens.rolling(words.code, gram), winnow(words, span, gram)
-            codes, ats = [], []
-            for lo, hi in zip(words.first, words.first[1:]):
-                if hi - lo >= span:
-                    at = chosen[np.searchsorted(chosen, lo) : np.searchsorted(chosen, hi)]
-                    codes.append(tokens.signed(grams[at]))
-                    ats.append(at - lo)
-                else:
-                    codes.append(tokens.signed(tokens.rolling(words.code[lo:hi], hi - lo)) if hi > lo else [])
-                    ats.append([0] if hi > lo else [])
-            yield pa.record_batch([batch["item_id"], batch["text_hash"],
-                                   tokens.list_column(tokens.signed(words.code), words.first, pa.int64()),
-                                   pa.array(codes, pa.list_(pa.int64())), pa.array(ats, pa.list_(pa.int32()))],
-                                  names=["item_id", "item_hash", "words", "code", "item_at"])
+            size = np.diff(words.first)
+            at = winnow(words, span, gram)
+            marks, spans = [(at, tokens.rolling(words.code, gram)[at])], [_whole_spans(words, span)]
+            for width in np.unique(size[(size > 0) & (size < span)]):
+                at, code = _whole_spans(words, int(width))
+                whole = np.isin(at, words.first[:-1][size == width])
+                marks.append((at[whole], code[whole]))
+                spans.append(marks[-1])
+            yield pa.record_batch([batch["item_id"], batch["text_hash"], pa.array(np.minimum(size, span), pa.int32()),
+                                   *(_distinct(words, *map(np.concatenate, zip(*found))) for found in (spans, marks))],
+                                  names=["item_id", "item_hash", "width", "spans", "code"])
     return run
 
 
-def _extend(span: int) -> Callable:
-    @tokens.releasing
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = tokens.text_bytes(batch["text"])
-            met = batch["met"]
-            for a, b in tokens.chunks(offsets):
-                words = tokens.split_words(data, offsets[a : b + 1], tokens.ALPHANUMERIC, fold=True)
-                spans, items = [[] for _ in range(a, b)], [[] for _ in range(a, b)]
-                for i in np.flatnonzero(met[a:b].is_valid().to_numpy(zero_copy_only=False)):
-                    code = tokens.signed(words.code[words.first[i] : words.first[i + 1]])
-                    hit, ids = np.zeros(len(code) + 2, np.int8), set()
-                    for m in met[a + int(i)].as_py():
-                        item, shift = np.array(m["words"], np.int64), m["shift"]
-                        lo, hi = max(0, shift), min(len(code), shift + len(item))
-                        equal = np.zeros(hi - lo + 2, np.int8)
-                        equal[1:-1] = code[lo:hi] == item[lo - shift : hi - shift]
-                        for start, end in np.flatnonzero(np.diff(equal)).reshape(-1, 2):
-                            if end - start >= min(span, len(item)):
-                                hit[1 + lo + start : 1 + lo + end] = 1
-                                ids.add(m["item_id"])
-                    spans[i] = [{"start": int(s), "end": int(e)} for s, e in np.flatnonzero(np.diff(hit)).reshape(-1, 2)]
-                    items[i] = sorted(ids - {None})
-                yield pa.record_batch([batch["doc_id"][a:b], batch["text_hash"][a:b], pa.array(np.diff(words.first), pa.int64()),
-                                       pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                                       pa.array(items, pa.list_(pa.int64()))], names=[*KEY, "n_words", "spans", "items"])
-    return run
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the words of each document that lie in a span of one of the items it has met."""
+    for batch in batches:
+        data, offsets = tokens.text_bytes(batch["text"])
+        for a, b in tokens.chunks(offsets):
+            words = tokens.split_words(data, offsets[a : b + 1], tokens.ALPHANUMERIC, fold=True)
+            spans, items = [[] for _ in range(a, b)], [[] for _ in range(a, b)]
+            met = batch["met"][a:b]
+            for i in np.flatnonzero(met.is_valid().to_numpy(zero_copy_only=False)):
+                code = words.code[words.first[i] : words.first[i + 1]]
+                ids, widths, known = met[int(i)].values.flatten()
+                runs = {width: tokens.signed(tokens.rolling(code, width)) for width in set(widths.to_pylist())}
+                covers, found = np.zeros(len(code) + 1, np.int64), set()
+                for item, width, own in zip(ids.to_pylist(), widths.to_pylist(), known):
+                    at = np.flatnonzero(np.isin(runs[width], own.values.to_numpy()))
+                    covers[at] += 1
+                    covers[at + width] -= 1
+                    if len(at):
+                        found.add(item)
+                edges = np.flatnonzero(np.diff(np.cumsum(covers) > 0, prepend=False))
+                spans[i] = [{"start": int(s), "end": int(e)} for s, e in edges.reshape(-1, 2)]
+                items[i] = sorted(found - {None})
+            yield pa.record_batch([batch["doc_id"][a:b], batch["text_hash"][a:b], pa.array(np.diff(words.first), pa.int64()),
+                                   pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                                   pa.array(items, pa.list_(pa.int64()))], names=[*KEY, "n_words", "spans", "items"])
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
@@ -130,20 +133,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_hash", F.xxhash64("item_id", "text")).distinct()
     items = cut_lineage(items.mapInArrow(
-        _item_fingerprints(span, gram), "item_id long, item_hash long, words array<long>, code array<long>, item_at array<int>"))
-    n_words = F.size("words")
-    short = [r[0] for r in items.where((n_words > 0) & (n_words < span)).select(n_words).distinct().collect()]
-    marks = items.select("item_hash", F.explode(F.arrays_zip("code", "item_at")).alias("f")).select("item_hash", "f.*")
+        _item_fingerprints(span, gram), "item_id long, item_hash long, width int, spans array<long>, code array<long>").where("width > 0"))
+    short = [r.width for r in items.where(F.col("width") < span).select("width").distinct().collect()]
+    marks = items.select("item_hash", F.explode("code").alias("code"))
 
     texts = keyed_texts(docs)
-    prints = texts.mapInArrow(_document_fingerprints(span, gram, short), "doc_id long, text_hash long, code array<long>, at array<int>")
-    met = (prints.select(*KEY, F.explode(F.arrays_zip("code", "at")).alias("f")).select(*KEY, "f.*")
-           .join(bounded_broadcast(marks), "code")
-           .select(*KEY, "item_hash", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-           .join(bounded_broadcast(items.select("item_hash", "item_id", "words")), "item_hash")
-           .groupBy(*KEY).agg(F.collect_list(F.struct("shift", "item_id", "words")).alias("met")))
+    prints = texts.mapInArrow(_document_fingerprints(span, gram, short), "doc_id long, text_hash long, code array<long>")
+    met = (prints.select(*KEY, F.explode("code").alias("code"))
+           .join(bounded_broadcast(marks), "code").select(*KEY, "item_hash").distinct()
+           .join(bounded_broadcast(items.drop("code")), "item_hash")
+           .groupBy(*KEY).agg(F.collect_list(F.struct("item_id", "width", "spans")).alias("met")))
     return with_results(texts, cut_lineage(met)).mapInArrow(
-        _extend(span), "doc_id long, text_hash long, n_words long, spans array<struct<start:long,end:long>>, items array<long>")
+        tokens.releasing(_extend), "doc_id long, text_hash long, n_words long, spans array<struct<start:long,end:long>>, items array<long>")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame:

@@ -55,7 +55,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     ``docs`` has ``doc_id, text, source``; a size is the number of words, 0 for a null text. Returns a row for each
     row of ``docs``, from the checkpoint folder: ``doc_id, text_hash, size, source_size, target, copies`` and
     ``finishes``, the finish times of the copies taken. The order within a source follows from ``seed``, ids and
-    texts alone, so reruns agree. Documents without words are not taken.
+    texts alone, so reruns agree. Documents without words are not taken. Repeated rows of one id, text and source stand
+    in the same place of the queue, so all of them are taken equally often.
     """
     text = F.coalesce("text", F.lit(""))
     sized = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), "source",
@@ -69,7 +70,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     sums = queued.groupBy("source", "part").agg(F.sum("size").alias("of_part"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = cut_lineage(sums.select(F.col("source").alias("of"), F.col("part").alias("nth"), F.coalesce(F.sum("of_part").over(earlier), F.lit(0)).alias("before")))
-    inside = Window.partitionBy("source", "part").orderBy("order", *KEY).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "part").orderBy("order", *KEY).rangeBetween(Window.unboundedPreceding, 0)
     queued = (queued.withColumn("within", F.sum("size").over(inside))
               .join(bounded_broadcast(sums), F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("nth")))
               .withColumn("through", F.col("before") + F.col("within")))
@@ -97,10 +98,15 @@ def _end_of_budget(served: DataFrame) -> float:
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST, seed: int = 0) -> DataFrame:
-    """The mix itself: all columns of ``docs``, a row for each copy taken, sorted by ``mix_finish`` over all partitions."""
-    plan = plan_mix(docs, weights, most, seed).where("copies > 0").dropDuplicates(KEY)
-    plan = cut_lineage(plan.select(*(F.col(k).alias(f"__{k}") for k in KEY), F.col("finishes").alias("__finishes")))
-    match = docs["doc_id"].eqNullSafe(F.col("__doc_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__text_hash"))
+    """The mix itself: all columns of ``docs``, a row for each copy taken, sorted by ``mix_finish`` over all partitions.
+
+    A column ``mix_finish`` that ``docs`` already has is replaced.
+    """
+    key = [*KEY, "source"]
+    plan = plan_mix(docs, weights, most, seed).where("copies > 0").dropDuplicates(key)
+    plan = cut_lineage(plan.select(*(F.col(k).alias(f"__{k}") for k in key), F.col("finishes").alias("__finishes")))
+    match = (docs["doc_id"].eqNullSafe(F.col("__doc_id")) & docs["source"].eqNullSafe(F.col("__source"))
+             & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__text_hash")))
     names = [c for c in docs.columns if c.lower() != "mix_finish"]
     mixed = docs.join(bounded_broadcast(plan), match).select(*names, F.explode("__finishes").alias("mix_finish"))
     return mixed.repartitionByRange("mix_finish").sortWithinPartitions("mix_finish")

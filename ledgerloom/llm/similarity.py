@@ -237,5 +237,5 @@ def one_of_each_group(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     repeated = cut_lineage(with_results(groups.where("rows > 1"), chosen, "left_semi").select(*KEY))
     if repeated.isEmpty():
         return single
-    once = select_documents(single, repeated, "left_semi").withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return select_documents(single, repeated, "left_anti").unionByName(once.dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    once = select_documents(single, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return select_documents(single, repeated, "left_anti").unionByName(once)

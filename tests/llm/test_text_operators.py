@@ -84,6 +84,8 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
             (None, other + " more", "c"), (3, "all alone in this group of words", "d"), (4, "", "e"), (5, None, "e")]
     kept = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3))
     assert kept.columns == ["doc_id", "text", "source"]
+    clash = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, _hash string"))
+    assert clash.columns == ["doc_id", "text", "_hash"] and clash.count() == 5
     assert sorted((r.source, r.doc_id or 0) for r in kept.collect()) == [("a", 1), ("c", 0), ("d", 3), ("e", 4), ("e", 5)]
 
 
@@ -129,6 +131,24 @@ def test_benchmark_passages_match_every_window(spark, docs, rows, nothing):
     assert decontaminate.without_benchmark(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_benchmark_of_repeated_words(spark):
+    """The same word tens of thousands of times, in a text and in an item."""
+    texts = spark.createDataFrame([(1, "ha " * 60_000), (2, "ha " * 9 + "ho"), (3, "ho ha " * 30)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ha " * 1200), (2, "ho " + "ha " * 9)], "item_id long, text string")
+    found = {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in decontaminate.benchmark_passages(texts, benchmark).collect()}
+    assert found == {1: ([(0, 60_000)], [1]), 2: ([], []), 3: ([], [])}
+
+
+def test_stages_drop_what_they_find(spark, docs):
+    """The benchmark item, the credential and the clean text are made up for the test."""
+    item = " ".join(f"q{i}" for i in range(14))
+    texts = ["clean words, nothing else", f"see {item} here", item[:26], "password = hunter2hunter2", None, ""]
+    table = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, note string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.without_benchmark(table, benchmark).collect()} == {0, 2, 3, 4, 5}
+    assert {r.doc_id for r in credentials.without_secrets(table).collect()} == {0, 1, 2, 4, 5}
+
+
 def test_likelihood_matches_counts_and_is_a_distribution(docs, rows, nothing):
     counts = Counter(w for _, text, *_ in rows for w in [*UNSPACED.findall(fold(text)), None])
     total, smoothed = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
@@ -237,6 +257,15 @@ def test_mix_meets_its_targets_and_repeats(docs, rows, nothing):
     assert mixing.plan_mix(nothing).count() == 0 and mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_takes_repeated_rows_as_planned(spark):
+    rows = [(i % 20, f"text {'word ' * (i % 20)}", source) for source in ("a", "b", None) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    planned = Counter()
+    for r in mixing.plan_mix(docs).collect():
+        planned[r.doc_id, r.source] += r.copies
+    assert by_row(mixing.mix_documents(docs), "source") == +planned
+
+
 def test_quality_figures_and_boilerplate(spark, docs, rows, nothing):
     expected = Counter()
     for doc_id, text, *_ in rows:
