@@ -5,9 +5,10 @@ is kept bipartite, record to key, so a key shared by a million records costs
 a million edges, never a million squared pairs. Each round, every key takes
 the smallest label of its records and every record the smallest label of its
 keys; both steps are partial aggregations, so a very popular key is combined
-on every task before the shuffle. Each round's labels are checkpointed to the
-shared checkpoint folder, so plans stay short and a lost executor recomputes
-at most one round. Each round also replaces a label by the label of that label
+on every task before the shuffle. Labels go back from keys to records, and from
+labels to records, by joins that deal a very popular one over many tasks. Each
+round's labels are checkpointed to the shared checkpoint folder, so plans stay
+short and a lost executor recomputes at most one round. Each round also replaces a label by the label of that label
 (pointer jumping), so a long chain of links needs about log2 of its length in
 rounds, not half its length.
 """
@@ -17,23 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import cut_lineage
+from ledgerloom.operators.joins import join_per_key
+from ledgerloom.session import BROADCAST_MAX_ROWS, cut_lineage
 
 MAX_ROUNDS = 200
 
 
-def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         max_broadcast: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Component label of every record.
 
     ``records`` has a ``node`` column holding a comparable, unique struct; the
     smallest node of a component becomes its ``label``. ``edges`` has
-    ``node`` and ``key``. Returns ``node, label``.
+    ``node`` and ``key``. Returns ``node, label``. Up to ``max_broadcast`` labels
+    are broadcast in a round.
     """
     labels = cut_lineage(records.select("node", F.col("node").alias("label")))
     edges = cut_lineage(edges.select("node", "key").distinct())
+    # a key of one record links nothing
+    shared = cut_lineage(edges.groupBy("key").count().where("count > 1").select("key"))
+    edges = cut_lineage(join_per_key(edges, shared, "key", max_rows=max_broadcast))
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
+        key_label = cut_lineage(edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel")))
+        via_keys = join_per_key(edges, key_label, "key", max_rows=max_broadcast).groupBy("node").agg(F.min("klabel").alias("nlabel"))
         stepped = labels.join(via_keys, "node", "left").select(
             "node", F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
@@ -43,7 +50,7 @@ def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int =
         # long chains each round instead of shortening them by one link.
         hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
         new_label = F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
-        updated = cut_lineage(stepped.join(hop, "label", "left").select(
+        updated = cut_lineage(join_per_key(stepped, hop, "label", "left", max_broadcast).select(
             "node", new_label.alias("label"), (new_label < F.col("_old")).alias("_moved")))
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import join_per_key
+from ledgerloom.session import cut_lineage
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], count_as: str | None = None) -> DataFrame:
     """One row per key: the row that is greatest in ``order`` (a total order).
@@ -33,15 +36,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def duplicate_groups(df: DataFrame, id_col: str, match: dict[str, Column]) -> DataFrame:
     """Rows with equal match keys (null equal to null) form a group.
 
-    Returns ``id_col, group_id`` (smallest id of the group) and
-    ``group_size``. The groups are aggregated with partial results and joined
-    back on the match keys; adaptive execution splits a very large group.
+    Returns ``id_col, group_id`` (smallest id of the group) and ``group_size``. A row alone in its group needs no
+    partner, so only groups of several rows are joined back, and a very large one is dealt over many tasks.
     """
-    keyed = df.select(id_col, *[c.alias(n) for n, c in match.items()])
-    groups = keyed.groupBy(*match).agg(
-        F.min(id_col).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    cond = None
-    for n in match:
-        eq = keyed[n].eqNullSafe(groups[n])
-        cond = eq if cond is None else cond & eq
-    return keyed.join(groups, cond).select(keyed[id_col], "group_id", "group_size")
+    keyed = df.select(id_col, F.struct(*[c.alias(n) for n, c in match.items()]).alias("_match"))
+    groups = cut_lineage(keyed.groupBy("_match").agg(
+        F.min(id_col).alias("group_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    return join_per_key(keyed, groups, "_match", "left").select(
+        id_col, F.coalesce("group_id", id_col).alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))

@@ -457,24 +457,20 @@ FROM o WINDOW w AS (PARTITION BY account_key ORDER BY order_ts, order_id)
 def first_last_orders(orders: DataFrame) -> DataFrame:
     """First, second and last order per account, first store and latest status.
 
-    Orders are positioned in (account, time, id) order by a range split, so a
-    very busy account spans many tasks; each order gets its rank within the
-    account and whether a later order follows, and one partial aggregation
-    per account picks the first, second and last.
+    Each task first keeps the two earliest orders of an account and its latest one, so a very busy account sends a few
+    rows to the task that combines them, and nothing is sorted over all accounts.
     """
     o = _keyed(orders).select("order_id", "account_key", "order_ts", "store_id", "status")
-    positioned = keyed_positions(o, "account_key", [F.col("order_ts"), F.col("order_id")])
-    ranked = with_neighbours(
-        keyed_running_sums(positioned, "account_key", {"_rank": F.lit(1)}), "account_key", [], prev=False)
-    first, second, last = F.col("_rank") == 1, F.col("_rank") == 2, ~F.col("has_next")
-    return ranked.groupBy("account_key").agg(
+    nth = F.row_number().over(Window.partitionBy("account_key").orderBy("order_ts", "order_id"))
+    first, second = F.col("_nth") == 1, F.col("_nth") == 2
+    earliest = o.withColumn("_nth", nth).where("_nth <= 2").groupBy("account_key").agg(
         F.max(F.when(first, F.col("order_id"))).alias("first_order_id"),
         F.max(F.when(second, F.col("order_id"))).alias("second_order_id"),
-        F.max(F.when(last, F.col("order_id"))).alias("last_order_id"),
-        F.max(F.when(first, F.col("store_id"))).alias("first_store_id"),
-        F.max(F.when(last, F.col("status"))).alias("last_status"),
-        F.count(F.lit(1)).alias("n_orders"),
-    )
+        F.max(F.when(first, F.col("store_id"))).alias("first_store_id"))
+    latest = o.groupBy("account_key").agg(F.max(F.struct("order_ts", "order_id", "status")).alias("_last"), F.count("*").alias("n_orders"))
+    return earliest.join(latest, "account_key").select(
+        "account_key", "first_order_id", "second_order_id", F.col("_last.order_id").alias("last_order_id"),
+        "first_store_id", F.col("_last.status").alias("last_status"), "n_orders")
 
 
 def account_first_last_order(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerloom.operators.components import connected_components
 from ledgerloom.plans import integration
 from ledgerloom.session import table
@@ -24,14 +26,15 @@ def _union_find(edges):
     return find
 
 
-def test_small_graph_with_a_chain_and_a_hub(spark):
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_small_graph_with_a_chain_and_a_hub(spark, max_broadcast):
     # Records 1-2-3-4 chained through keys, 10..14 sharing one hub key, 20 alone.
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"),
              *[(n, "hub") for n in range(10, 15)]]
     nodes = spark.createDataFrame([((n, n),) for n in (1, 2, 3, 4, 10, 11, 12, 13, 14, 20)],
                                   "node struct<rank:int,id:bigint>")
     e = spark.createDataFrame([((n, n), k) for n, k in edges], "node struct<rank:int,id:bigint>, key string")
-    out = {r.node.id: r.label.id for r in connected_components(nodes, e).collect()}
+    out = {r.node.id: r.label.id for r in connected_components(nodes, e, max_broadcast=max_broadcast).collect()}
     assert out == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10, 12: 10, 13: 10, 14: 10, 20: 20}
 
 
