@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import BROADCAST_MAX_ROWS, cut_lineage
+from ledgerloom.session import BROADCAST_MAX_ROWS, cut_lineage, fits_broadcast
 
 # A key is hot above this fraction of all rows; there can't be more hot keys than its inverse.
 HOT_PARTS = 1000
@@ -15,11 +15,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``per_key`` to ``rows`` on ``key`` (``inner`` or ``left``) without gathering a hot key in one task.
 
-    Up to ``max_rows`` rows of ``per_key`` are broadcast. A larger side is shuffled: each hot key is dealt over as many
+    A ``per_key`` of up to ``max_rows`` rows and a bounded size is broadcast. A larger side is shuffled: each hot key is dealt over as many
     parts as its number of rows calls for, and its row of ``per_key`` is repeated for each part. Rows without a key match
     nothing and are dealt over all parts. Parts follow from a row's content, so a repeated task deals alike.
     """
-    if per_key.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(per_key, max_rows):
         return rows.join(F.broadcast(per_key), key, how)
     counts = cut_lineage(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0

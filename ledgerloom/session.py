@@ -13,11 +13,13 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# Largest row count of a side that may be broadcast to every executor.
+# A side that may be broadcast to every executor has at most so many rows and so many bytes.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 2**20
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -75,15 +77,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even on
-    a large side; a side over the bound is left to a shuffled join.
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in Spark's rows: 8, and the contents of texts, arrays, maps and structs."""
+    if isinstance(kind, (StringType, BinaryType)):
+        held = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            held = F.aggregate(value, F.lit(0).cast("long"), lambda total, v: total + value_bytes(v, kind.elementType))
+        else:
+            held = F.size(value) * 8
+    elif isinstance(kind, MapType):
+        held = value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, StructType):
+        held = sum((value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(0))
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(held, F.lit(0)).cast("long") + 8
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows that hold at most ``max_bytes`` together.
+
+    Looks at no more than ``max_rows + 1`` rows, of which only the sizes leave their tasks.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = sum((value_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields), F.lit(0))
+    n, held = df.select(width.alias("width")).limit(max_rows + 1).agg(F.count("*"), F.sum("width")).first()
+    return n <= max_rows and (held or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when :func:`fits_broadcast` holds; a larger side is left to a shuffled join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

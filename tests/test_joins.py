@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_per_key
+from ledgerloom.session import fits_broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -37,3 +38,14 @@ def test_hot_key_spans_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+def test_broadcast_is_bounded_by_rows_and_bytes(spark):
+    rows = spark.range(100).select(
+        "id", F.array_repeat(F.lit("word"), 1000).alias("words"), F.struct(F.lit(None).cast("string").alias("a.b"), F.array("id").alias("ids")).alias("s"),
+        F.create_map(F.lit("k"), F.lit(1.5)).alias("m")).withColumnRenamed("id", "an.id")
+    assert fits_broadcast(rows)
+    assert not fits_broadcast(rows, max_rows=99)
+    assert not fits_broadcast(rows, max_bytes=1_000_000)  # 100 rows of 1,000 words, 12 bytes each
+    assert fits_broadcast(rows, max_bytes=1_300_000)
+    assert fits_broadcast(rows.limit(0), max_rows=0, max_bytes=0)
