@@ -39,7 +39,7 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerloom-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
