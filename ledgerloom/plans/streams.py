@@ -46,10 +46,12 @@ def stream_order_changes(spark: SparkSession, base: str) -> DataFrame:
 def stream_landing_ingest(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream_landing_ingest")
     lines = read_in_row_order(spark, _path(base, "landing_lines"))
-    staged = chunk_by_group(lines, "file_name", [F.col("_file"), F.col("_row")])
-    n_files = staged.select("file_name").distinct().count()
+    # stored by chunk, so that landing one chunk reads no other
+    chunk_by_group(lines, "file_name", [F.col("_file"), F.col("_row")], N_CHUNKS) \
+        .sort("_chunk", "_file", "_row").write.partitionBy("_chunk").parquet(f"{run}/staged")
+    staged = spark.read.parquet(f"{run}/staged")
     landing, ckpt, out = f"{run}/landing", f"{run}/checkpoint", f"{run}/ingested"
-    _in_two_runs(staged, landing, n_files,
+    _in_two_runs(staged, landing, N_CHUNKS,
                  lambda: jobs.start_landing_ingest(spark, landing, ckpt, out, FILES_PER_BATCH))
     return jobs.ingested_table(spark, out)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import ntile_of_position, with_global_position
@@ -38,15 +38,13 @@ def land_chunks(df: DataFrame, folder: str, chunks: Sequence[int]) -> None:
         df.where(F.col("_chunk") == k).select(*cols).write.mode("append").parquet(folder)
 
 
-def chunk_by_group(df: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
-    """Add ``_chunk``: one chunk per ``group`` value, numbered by the group's first row in ``order``.
+def chunk_by_group(df: DataFrame, group: str, order: Sequence[Column], n_chunks: int) -> DataFrame:
+    """Add ``_chunk`` (0-based): up to ``n_chunks`` slices of whole ``group`` values, in the order of each group's first row.
 
-    Used to land partner files whole, one file after another. The window runs
-    over one row per group (files), not over rows; the join back is left to
-    adaptive execution, which broadcasts the group list when it is small.
+    Used to land partner files whole, in their order, in a number of writes that
+    does not grow with the number of files. The window runs over one row per
+    group (files), not over rows; the join back is left to adaptive execution,
+    which broadcasts the group list when it is small.
     """
-    from pyspark.sql import Window
-
     firsts = df.groupBy(group).agg(F.min(F.struct(*order)).alias("_first"))
-    numbered = firsts.select(group, (F.row_number().over(Window.orderBy("_first")) - 1).alias("_chunk"))
-    return df.join(numbered, group)
+    return df.join(firsts.select(group, (F.ntile(n_chunks).over(Window.orderBy("_first")) - 1).alias("_chunk")), group)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.upsert import apply_changes
 from ledgerloom.session import new_run_dir, table
 from ledgerloom.streaming import jobs
-from ledgerloom.streaming.replay import chunked, land_chunks, read_in_row_order
+from ledgerloom.streaming.replay import chunk_by_group, chunked, land_chunks, read_in_row_order
 
 
 def _same(a, b):
@@ -82,3 +82,11 @@ def test_stream_fails_on_tied_conflicting_changes(spark):
                                        "total_amount double, order_ts timestamp_ntz")
     with pytest.raises(Exception, match="conflicting changes"):
         jobs.snapshot_from_updates(spark, orders, updates).collect()
+
+
+def test_files_land_whole_and_in_order_in_few_chunks(spark):
+    rows = [(f"f{(7 * i) % 30}", i) for i in range(30)] + [(f"f{i}", 100 + i) for i in range(30)]
+    staged = chunk_by_group(spark.createDataFrame(rows, "file_name string, at int"), "file_name", [F.col("at")], 4).collect()
+    chunk = {r.file_name: r._chunk for r in staged}
+    assert len(staged) == 60 and all(chunk[r.file_name] == r._chunk for r in staged)
+    assert [chunk[name] for name, _ in rows[:30]] == sorted([*range(4)] * 7 + [0, 1])
