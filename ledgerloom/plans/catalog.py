@@ -457,30 +457,48 @@ SELECT * FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE
 
 # --- sales cube ---------------------------------------------------------------------
 
+# The dimensions of the cube, with what each adds to the mask when it is totalled over.
+CUBE_BITS = {"department_id": 4, "channel": 2, "order_year": 1}
+
+
+def cube_groups(cells: F.Column) -> F.Column:
+    """The groups of the cube that have any of ``cells``, each once."""
+    def groups(mask: int) -> F.Column:
+        return F.array_distinct(F.transform(cells, lambda c: F.struct(
+            F.lit(mask).alias("grouping_mask"), *(F.when(F.lit(not mask & bit), c[name]).alias(name) for name, bit in CUBE_BITS.items()))))
+
+    return F.flatten(F.array(*map(groups, range(2 * max(CUBE_BITS.values())))))
+
+
 def sales_cube_of(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue, orders and buyers by department, channel and year, with all subtotals.
 
     ``grouping_mask`` tells which of the three are totalled over (4, 2 and 1), so a subtotal is never confused with
     a null key. The department is the root of the product's category; a sku listed twice takes its lowest product.
-    Lines are first summed per order and department, so the cube expands those rows only.
+    Lines are first summed per order and department. Each order and each buyer then has the few cells of the cube it
+    occurs in, and is counted once for each group they belong to, so no task holds a row for every group of an order.
     """
     roots = category_tree(categories).select("category_id", F.col("root_id").alias("department_id"))
     departments = products.groupBy("sku").agg(F.min_by("category_id", "product_id").alias("category_id")) \
         .join(roots, "category_id", "left").select("sku", "department_id")
-    detail = (
+    detail = cut_lineage(
         counted_lines(lines, orders, "channel", "order_ts", "account_ref")
         .join(bounded_broadcast(cut_lineage(departments)), "sku", "left")
         .groupBy("order_id", account_key().alias("buyer"), "department_id", "channel",
                  F.year("order_ts").cast("int").alias("order_year"))
         .agg(F.sum("line_net").alias("net"))
     )
-    mask = F.grouping("department_id") * 4 + F.grouping("channel") * 2 + F.grouping("order_year")
-    return (
-        detail.cube("department_id", "channel", "order_year")
-        .agg(mask.cast("int").alias("grouping_mask"), F.sum("net").alias("revenue"),
-             F.count_distinct("order_id").alias("n_orders"), F.count_distinct("buyer").alias("n_buyers"))
-        .select("grouping_mask", "department_id", "channel", "order_year", "revenue", "n_orders", "n_buyers")
-    )
+    cell = F.struct(*CUBE_BITS)
+
+    def distinct(key: str, name: str) -> DataFrame:
+        cells = detail.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(cell).alias("cells"))
+        return cells.select(F.explode(cube_groups(F.col("cells"))).alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias(name))
+
+    revenue = detail.groupBy(*CUBE_BITS).agg(F.sum("net").alias("revenue")).select(F.explode(cube_groups(F.array(cell))).alias("g"), "revenue")
+    parts = revenue.unionByName(distinct("order_id", "n_orders"), allowMissingColumns=True) \
+        .unionByName(distinct("buyer", "n_buyers"), allowMissingColumns=True)
+    return parts.groupBy("g.grouping_mask", *(f"g.{c}" for c in CUBE_BITS)).agg(
+        F.sum("revenue").alias("revenue"), *(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in ("n_orders", "n_buyers")))
 
 
 def sales_cube(spark: SparkSession, base: str) -> DataFrame:
