@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import dependencies
 from ledgerloom.operators.dependencies import find_dependencies
 from ledgerloom.plans import lookups, upkeep
 from ledgerloom.session import new_run_dir, table
@@ -91,3 +92,13 @@ def test_dependencies_equal_a_full_search(spark, tiny):
     rows = table(spark, tiny, "order_lines").distinct()
     assert {tuple(d) for d in find_dependencies(rows.cache())} == all_dependencies([r.asDict() for r in rows.collect()], rows.columns)
     assert list(find_dependencies(rows.limit(0))) == []
+
+
+def test_only_dependencies_that_hold_are_grouped_by_themselves(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id % 40 as sku", "id % 40 % 5 as kind", "if(id = 7, null, id % 40 % 5) as shelf", "id div 40 as day")
+    grouped, count = [], dependencies._count
+    monkeypatch.setattr(dependencies, "_count", lambda *a: grouped.append(a[1:]) or count(*a))
+    found = list(find_dependencies(rows.cache()))
+    assert {tuple(d) for d in found} == all_dependencies([r.asDict() for r in rows.collect()], rows.columns)
+    assert ("sku",) in {d.determinants for d in found}
+    assert grouped == [(d.determinants, d.dependent) for d in found]
