@@ -40,7 +40,7 @@ def license_report(spark: SparkSession, base: str) -> DataFrame:
 def likelihood_report(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of each text; a tenth of the documents, by id, is held out from training."""
     docs, held = table(spark, base, "documents"), F.coalesce(_share(10) == 0, F.lit(True))
-    scores = likelihood.score_texts(docs, docs.where(~held))
+    scores = likelihood.score_texts(docs, ~held)
     return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

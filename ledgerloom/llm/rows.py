@@ -18,14 +18,14 @@ from ledgerloom.session import bounded_broadcast, ship_library
 KEY = ["doc_id", "text_hash"]
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``text`` of each row; a null text becomes an empty one.
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``text`` of each row, and ``more`` columns; a null text becomes an empty one.
 
     The rows may go on to Python workers, so these are given the library.
     """
     ship_library(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), *more)
 
 
 def same(left: DataFrame, right: DataFrame, names: list[str]) -> Column:

@@ -9,11 +9,13 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import chat, credentials, decontaminate, language, licenses, likelihood, mixing, quality, queries, repeats, similarity
+from ledgerloom.session import work_root
 
 UNSPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -194,6 +196,19 @@ def test_likelihood_keeps_every_ngram(docs, rows):
         assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=1e-3)
 
 
+def test_likelihood_stores_less_than_the_texts(spark):
+    """Random words make nearly every pair and triple a different one. Learned rows may be named by a condition or be a table."""
+    pick = random.Random(3)
+    texts = [(i, " ".join(f"word{pick.randrange(20_000)}" for _ in range(10_000))) for i in range(20)]
+    docs, learned = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2), F.col("doc_id") % 4 > 0
+    root = Path(work_root(spark).removeprefix("file:"))
+    before = set(root.glob("likelihood-*"))
+    found = {r.doc_id: r.score for r in likelihood.score_texts(docs, learned).collect()}
+    stored = sum(f.stat().st_size for folder in set(root.glob("likelihood-*")) - before for f in folder.rglob("*") if f.is_file())
+    assert 0 < stored < sum(len(text) for _, text in texts)
+    assert found == pytest.approx({r.doc_id: r.score for r in likelihood.score_texts(docs, docs.where(learned)).collect()}, abs=1e-3)
+
+
 def test_languages_are_told_apart(spark, sf, docs, nothing):
     table = spark.read.parquet(f"{sf}/documents.parquet")
     held = F.col("doc_id") % 3 == 0
