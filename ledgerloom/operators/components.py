@@ -33,27 +33,32 @@ def connected_components(records: DataFrame, edges: DataFrame, max_rounds: int =
     ``node`` and ``key``. Returns ``node, label``. Up to ``max_broadcast`` labels
     are broadcast in a round.
     """
-    labels = cut_lineage(records.select("node", F.col("node").alias("label")))
     edges = cut_lineage(edges.select("node", "key").distinct())
     # a key of one record links nothing
     shared = cut_lineage(edges.groupBy("key").count().where("count > 1").select("key"))
     edges = cut_lineage(join_per_key(edges, shared, "key", max_rows=max_broadcast))
+    # records without a shared key stand alone and take no part in the rounds
+    linked = edges.select("node").distinct()
+    labels = cut_lineage(records.select("node", F.col("node").alias("label")).join(linked, "node", "left_semi"))
+    alone = records.select("node", F.col("node").alias("label")).join(linked, "node", "left_anti")
     for _ in range(max_rounds):
         key_label = cut_lineage(edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel")))
         via_keys = join_per_key(edges, key_label, "key", max_rows=max_broadcast).groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        stepped = labels.join(via_keys, "node", "left").select(
+        stepped = cut_lineage(labels.join(via_keys, "node", "left").select(
             "node", F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-        )
+        ))
         # Pointer jumping: a label is itself a node of the same component, so
         # the label's own label is a valid, possibly smaller one. This halves
-        # long chains each round instead of shortening them by one link.
-        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        # long chains each round instead of shortening them by one link. Most
+        # labels in use are their own, so few are left to be looked up.
+        hop = cut_lineage(labels.where("label < node").select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+                          .join(stepped.select("label").distinct(), "label", "left_semi"))
         new_label = F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
         updated = cut_lineage(join_per_key(stepped, hop, "label", "left", max_broadcast).select(
             "node", new_label.alias("label"), (new_label < F.col("_old")).alias("_moved")))
         moved = updated.where("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
-            return labels
+            return labels.unionAll(alone)
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
