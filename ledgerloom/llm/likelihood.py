@@ -16,16 +16,15 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tokens
 from ledgerloom.llm.rows import keyed_texts
-from ledgerloom.session import new_run_dir
+from ledgerloom.session import dropping_shuffles, new_run_dir
 
 #: Added to each word's count.
 ADDED = 0.1
@@ -273,18 +272,6 @@ def _total(settled: pa.Table) -> pa.Table:
     return pa.table(ids | {"n_tokens": n_tokens[there], "n_known": n_known[there], "base": base[there], "score": score[there]})
 
 
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each query run inside as soon as it ends."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 def score_texts(docs: DataFrame, training: DataFrame | Column, frequent: float | None = None) -> DataFrame:
     """Log-probability of each whole text under a model of the ``training`` texts.
 
@@ -304,7 +291,7 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, frequent: float |
         texts = keyed_texts(docs, no.alias("learned"), yes.alias("scored")).unionAll(keyed_texts(training, yes.alias("learned"), no.alias("scored")))
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        with _dropping_shuffles(spark):
+        with dropping_shuffles(spark):
             rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import tokens
 from ledgerloom.llm.rows import KEY, keyed_texts, select_documents, with_results
-from ledgerloom.operators.components import connected_components
-from ledgerloom.session import cut_lineage
+from ledgerloom.operators.components import linked_components
+from ledgerloom.session import cut_lineage, dropping_shuffles
 
 SHINGLE = 5
 #: Least similarity in hundredths.
@@ -143,7 +143,7 @@ def _least_frequency(counts: DataFrame, most: int = FREQUENT) -> int:
 def _linked(pairs: DataFrame, texts: DataFrame, speakers: DataFrame, width: int, similar: int) -> DataFrame:
     """The pairs whose texts are similar enough. Only texts that occur in a pair are moved."""
     pairs = cut_lineage(pairs)
-    ends = pairs.select(F.col("left").alias("class")).union(pairs.select(F.col("right").alias("class"))).distinct()
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("class")).distinct()
     needed = with_results(texts, cut_lineage(speakers.select("class", *KEY).join(ends, "class")), "inner").select("class", "text").dropDuplicates(["class"])
     pairs = (pairs.join(needed.toDF("left", "left_text"), "left").join(needed.toDF("right", "right_text"), "right")
              .select("left", "right", "left_text", "right_text"))
@@ -152,21 +152,12 @@ def _linked(pairs: DataFrame, texts: DataFrame, speakers: DataFrame, width: int,
 
 def _groups(links: DataFrame) -> DataFrame:
     """``class, label`` of the classes that a link touches."""
-    ends = links.select("left", F.col("left").alias("key")).union(links.select("right", F.col("left").alias("key")))
-    edges = ends.toDF("node", "key").distinct()
-    return connected_components(edges.select("node").distinct(), edges).toDF("class", "label")
+    edges = links.select(F.explode(F.array("left", "right")).alias("node"), F.col("left").alias("key")).distinct()
+    return linked_components(cut_lineage(edges)).toDF("class", "label")
 
 
-def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
-    """Group documents that are linked, directly or over others, by similar shingle sets.
-
-    Words are runs of anything but white space, A-Z folded. Two documents link when their sets' intersection is at
-    least ``similar`` hundredths of their union. Returns a row for each row of ``docs``: ``doc_id, text_hash,
-    n_shingles, component_id``, the smallest id in the group, and ``label``, which names the group also without ids. Empty and null texts have no shingles and link with
-    nothing. A group without any id has a null ``component_id``; repeated rows are copies like any others.
-    """
-    texts = keyed_texts(docs)
-    sets = cut_lineage(texts.mapInArrow(_classes(width), "doc_id long, text_hash long, n long, class long"))
+def _named_classes(texts: DataFrame, sets: DataFrame, width: int, similar: int) -> DataFrame:
+    """``class, component_id, label`` of each class of equal sets."""
     filled = sets.where("n > 0")
     # one row, of the smallest id, speaks for each class
     speakers = cut_lineage(filled.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash", "n")).alias("s"), F.min("doc_id").alias("first_id"))
@@ -179,7 +170,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     often["rank"] = np.arange(len(often), dtype=np.uint64)
     last = often["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(last)
-    frequent = docs.sparkSession.sparkContext.broadcast((last[order], often["rank"].to_numpy(np.uint64)[order]))
+    frequent = texts.sparkSession.sparkContext.broadcast((last[order], often["rank"].to_numpy(np.uint64)[order]))
 
     code = Window.partitionBy("code")
     met = cut_lineage(single.mapInArrow(_prefixes(width, similar, frequent), "code long, class long, n long, nth int")
@@ -217,9 +208,23 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     others = others.join(pairs, ["left", "right"], "left_anti")
     links = links.union(_linked(others, texts, speakers, width, similar))
 
-    members = cut_lineage(speakers.join(_groups(cut_lineage(links)), "class", "left").select("class", "first_id", label.alias("label")))
+    members = cut_lineage(speakers.join(_groups(links), "class", "left").select("class", "first_id", label.alias("label")))
     smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = cut_lineage(members.join(smallest, "label").select("class", "component_id", "label"))
+    return cut_lineage(members.join(smallest, "label").select("class", "component_id", "label"))
+
+
+def similar_documents(docs: DataFrame, width: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
+    """Group documents that are linked, directly or over others, by similar shingle sets.
+
+    Words are runs of anything but white space, A-Z folded. Two documents link when their sets' intersection is at
+    least ``similar`` hundredths of their union. Returns a row for each row of ``docs``: ``doc_id, text_hash,
+    n_shingles, component_id``, the smallest id in the group, and ``label``, which names the group also without ids. Empty and null texts have no shingles and link with
+    nothing. A group without any id has a null ``component_id``; repeated rows are copies like any others.
+    """
+    texts = keyed_texts(docs)
+    with dropping_shuffles(docs.sparkSession):
+        sets = cut_lineage(texts.mapInArrow(_classes(width), "doc_id long, text_hash long, n long, class long"))
+        named = _named_classes(texts, sets, width, similar)
     return with_results(sets, named, "left", ["class"]).select(
         *KEY, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "label")
 
@@ -230,11 +235,13 @@ def one_of_each_group(docs: DataFrame, width: int = SHINGLE, similar: int = SIMI
     It is the row with the smallest id, or without one if the whole group has none. Of different texts under that id
     the one with the smallest hash stays, and of repeated rows any one. Texts without words are in no group and stay.
     """
-    groups = cut_lineage(similar_documents(docs, width, similar).where("n_shingles > 0").groupBy("label", *KEY).agg(F.count("*").alias("rows")))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first")
-    chosen = cut_lineage(groups.groupBy("label").agg(first).select(*(F.col(f"first.{n}").alias(n) for n in KEY)))
-    single = select_documents(docs, cut_lineage(with_results(groups, chosen, "left_anti").select(*KEY)), "left_anti")
-    repeated = cut_lineage(with_results(groups.where("rows > 1"), chosen, "left_semi").select(*KEY))
+    with dropping_shuffles(docs.sparkSession):
+        groups = cut_lineage(similar_documents(docs, width, similar).where("n_shingles > 0").groupBy("label", *KEY).agg(F.count("*").alias("rows")))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first")
+        chosen = cut_lineage(groups.groupBy("label").agg(first).select(*(F.col(f"first.{n}").alias(n) for n in KEY)))
+        others = cut_lineage(with_results(groups, chosen, "left_anti").select(*KEY))
+        repeated = cut_lineage(with_results(groups.where("rows > 1"), chosen, "left_semi").select(*KEY))
+    single = select_documents(docs, others, "left_anti")
     if repeated.isEmpty():
         return single
     once = select_documents(single, repeated, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from ledgerloom.operators.components import connected_components
@@ -38,6 +40,19 @@ def test_small_graph_with_a_chain_and_a_hub(spark, max_broadcast):
     assert out == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10, 12: 10, 13: 10, 14: 10, 20: 20}
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_long_chain_and_random_links_match_union_find(spark, max_broadcast):
+    draw = random.Random(5)
+    links = [*zip(range(60), range(1, 60)), *((draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(50))]
+    edges = [(node, key) for key, pair in enumerate(links) for node in pair]
+    find, smallest = _union_find(links), {}
+    for n in range(200):
+        smallest.setdefault(find(n), n)
+    out = connected_components(spark.createDataFrame([(n,) for n in range(200)], "node long"), spark.createDataFrame(edges, "node long, key long"),
+                               max_rounds=10, max_broadcast=max_broadcast).collect()
+    assert sorted(map(tuple, out)) == [(n, smallest[find(n)]) for n in range(200)]
+
+
 def test_account_entities_match_union_find(spark, sf):
     crm, web, landing = (table(spark, sf, n) for n in ("crm_accounts", "web_signups", "landing_lines"))
     got = {(r.source, r.source_id): (r.entity_source, r.entity_id, r.entity_size)
