@@ -63,7 +63,8 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, offsets = tokens.text_bytes(batch["text"])
-        for a, b in tokens.chunks(offsets):
+        # a text's n-grams take many times its own size, and again as much to be sorted
+        for a, b in tokens.chunks(offsets, tokens.CHUNK // 4):
             langs, texts = batch["lang"][a:b].to_pylist(), batch["text"][a:b].to_pylist()
             for lang in sorted(set(langs)):
                 own = [ngrams(t) for t, of in zip(texts, langs) if of == lang]
